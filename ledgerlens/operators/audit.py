@@ -80,7 +80,8 @@ def sales_with_units(
     """
     lookup = unit_lookup(units)
     hot = hot_key_values(sales, UNIT_KEY, hot_share) if hot_share else []
-    return skew_split_join(sales, lookup, UNIT_KEY, how, hot)
+    joined = skew_split_join(sales, lookup, UNIT_KEY, how, hot)
+    return joined.select(*sales.columns, "unit_condition", "salesperson")
 
 
 def expected_accounts(sales_units: DataFrame, rules: DataFrame, how: str = "left") -> DataFrame:

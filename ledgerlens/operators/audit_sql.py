@@ -5,37 +5,33 @@ They run over views named after the extract tables, with the default settings (r
 steps; one flat five-way join makes DuckDB pick a poor join order.
 """
 
-DISTINCT_LINES = """
-lines AS MATERIALIZED (SELECT DISTINCT * FROM invoice_lines)"""
+DEFAULT_CUTOFF = 20260601
 
-SCOPED_TRADES = """
-hdr AS MATERIALIZED (
+_CHAIN = """
+lines{s} AS MATERIALIZED ({source}),
+hdr{s} AS MATERIALIZED (
   SELECT DISTINCT company, division, branch, invoice_no, status_code, invoice_ymd
   FROM invoice_headers
-  WHERE status_code IN ('P', 'R') OR (status_code = 'I' AND invoice_ymd >= 20260601)),
-trades AS MATERIALIZED (
+  WHERE status_code IN ('P', 'R') OR (status_code = 'I' AND invoice_ymd >= {cutoff})),
+trades{s} AS MATERIALIZED (
   SELECT t.company, t.division, t.branch, t.invoice_no, t.segment, t.line_type, t.seq,
          t.stock_no, t.allowance_acct, t.allowance_cc, h.status_code, h.invoice_ymd,
          t.allowance_acct || t.allowance_cc AS current_account
-  FROM lines t JOIN hdr h USING (company, division, branch, invoice_no)
+  FROM lines{s} t JOIN hdr{s} h USING (company, division, branch, invoice_no)
   WHERE t.line_type = 'T' AND t.allowance_acct IS NOT NULL AND rtrim(t.allowance_acct, ' ') <> ''
-    AND t.allowance_cc IS NOT NULL)"""
-
-PARTNERS = """
-partners AS MATERIALIZED (
+    AND t.allowance_cc IS NOT NULL),
+partners{s} AS MATERIALIZED (
   SELECT s.company, s.division, s.branch, s.invoice_no, s.segment, s.seq AS sale_seq,
          s.stock_no AS sold_unit, s.sale_acct, s.sale_cc, u.salesperson, u.unit_condition,
          r.sold_type, r.account_prefix || substring(s.sale_cc, 2, 2) AS expected_account
-  FROM lines s
+  FROM lines{s} s
   JOIN units u ON s.company = u.company AND s.division = u.division AND s.stock_no = u.stock_no
   JOIN account_rules r ON r.rule_key = substring(s.sale_cc, 1, 1) || u.unit_condition
-  WHERE s.line_type = 'L' AND length(s.sale_cc) > 0)"""
-
-PAIRS = """
-pairs AS MATERIALIZED (
-  SELECT * FROM trades JOIN partners USING (company, division, branch, invoice_no, segment))"""
-
-FINDING_SELECT = """
+  WHERE s.line_type = 'L' AND length(s.sale_cc) > 0),
+pairs{s} AS MATERIALIZED (
+  SELECT * FROM trades{s} JOIN partners{s} USING (company, division, branch, invoice_no, segment)),
+findings{s} AS MATERIALIZED (
+  SELECT
   company || division || branch || invoice_no || CAST(segment AS VARCHAR) || line_type
     || CAST(seq AS VARCHAR) AS trade_key,
   CASE status_code WHEN 'P' THEN 'Pending' WHEN 'R' THEN 'Released' WHEN 'I' THEN 'Invoiced' END
@@ -44,14 +40,18 @@ FINDING_SELECT = """
   CASE WHEN invoice_ymd BETWEEN 10000000 AND 99999999
        THEN CAST(try_strptime(CAST(invoice_ymd AS VARCHAR), '%Y%m%d') AS DATE) END AS invoice_date,
   segment, stock_no AS trade_in, sold_unit, sale_acct || sale_cc AS sale_account, sold_type,
-  salesperson, current_account, expected_account, company, division, line_type, seq"""
+  salesperson, current_account, expected_account, company, division, line_type, seq
+  FROM pairs{s} WHERE current_account <> expected_account)"""
+
+
+def audit_chain(suffix: str = "", source: str = "SELECT DISTINCT * FROM invoice_lines",
+                cutoff: int = DEFAULT_CUTOFF) -> str:
+    """CTEs ``lines``, ``hdr``, ``trades``, ``partners``, ``pairs`` and ``findings`` (each name
+    followed by ``suffix``) auditing the lines selected by ``source``."""
+    return _CHAIN.format(s=suffix, source=source, cutoff=cutoff)
+
 
-FINDINGS_CTE = (
-    "WITH" + DISTINCT_LINES + "," + SCOPED_TRADES + "," + PARTNERS + "," + PAIRS + """,
-findings AS MATERIALIZED (
-  SELECT""" + FINDING_SELECT + """
-  FROM pairs WHERE current_account <> expected_account)"""
-)
+FINDINGS_CTE = "WITH" + audit_chain()
 
 AUDIT_ACCOUNTS_SQL = FINDINGS_CTE + "\nSELECT * FROM findings"
 
