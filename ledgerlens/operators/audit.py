@@ -79,7 +79,7 @@ def sales_with_units(
     through a broadcast instead of landing in one shuffle partition.
     """
     lookup = unit_lookup(units)
-    hot = hot_key_values(sales, UNIT_KEY, hot_share) if hot_share else []
+    hot = hot_key_values(sales.select(*UNIT_KEY), UNIT_KEY, hot_share) if hot_share else []
     joined = skew_split_join(sales, lookup, UNIT_KEY, how, hot)
     return joined.select(*sales.columns, "unit_condition", "salesperson")
 
@@ -104,7 +104,13 @@ def audit_partners(
     so they sit beside the trade line's.
     """
     sales = sale_lines(lines)
-    enriched = expected_accounts(sales_with_units(sales, units, "inner", hot_share), rules, "inner")
+    lookup = unit_lookup(units)
+    hot = []
+    if hot_share:
+        raw = lines.where(F.col("line_type") == "L").select(*UNIT_KEY)
+        hot = hot_key_values(raw, UNIT_KEY, hot_share)
+    with_units = skew_split_join(sales, lookup, UNIT_KEY, "inner", hot)
+    enriched = expected_accounts(with_units, rules, "inner")
     return enriched.select(
         *SEGMENT_KEY,
         F.col("seq").alias("sale_seq"),

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import expressions as X
-from ledgerlens.operators.ordering import positions_within_groups
+from ledgerlens.operators.ordering import sorted_runs
 from ledgerlens.operators.routing import digest_order, recipient_directory, with_recipient
 from ledgerlens.schemas import LINE_KEY, REPORT_COLUMNS
 
@@ -50,27 +50,30 @@ def render_rows(routed: DataFrame, colors: Iterable[tuple[str, str]]) -> DataFra
     )
 
 
-def _ordered_concat(items: Column, position: str, text: str) -> Column:
-    """Concatenate ``text`` of collected structs in ``position`` order."""
+def _ordered_concat(items: Column, text: str) -> Column:
+    """Concatenate the ``text`` field of collected structs, ordered by their first field."""
     return F.array_join(F.transform(F.array_sort(items), lambda x: x[text]), "")
 
 
 def assemble_tables(
-    rows: DataFrame, group_col: str, page_rows: int = DEFAULT_PAGE_ROWS,
+    rows: DataFrame, group_col: str, order: list, page_rows: int = DEFAULT_PAGE_ROWS,
 ) -> DataFrame:
-    """Per group: the ``<tr>`` rows concatenated in ``position`` order, plus the row count.
+    """Per group: its ``<tr>`` rows concatenated in ``order``, plus the row count.
 
-    Pages of at most ``page_rows`` rows are built in parallel first, so the last step per
-    group only joins finished page strings.
+    The rows are range-sorted, so a large group spreads over many tasks; each task's run of a
+    group, cut into pages of at most ``page_rows`` rows, is concatenated in parallel, and the
+    last step per group only joins finished page strings in sort order.
     """
-    paged = rows.withColumn("_page", F.floor((F.col("position") - 1) / page_rows))
+    runs = sorted_runs(rows, [group_col], order)
+    # Ids are consecutive within a task and jump between tasks, so a page never spans two.
+    paged = runs.withColumn("_page", F.floor(F.col("_mid") / page_rows))
     pages = paged.groupBy(group_col, "_page").agg(
-        _ordered_concat(F.collect_list(F.struct("position", "html_row")), "position", "html_row")
-        .alias("_html"),
+        _ordered_concat(F.collect_list(F.struct("_mid", "html_row")), "html_row").alias("_html"),
+        F.min("_mid").alias("_first"),
         F.count(F.lit(1)).alias("_n"),
     )
     return pages.groupBy(group_col).agg(
-        _ordered_concat(F.collect_list(F.struct("_page", "_html")), "_page", "_html").alias("rows_html"),
+        _ordered_concat(F.collect_list(F.struct("_first", "_html")), "_html").alias("rows_html"),
         F.sum("_n").alias("total"),
     )
 
@@ -123,8 +126,7 @@ def auditor_digests(
         flagged = r
         fixed = F.col("status").isin("Pending", "Released")
     counts = flagged.groupBy("recipient").agg(F.count_if(fixed).alias("auto_fixed"))
-    ranked = positions_within_groups(r, ["recipient"], digest_order(priority))
-    tables = assemble_tables(render_rows(ranked, colors), "recipient", page_rows)
+    tables = assemble_tables(render_rows(r, colors), "recipient", digest_order(priority), page_rows)
     names = recipient_directory(routed, role, branch).select(
         F.col("email").alias("recipient"), "name"
     )
@@ -158,8 +160,7 @@ def reviewer_digest(
 ) -> DataFrame:
     """One digest of every invoiced finding for the reviewer, or no row when there are none."""
     inv = routed.where(F.col("status") == "Invoiced").withColumn("recipient", F.lit(reviewer))
-    ranked = positions_within_groups(inv, ["recipient"], digest_order(priority))
-    tables = assemble_tables(render_rows(ranked, colors), "recipient", page_rows)
+    tables = assemble_tables(render_rows(inv, colors), "recipient", digest_order(priority), page_rows)
     subject = F.format_string(
         "Invoiced trade-in findings needing a manual journal: %d", F.col("total")
     )

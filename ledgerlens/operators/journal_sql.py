@@ -85,3 +85,11 @@ SELECT {KEY}, sold_unit, sale_account,
        current_before, current_after
 FROM j
 """
+
+CHANGE_COUNTS_SQL = """
+SELECT time_bucket(INTERVAL 1 HOUR, entry_ts) AS window_start, op,
+       CAST(count(DISTINCT change_id) AS BIGINT) AS changes
+FROM line_changes GROUP BY ALL
+"""
+
+FINDINGS_AFTER_JOURNAL_SQL = "WITH" + audit_chain("", MERGE_LINE_CHANGES_SQL) + "\nSELECT * FROM findings"

@@ -20,6 +20,7 @@ from ledgerlens.settings import (
 from ledgerlens.session import new_work_dir
 from ledgerlens.sources.storage import VersionedTable, create_table
 from ledgerlens.sources.tables import AuditInputs, read_table, scan_invoice_tables
+from ledgerlens.streaming import journal_stream as streams
 
 S = AuditSettings
 
@@ -46,6 +47,12 @@ def _routed(i: AuditInputs, s: AuditSettings) -> DataFrame:
     return routing.route_findings(_findings(i, s), i.routes, s.override_salespeople)
 
 
+def _routed_snapshot(i: AuditInputs, s: AuditSettings) -> DataFrame:
+    """Routed findings written to the checkpoint folder: jobs that sort them read them more
+    than once (range bounds, then the sort), and must not audit twice."""
+    return _routed(i, s).checkpoint(eager=True)
+
+
 def _corrections(i: AuditInputs, s: AuditSettings) -> DataFrame:
     partners = _partners(i, s)
     return repair.correction_values(
@@ -154,7 +161,7 @@ def verify_repair(spark: SparkSession, data_dir: str, settings: S = DEFAULT_SETT
     """Audit of the corrected lines, each finding flagged when its line was held."""
     i = _inputs(spark, data_dir)
     values = _corrections(i, settings)
-    corrected = repair.apply_corrections(i.lines, values)
+    corrected = repair.apply_corrections(i.lines, values).checkpoint(eager=True)
     again = A.audit_accounts(corrected, i.headers, i.units, i.rules, settings)
     held = values.where(F.col("held")).select(*LINE_KEY).withColumn("held", F.lit(True))
     return again.join(held, LINE_KEY, "left").select(
@@ -224,7 +231,7 @@ def invoiced_count(spark: SparkSession, data_dir: str, settings: S = DEFAULT_SET
 
 def prioritize_findings(spark: SparkSession, data_dir: str, settings: S = DEFAULT_SETTINGS) -> DataFrame:
     """Each auditor's findings numbered in digest order."""
-    ranked = routing.prioritize_findings(_routed(_inputs(spark, data_dir), settings), settings.status_priority)
+    ranked = routing.prioritize_findings(_routed_snapshot(_inputs(spark, data_dir), settings), settings.status_priority)
     return ranked.select(
         "recipient", "position", "status", *INVOICE_KEY, "segment", "line_type", "seq",
         "sold_unit", "sale_account",
@@ -255,7 +262,7 @@ def render_rows(spark: SparkSession, data_dir: str, settings: S = DEFAULT_SETTIN
 def auditor_digests(spark: SparkSession, data_dir: str, settings: S = DEFAULT_SETTINGS) -> DataFrame:
     """One prioritised HTML digest per auditor address."""
     return digests.auditor_digests(
-        _routed(_inputs(spark, data_dir), settings), settings.status_priority, settings.status_colors,
+        _routed_snapshot(_inputs(spark, data_dir), settings), settings.status_priority, settings.status_colors,
         settings.generated_at, settings.recipient_role, settings.recipient_branch,
     )
 
@@ -263,7 +270,7 @@ def auditor_digests(spark: SparkSession, data_dir: str, settings: S = DEFAULT_SE
 def reviewer_digest(spark: SparkSession, data_dir: str, settings: S = DEFAULT_SETTINGS) -> DataFrame:
     """One HTML digest of all invoiced findings for the reviewer."""
     return digests.reviewer_digest(
-        _routed(_inputs(spark, data_dir), settings), settings.reviewer, settings.status_priority,
+        _routed_snapshot(_inputs(spark, data_dir), settings), settings.reviewer, settings.status_priority,
         settings.status_colors, settings.generated_at,
     )
 
@@ -272,7 +279,7 @@ def build_outbox(
     spark: SparkSession, data_dir: str, settings: S = DEFAULT_SETTINGS, store_dir: str | None = None,
 ) -> DataFrame:
     """Outbound messages for every digest, written to the outbox table and read back."""
-    routed = _routed(_inputs(spark, data_dir), settings)
+    routed = _routed_snapshot(_inputs(spark, data_dir), settings)
     auditor = digests.auditor_digests(
         routed, settings.status_priority, settings.status_colors, settings.generated_at,
         settings.recipient_role, settings.recipient_branch,
@@ -410,11 +417,49 @@ def findings_delta(spark: SparkSession, data_dir: str, settings: S = DEFAULT_SET
     """New, resolved and persisting findings once the journal is applied."""
     i = _inputs(spark, data_dir)
     before = _findings(i, settings)
-    merged = journal.merge_line_changes(i.lines, i.changes)
+    # The audit reads the merged lines several times; materialise them once.
+    merged = journal.merge_line_changes(i.lines, i.changes).checkpoint(eager=True)
     after = A.audit_accounts(merged, i.headers, i.units, i.rules, settings)
     return analysis.findings_delta(before, after)
 
 
+# ---------------------------------------------------------------- streams over the journal
+
+def _journal_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.journal_stream(spark, data_dir, "line_changes.parquet")
+
+
+def stream_merge_line_changes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Apply the journal stream to the stored lines and return them once it is consumed."""
+    base = store_dir or new_work_dir(spark, "stream")
+    streams.start_merge_stream(_journal_source(spark, data_dir), f"{base}/state", f"{base}/checkpoint")
+    return streams.current_lines(spark, read_table(spark, data_dir, "invoice_lines"), f"{base}/state")
+
+
+def stream_change_counts(
+    spark: SparkSession, data_dir: str, js: JournalSettings = DEFAULT_JOURNAL, store_dir: str | None = None,
+) -> DataFrame:
+    """Entries per hour and operation from the journal stream, late entries included."""
+    base = store_dir or new_work_dir(spark, "stream")
+    streams.start_change_counts_stream(
+        _journal_source(spark, data_dir), f"{base}/state", f"{base}/checkpoint", js.max_arrival_delay
+    )
+    return streams.change_counts(spark, f"{base}/state")
+
+
+def stream_audit_findings(
+    spark: SparkSession, data_dir: str, settings: S = DEFAULT_SETTINGS, store_dir: str | None = None,
+) -> DataFrame:
+    """Findings kept current while journal entries stream in."""
+    base = store_dir or new_work_dir(spark, "stream")
+    i = _inputs(spark, data_dir)
+    streams.start_findings_stream(
+        _journal_source(spark, data_dir), i.lines, i.headers, i.units, i.rules, settings,
+        f"{base}/state", f"{base}/checkpoint",
+    )
+    return streams.current_findings(spark, f"{base}/state")
+
+
 # ---------------------------------------------------------------- analysis
 
 def findings_by_branch_status(spark: SparkSession, data_dir: str, settings: S = DEFAULT_SETTINGS) -> DataFrame:
