@@ -124,15 +124,29 @@ def audit_partners(
     )
 
 
-def scoped_trades(lines: DataFrame, headers: DataFrame, cutoff_ymd: int) -> DataFrame:
-    """Trade lines with a non-NULL current account on an invoice in scope."""
+def trades_on(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Trade lines with a non-NULL current account on the given (distinct) headers."""
     trades = trade_lines(lines).where(F.col("allowance_cc").isNotNull())
     return (
-        trades.join(invoices_in_scope(headers, cutoff_ymd), INVOICE_KEY, "inner")
+        trades.join(headers, INVOICE_KEY, "inner")
         .withColumn("current_account", X.compose_codes("allowance_acct", "allowance_cc"))
     )
 
 
+def scoped_trades(lines: DataFrame, headers: DataFrame, cutoff_ymd: int) -> DataFrame:
+    """Trade lines with a non-NULL current account on an invoice in scope."""
+    return trades_on(lines, invoices_in_scope(headers, cutoff_ymd))
+
+
+def headers_with_status(headers: DataFrame, codes: list[str]) -> DataFrame:
+    """Distinct headers with one of the status codes, at any date."""
+    return (
+        headers.where(F.col("status_code").isin(*codes))
+        .select(*INVOICE_KEY, "status_code", "invoice_ymd")
+        .dropDuplicates(INVOICE_KEY)
+    )
+
+
 def audit_pairs(
     lines: DataFrame, headers: DataFrame, units: DataFrame, rules: DataFrame,
     settings: AuditSettings, partners: DataFrame | None = None,

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import analysis, audit as A, checks, digests, journal, repair, routing
+from ledgerlens.operators import analysis, audit as A, checks, digests, journal, repair, risk, routing
 from ledgerlens.plans import reconcile
 from ledgerlens.schemas import FINDINGS, INVOICE_KEY, LINE_COLUMNS, LINE_KEY, SEGMENT_KEY, UNIT_KEY
 from ledgerlens.settings import (
@@ -525,3 +525,12 @@ def review_sample(
     routed = routing.with_recipient(_routed(_inputs(spark, data_dir), settings))
     routed = routed.where(F.col("recipient").isNotNull())
     return analysis.review_sample(routed, sample.per_recipient, sample.seed)
+
+
+def miscoding_risk_model(spark: SparkSession, data_dir: str, settings: S = DEFAULT_SETTINGS) -> DataFrame:
+    """Risk of a wrong account for each open trade line, learnt from invoiced deals."""
+    i = _inputs(spark, data_dir)
+    partners = _partners(i, settings)
+    history = A.trades_on(i.lines, A.headers_with_status(i.headers, ["I"])).join(partners, SEGMENT_KEY)
+    open_ = A.trades_on(i.lines, A.headers_with_status(i.headers, ["P", "R"])).join(partners, SEGMENT_KEY)
+    return risk.miscoding_risk(history, open_)
