@@ -28,7 +28,9 @@ class SourceTable:
 
 def slice_predicates(split_column: str, num_partitions: int) -> list[str]:
     """Disjoint WHERE clauses covering every row, NULLs in the first slice."""
-    preds = [f"MOD({split_column}, {num_partitions}) = {k}" for k in range(num_partitions)]
+    # MOD of a negative value is negative in SQL; shift it into 0..n-1.
+    bucket = f"MOD(MOD({split_column}, {num_partitions}) + {num_partitions}, {num_partitions})"
+    preds = [f"{bucket} = {k}" for k in range(num_partitions)]
     preds[0] = f"({preds[0]} OR {split_column} IS NULL)"
     return preds
 
