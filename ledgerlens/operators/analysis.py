@@ -74,13 +74,13 @@ def unaudited_trade_lines(
     trades = (
         lines.where(F.col("line_type") == "T")
         .select(*LINE_KEY, "allowance_acct", "allowance_cc")
-        .dropDuplicates(LINE_KEY)
+        .distinct()
     )
     code = F.col("status_code")
     scope = code.isin("P", "R") | ((code == "I") & (F.col("invoice_ymd") >= cutoff_ymd))
     hdr = (
         headers.select(*INVOICE_KEY, "status_code", "invoice_ymd")
-        .dropDuplicates(INVOICE_KEY)
+        .distinct()
         .select(*INVOICE_KEY, F.lit(True).alias("_header"), F.coalesce(scope, F.lit(False)).alias("_scope"))
     )
     j = trades.join(hdr, INVOICE_KEY, "left").join(
@@ -112,7 +112,7 @@ def units_missing_from_master(lines: DataFrame, units: DataFrame) -> DataFrame:
 def invoiced_findings_aging(findings: DataFrame, as_of: dt.date, lookback_days: int) -> DataFrame:
     """Per invoiced trade line: its age on ``as_of`` and the days left before it leaves the window."""
     inv = findings.where(F.col("status") == "Invoiced").select(*LINE_KEY, "invoice_date")
-    inv = inv.dropDuplicates(LINE_KEY)
+    inv = inv.distinct()
     age = F.datediff(F.lit(as_of), F.col("invoice_date"))
     return inv.select(
         *LINE_KEY,
@@ -166,8 +166,8 @@ IDENTITY = LINE_KEY + ["sold_unit", "sale_account"]
 
 def findings_delta(before: DataFrame, after: DataFrame) -> DataFrame:
     """New, resolved and persisting findings between two audits, by line, sold unit and sale account."""
-    b = before.select(*IDENTITY, F.col("current_account").alias("current_before")).dropDuplicates(IDENTITY)
-    a = after.select(*IDENTITY, F.col("current_account").alias("current_after")).dropDuplicates(IDENTITY)
+    b = before.select(*IDENTITY, F.col("current_account").alias("current_before")).distinct()
+    a = after.select(*IDENTITY, F.col("current_account").alias("current_after")).distinct()
     b = b.withColumn("_b", F.lit(True))
     a = a.withColumn("_a", F.lit(True))
     cond = [b[c].eqNullSafe(a[c]) for c in IDENTITY]

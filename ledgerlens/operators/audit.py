@@ -32,7 +32,7 @@ def sale_lines(lines: DataFrame) -> DataFrame:
     return (
         lines.where(F.col("line_type") == "L")
         .select(*LINE_KEY, "stock_no", "sale_acct", "sale_cc")
-        .dropDuplicates(LINE_KEY)
+        .distinct()
     )
 
 
@@ -45,7 +45,7 @@ def trade_lines(lines: DataFrame) -> DataFrame:
             & (F.rtrim("allowance_acct") != "")
         )
         .select(*LINE_KEY, "stock_no", "allowance_acct", "allowance_cc")
-        .dropDuplicates(LINE_KEY)
+        .distinct()
     )
 
 
@@ -56,13 +56,13 @@ def invoices_in_scope(headers: DataFrame, cutoff_ymd: int) -> DataFrame:
     return (
         headers.where(code.isin("P", "R") | ((code == "I") & (F.col("invoice_ymd") >= cutoff_ymd)))
         .select(*INVOICE_KEY, "status_code", "invoice_ymd")
-        .dropDuplicates(INVOICE_KEY)
+        .distinct()
     )
 
 
 def trades_with_headers(trades: DataFrame, headers: DataFrame) -> DataFrame:
     """Trade lines with their header's status and date; lines without a header are dropped."""
-    hdr = headers.select(*INVOICE_KEY, "status_code", "invoice_ymd").dropDuplicates(INVOICE_KEY)
+    hdr = headers.select(*INVOICE_KEY, "status_code", "invoice_ymd").distinct()
     return trades.join(hdr, INVOICE_KEY, "inner")
 
 
@@ -143,7 +143,7 @@ def headers_with_status(headers: DataFrame, codes: list[str]) -> DataFrame:
     return (
         headers.where(F.col("status_code").isin(*codes))
         .select(*INVOICE_KEY, "status_code", "invoice_ymd")
-        .dropDuplicates(INVOICE_KEY)
+        .distinct()
     )
 
 

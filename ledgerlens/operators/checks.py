@@ -55,7 +55,7 @@ def validate_routing_rules(routes: DataFrame) -> DataFrame:
 
 def line_issues(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Distinct lines with the sorted names of the checks they fail (empty when none)."""
-    distinct = lines.dropDuplicates(LINE_KEY)
+    distinct = lines.distinct()
     keys = headers.select(*INVOICE_KEY).distinct().withColumn("_has_header", F.lit(True))
     j = distinct.join(keys, INVOICE_KEY, "left")
     t = F.col("line_type")
@@ -71,7 +71,11 @@ def line_issues(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 def header_issues(headers: DataFrame) -> DataFrame:
     """Distinct headers with the parsed invoice date and the names of their problems."""
-    h = headers.dropDuplicates(INVOICE_KEY).withColumn("invoice_date", X.invoice_date("invoice_ymd"))
+    h = (
+        headers.select(*INVOICE_KEY, "status_code", "invoice_ymd")
+        .distinct()
+        .withColumn("invoice_date", X.invoice_date("invoice_ymd"))
+    )
     ymd, code = F.col("invoice_ymd"), F.col("status_code")
     issues = issue_list(
         ("date_missing", (code == "I") & (ymd.isNull() | (ymd == 0))),
@@ -83,7 +87,8 @@ def header_issues(headers: DataFrame) -> DataFrame:
 
 def unit_issues(units: DataFrame) -> DataFrame:
     """Units with the names of the checks they fail (empty when none)."""
-    u = units.dropDuplicates(UNIT_KEY)
+    # Unit keys are unique in the master, so no de-duplication (and no shuffle) is needed.
+    u = units
     cond, sp = F.col("unit_condition"), F.col("salesperson")
     issues = issue_list(
         ("condition_unknown", cond.isNull() | ~cond.isin("N", "U", "R")),

@@ -19,9 +19,19 @@ from ledgerlens.schemas import LINE_COLUMNS, LINE_KEY, SEGMENT_KEY
 VALUE_COLUMNS = [c for c in LINE_COLUMNS if c not in LINE_KEY]
 
 
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Distinct whole lines, hash-partitioned by the line key.
+
+    Copies of a line are identical, so grouping on every column removes them; partitioning by
+    the line key first satisfies that grouping and lets a following join on the line key reuse
+    the same shuffle, so the wide rows cross the network once.
+    """
+    return lines.select(*LINE_COLUMNS).repartition(*LINE_KEY).distinct()
+
+
 def dedupe_line_changes(changes: DataFrame) -> DataFrame:
     """One row per ``change_id``; copies of an entry are identical."""
-    return changes.dropDuplicates(["change_id"])
+    return changes.distinct()
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
@@ -32,7 +42,7 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 def merge_latest(lines: DataFrame, latest: DataFrame) -> DataFrame:
     """Apply per-key latest entries to the snapshot: ``DL`` removes, ``PT``/``UP`` replace."""
-    base = lines.select(*LINE_COLUMNS).dropDuplicates(LINE_KEY)
+    base = distinct_lines(lines)
     entry = latest.select(
         *LINE_KEY, F.col("op").alias("_op"), *[F.col(c).alias("_e_" + c) for c in VALUE_COLUMNS]
     )
@@ -103,7 +113,7 @@ def line_account_history(lines: DataFrame, changes: DataFrame) -> DataFrame:
     snap = (
         lines.where(F.col("line_type") == "T")
         .select(*LINE_KEY, "allowance_acct", "allowance_cc")
-        .dropDuplicates(LINE_KEY)
+        .distinct()
         .select(
             *LINE_KEY,
             F.lit(0).alias("version"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import expressions as X
+from ledgerlens.operators.journal import distinct_lines
 from ledgerlens.schemas import LINE_COLUMNS, LINE_KEY, SEGMENT_KEY
 
 OPEN_STATUSES = ("Pending", "Released")
@@ -70,7 +71,7 @@ def correction_values(
 
 def change_set(lines: DataFrame, corrections: DataFrame) -> DataFrame:
     """Per corrected line, the over-allowance values before and after; unchanged lines give no row."""
-    current = lines.select(*LINE_KEY, "allowance_acct", "allowance_cc").dropDuplicates(LINE_KEY)
+    current = lines.select(*LINE_KEY, "allowance_acct", "allowance_cc").distinct()
     fixes = corrections.where(~F.col("held")).select(*LINE_KEY, "new_acct", "new_cc")
     joined = current.join(fixes, LINE_KEY, "inner")
     differs = ~(
@@ -88,7 +89,7 @@ def change_set(lines: DataFrame, corrections: DataFrame) -> DataFrame:
 
 def apply_changes(lines: DataFrame, changes: DataFrame) -> DataFrame:
     """The distinct line table with the change set applied; every other value is kept."""
-    base = lines.select(*LINE_COLUMNS).dropDuplicates(LINE_KEY)
+    base = distinct_lines(lines)
     fixes = changes.select(*LINE_KEY, "new_acct", "new_cc").withColumn("_fix", F.lit(True))
     j = base.join(fixes, LINE_KEY, "left")
     hit = F.col("_fix").isNotNull()

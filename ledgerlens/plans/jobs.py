@@ -136,7 +136,7 @@ def correction_values(spark: SparkSession, data_dir: str, settings: S = DEFAULT_
 def correctable_lines(spark: SparkSession, data_dir: str, settings: S = DEFAULT_SETTINGS) -> DataFrame:
     """Distinct lines with a finding on a pending or released invoice, all columns as stored."""
     i = _inputs(spark, data_dir)
-    base = i.lines.select(*LINE_COLUMNS).dropDuplicates(LINE_KEY)
+    base = i.lines.select(*LINE_COLUMNS).distinct()
     return base.join(repair.open_lines(_findings(i, settings)), LINE_KEY, "left_semi")
 
 

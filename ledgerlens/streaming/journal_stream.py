@@ -86,7 +86,7 @@ def current_lines(spark: SparkSession, lines: DataFrame, state_dir: str) -> Data
     """The stored lines: snapshot with every applied batch merged in (latest entry wins)."""
     latest = applied_latest(spark, state_dir)
     if latest is None:
-        return lines.select(*LINE_COLUMNS).dropDuplicates(LINE_KEY)
+        return lines.select(*LINE_COLUMNS).distinct()
     return journal.merge_latest(lines, latest)
 
 
