@@ -10,6 +10,8 @@ attempt records the input files it read; later attempts read those same files.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,13 +114,16 @@ def run_reconciliation(
     changes = spark.read.parquet(change_path)
 
     lines_table = VersionedTable(spark, f"{out}/lines")
-    if lines_table.latest_version() is None:
-        lines_table.write(repair.apply_changes(inputs.lines, changes))
-    done("lines")
-
     routed = routing.route_findings(findings, inputs.routes, settings.override_salespeople)
     outbox_path = f"{out}/outbox"
-    if not is_committed(spark, outbox_path):
+
+    def write_lines() -> None:
+        if lines_table.latest_version() is None:
+            lines_table.write(repair.apply_changes(inputs.lines, changes))
+
+    def write_outbox() -> None:
+        if is_committed(spark, outbox_path):
+            return
         auditor = digests.auditor_digests(
             routed, settings.status_priority, settings.status_colors, settings.generated_at,
             settings.recipient_role, settings.recipient_branch, fixed_lines=changes,
@@ -127,8 +132,13 @@ def run_reconciliation(
             routed, settings.reviewer, settings.status_priority, settings.status_colors,
             settings.generated_at,
         )
-        box = digests.build_outbox(auditor, reviewer, settings.cc)
-        box.write.mode("overwrite").parquet(outbox_path)
+        digests.build_outbox(auditor, reviewer, settings.cc).write.mode("overwrite").parquet(outbox_path)
+
+    # Both depend only on the stored findings and change set: run them as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        for f in [pool.submit(write_lines), pool.submit(write_outbox)]:
+            f.result()
+    done("lines")
     done("outbox")
 
     summary_path = f"{out}/summary"
@@ -142,23 +152,31 @@ def run_reconciliation(
 def summarise(
     spark: SparkSession, findings: DataFrame, changes: DataFrame, routed: DataFrame, outbox: DataFrame,
 ) -> DataFrame:
-    """The run's counts as one row. Each count is one aggregate; only scalars reach the driver."""
-    f = findings.agg(
-        F.count(F.lit(1)).alias("findings"),
-        F.count_if(F.col("status") == "Pending").alias("pending"),
-        F.count_if(F.col("status") == "Released").alias("released"),
-        F.count_if(F.col("status") == "Invoiced").alias("invoiced"),
-    ).first()
-    corrected = changes.count()
-    held = repair.open_lines(findings).join(changes.select(*LINE_KEY), LINE_KEY, "left_anti").count()
-    unrouted = routed.where(F.col("email").isNull()).count()
-    box = outbox.agg(
-        F.count_if(F.col("kind") == "auditor").alias("recipients"),
-        F.count(F.lit(1)).alias("messages"),
-    ).first()
+    """The run's counts as one row. Each count is one aggregate, run as concurrent jobs; only
+    scalars reach the driver."""
+    tasks = {
+        "f": lambda: findings.agg(
+            F.count(F.lit(1)).alias("findings"),
+            F.count_if(F.col("status") == "Pending").alias("pending"),
+            F.count_if(F.col("status") == "Released").alias("released"),
+            F.count_if(F.col("status") == "Invoiced").alias("invoiced"),
+        ).first(),
+        "corrected": changes.count,
+        "held": lambda: repair.open_lines(findings)
+        .join(changes.select(*LINE_KEY), LINE_KEY, "left_anti").count(),
+        "unrouted": lambda: routed.where(F.col("email").isNull()).count(),
+        "box": lambda: outbox.agg(
+            F.count_if(F.col("kind") == "auditor").alias("recipients"),
+            F.count(F.lit(1)).alias("messages"),
+        ).first(),
+    }
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {k: pool.submit(fn) for k, fn in tasks.items()}
+        got = {k: fut.result() for k, fut in futures.items()}
+    f, box = got["f"], got["box"]
     row = (
-        f["findings"], f["pending"], f["released"], f["invoiced"], corrected, held, unrouted,
-        box["recipients"], box["messages"],
+        f["findings"], f["pending"], f["released"], f["invoiced"], got["corrected"], got["held"],
+        got["unrouted"], box["recipients"], box["messages"],
     )
     return spark.createDataFrame([row], RUN_SUMMARY)
 
