@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.ordering import positions_within_groups
 from ledgerlens.schemas import LINE_COLUMNS, LINE_KEY, SEGMENT_KEY
 
 VALUE_COLUMNS = [c for c in LINE_COLUMNS if c not in LINE_KEY]
@@ -70,20 +71,28 @@ def lines_as_of_time(lines: DataFrame, changes: DataFrame, moment: dt.datetime)
 
 def validate_line_changes(lines: DataFrame, changes: DataFrame) -> DataFrame:
     """Entries inconsistent when replayed per line in ``change_id`` order: updates or deletes
-    of absent lines, inserts of present ones."""
+    of absent lines, inserts of present ones.
+
+    A line may be edited very many times, so entries are numbered per line by a distributed
+    sort, and each entry meets its predecessor through a join on (line key, number), which
+    spreads one line's entries over many tasks. Only first entries consult the snapshot.
+    """
     d = dedupe_line_changes(changes).select("change_id", "op", *LINE_KEY)
+    ranked = positions_within_groups(d, LINE_KEY, [F.col("change_id").asc()], "_pos")
+    prev = ranked.select(*LINE_KEY, (F.col("_pos") + 1).alias("_pos"), F.col("op").alias("_prev"))
     snap = lines.select(*LINE_KEY).distinct().withColumn("_in_snapshot", F.lit(True))
-    w = Window.partitionBy(*LINE_KEY).orderBy("change_id")
-    prev = F.lag("op").over(w)
-    j = d.join(snap, LINE_KEY, "left").withColumn("_prev", prev)
-    present = F.when(F.col("_prev").isNull(), F.col("_in_snapshot").isNotNull()).otherwise(
-        F.col("_prev") != "DL"
+    firsts = ranked.where(F.col("_pos") == 1).join(snap, LINE_KEY, "left").select(
+        *ranked.columns, F.col("_in_snapshot").isNotNull().alias("_present")
+    )
+    later = ranked.where(F.col("_pos") > 1).join(prev, [*LINE_KEY, "_pos"], "inner").select(
+        *ranked.columns, (F.col("_prev") != "DL").alias("_present")
     )
-    problem = F.when(F.col("op").isin("UP", "DL") & ~present, "missing_target").when(
-        (F.col("op") == "PT") & present, "insert_existing"
+    both = firsts.unionByName(later)
+    problem = F.when(F.col("op").isin("UP", "DL") & ~F.col("_present"), "missing_target").when(
+        (F.col("op") == "PT") & F.col("_present"), "insert_existing"
     )
     return (
-        j.withColumn("problem", problem)
+        both.withColumn("problem", problem)
         .where(F.col("problem").isNotNull())
         .select("change_id", "op", *LINE_KEY, "problem")
     )
@@ -126,10 +135,10 @@ def line_account_history(lines: DataFrame, changes: DataFrame) -> DataFrame:
         )
     )
     entries = dedupe_line_changes(changes).where(F.col("line_type") == "T")
-    w = Window.partitionBy(*LINE_KEY).orderBy("change_id")
-    versions = entries.select(
+    numbered = positions_within_groups(entries, LINE_KEY, [F.col("change_id").asc()], "version")
+    versions = numbered.select(
         *LINE_KEY,
-        F.row_number().over(w).cast("int").alias("version"),
+        "version",
         "allowance_acct",
         "allowance_cc",
         "change_id",
