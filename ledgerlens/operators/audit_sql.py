@@ -102,3 +102,14 @@ SELECT k.company, k.division, k.branch, k.invoice_no, k.segment, k.line_type, k.
        r.sold_type, r.account_prefix || substring(k.sale_cc, 2, 2) AS expected_account
 FROM k LEFT JOIN account_rules r ON k.rule_key = r.rule_key
 """
+
+SALE_LINES_SQL = """
+SELECT DISTINCT company, division, branch, invoice_no, segment, line_type, seq, stock_no,
+       sale_acct, sale_cc
+FROM invoice_lines WHERE line_type = 'L'
+"""
+
+ACCOUNT_MISMATCHES_SQL = "WITH" + audit_chain() + """
+SELECT company, division, branch, invoice_no, segment, line_type, seq, sale_seq, sold_unit,
+       status_code, invoice_ymd, current_account, expected_account
+FROM pairs WHERE current_account <> expected_account"""

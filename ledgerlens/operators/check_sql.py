@@ -56,6 +56,9 @@ CHECK_SQL = {
     "lookback_sweep": analysis_sql.LOOKBACK_SWEEP_SQL,
     "duplicate_line_rows": analysis_sql.DUPLICATE_LINE_ROWS_SQL,
     "verify_repair": analysis_sql.VERIFY_REPAIR_SQL,
+    "sale_lines": audit_sql.SALE_LINES_SQL,
+    "account_mismatches": audit_sql.ACCOUNT_MISMATCHES_SQL,
+    "complete_recipients": routing_sql.COMPLETE_RECIPIENTS_SQL,
     "stream_merge_line_changes": journal_sql.MERGE_LINE_CHANGES_SQL,
     "stream_change_counts": journal_sql.CHANGE_COUNTS_SQL,
     "stream_audit_findings": journal_sql.FINDINGS_AFTER_JOURNAL_SQL,

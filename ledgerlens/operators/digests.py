@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import expressions as X
 from ledgerlens.operators.ordering import sorted_runs
-from ledgerlens.operators.routing import digest_order, recipient_directory, with_recipient
+from ledgerlens.operators.routing import (
+    complete_recipients, digest_order, recipient_directory, with_recipient,
+)
 from ledgerlens.schemas import LINE_KEY, REPORT_COLUMNS
 
 # Column headings of the digest table, in report column order.
@@ -100,6 +102,19 @@ def _stamp(generated_at: dt.datetime) -> Column:
     return F.date_format(F.lit(generated_at).cast("timestamp"), "yyyy-MM-dd HH:mm:ss")
 
 
+def auditor_headings(name: Column, total: Column, auto_fixed: Column) -> tuple[Column, Column, Column]:
+    """Subject, title and subtitle of an auditor's digest."""
+    subject = F.format_string(
+        "Trade-in allowance audit for %s: %d findings, %d corrected automatically",
+        name, total, auto_fixed,
+    )
+    title = F.concat(F.lit("Trade-in allowance audit - "), name)
+    subtitle = F.format_string(
+        "%d findings need your review; %d of them were corrected automatically.", total, auto_fixed,
+    )
+    return subject, title, subtitle
+
+
 def auditor_digests(
     routed: DataFrame,
     priority: Iterable[str],
@@ -127,19 +142,11 @@ def auditor_digests(
         fixed = F.col("status").isin("Pending", "Released")
     counts = flagged.groupBy("recipient").agg(F.count_if(fixed).alias("auto_fixed"))
     tables = assemble_tables(render_rows(r, colors), "recipient", digest_order(priority), page_rows)
-    names = recipient_directory(routed, role, branch).select(
+    names = complete_recipients(recipient_directory(routed, role, branch)).select(
         F.col("email").alias("recipient"), "name"
     )
     j = tables.join(counts, "recipient").join(names, "recipient")
-    subject = F.format_string(
-        "Trade-in allowance audit for %s: %d findings, %d corrected automatically",
-        F.col("name"), F.col("total"), F.col("auto_fixed"),
-    )
-    subtitle = F.format_string(
-        "%d findings need your review; %d of them were corrected automatically.",
-        F.col("total"), F.col("auto_fixed"),
-    )
-    title = F.concat(F.lit("Trade-in allowance audit - "), F.col("name"))
+    subject, title, subtitle = auditor_headings(F.col("name"), F.col("total"), F.col("auto_fixed"))
     return j.select(
         "recipient",
         "name",

@@ -52,6 +52,18 @@ def recipient_directory(routed: DataFrame, role: str, branch: str) -> DataFrame:
     )
 
 
+def complete_recipients(directory: DataFrame) -> DataFrame:
+    """Directory entries whose address, name, role and branch are all present and not blank;
+    a digest is built only for these."""
+    filled = [
+        F.coalesce(X.strip_unicode(c), F.lit("")) != "" for c in ("email", "name", "role", "branch")
+    ]
+    keep = filled[0]
+    for f in filled[1:]:
+        keep = keep & f
+    return directory.where(keep)
+
+
 def recipient_counts(routed: DataFrame) -> DataFrame:
     """Per usable address: all its findings and those on pending or released invoices."""
     r = with_recipient(routed).where(F.col("recipient").isNotNull())

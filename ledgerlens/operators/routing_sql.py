@@ -117,3 +117,5 @@ SELECT company, division, branch, invoice_no, segment, line_type, seq, sold_unit
        || array_to_string(list_transform(cells, lambda c: '<td>' || c || '</td>'), '')
        || '</tr>' AS html_row
 FROM celled"""
+
+COMPLETE_RECIPIENTS_SQL = RECIPIENT_DIRECTORY_SQL

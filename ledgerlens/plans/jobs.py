@@ -74,6 +74,21 @@ def sales_with_units(spark: SparkSession, data_dir: str, settings: S = DEFAULT_S
     return A.sales_with_units(A.sale_lines(i.lines), i.units, "left", settings.hot_key_share)
 
 
+def sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct sale lines with the columns the audit reads."""
+    return A.sale_lines(read_table(spark, data_dir, "invoice_lines"))
+
+
+def account_mismatches(spark: SparkSession, data_dir: str, settings: S = DEFAULT_SETTINGS) -> DataFrame:
+    """Audit pairs whose current account differs from the expected one, before projection."""
+    i = _inputs(spark, data_dir)
+    pairs = A.account_mismatches(A.audit_pairs(i.lines, i.headers, i.units, i.rules, settings))
+    return pairs.select(
+        *LINE_KEY, "sale_seq", "sold_unit", "status_code", "invoice_ymd", "current_account",
+        "expected_account",
+    )
+
+
 def trade_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct trade-in lines that carry an over-allowance account."""
     return A.trade_lines(read_table(spark, data_dir, "invoice_lines"))
@@ -219,6 +234,25 @@ def recipient_directory(spark: SparkSession, data_dir: str, settings: S = DEFAUL
     )
 
 
+def complete_recipients(spark: SparkSession, data_dir: str, settings: S = DEFAULT_SETTINGS) -> DataFrame:
+    """Directory entries complete enough to receive a digest."""
+    return routing.complete_recipients(recipient_directory(spark, data_dir, settings))
+
+
+def digest_headings(spark: SparkSession, data_dir: str, settings: S = DEFAULT_SETTINGS) -> DataFrame:
+    """Per auditor: the subject, title and subtitle of the digest, and its time stamp."""
+    routed = _routed(_inputs(spark, data_dir), settings)
+    names = routing.recipient_directory(routed, settings.recipient_role, settings.recipient_branch)
+    counts = routing.recipient_counts(routed)
+    j = names.join(counts, "email")
+    subject, title, subtitle = digests.auditor_headings(F.col("name"), F.col("total"), F.col("open"))
+    stamp = F.date_format(F.lit(settings.generated_at).cast("timestamp"), "yyyy-MM-dd HH:mm:ss")
+    return j.select(
+        F.col("email").alias("recipient"), subject.alias("subject"), title.alias("title"),
+        subtitle.alias("subtitle"), stamp.alias("generated"),
+    )
+
+
 def recipient_counts(spark: SparkSession, data_dir: str, settings: S = DEFAULT_SETTINGS) -> DataFrame:
     """Per auditor: findings in total and on pending or released invoices."""
     return routing.recipient_counts(_routed(_inputs(spark, data_dir), settings))

@@ -169,3 +169,13 @@ def test_no_invoiced_findings_no_reviewer_digest(spark):
     df = finding_rows(spark, [("Pending", "1", "a@example.com", "A")])
     assert digests.reviewer_digest(df, "r@example.com", S.status_priority, S.status_colors, S.generated_at).count() == 0
     assert routing.invoiced_count(df).count() == 0
+
+
+def test_incomplete_recipients_get_no_digest(spark):
+    # Made-up directory rows: one complete, others missing a field.
+    d = spark.createDataFrame(
+        [("a@example.com", "A", "Auditor", "All"), ("b@example.com", " ", "Auditor", "All"),
+         ("c@example.com", "C", None, "All"), ("\t", "D", "Auditor", "All")],
+        "email string, name string, role string, branch string",
+    )
+    assert [r.email for r in routing.complete_recipients(d).collect()] == ["a@example.com"]
