@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import expressions as X
-from ledgerlens.schemas import INVOICE_KEY, LINE_KEY, UNIT_KEY
+from ledgerlens.schemas import INVOICE_KEY
 
 
 def issue_list(*checks: tuple[str, Column]) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlens.operators import audit as A
 from ledgerlens.operators import journal
 from ledgerlens.operators.lookups import checked_broadcast
-from ledgerlens.schemas import FINDINGS, LINE_CHANGES, LINE_COLUMNS, LINE_KEY, SEGMENT_KEY
+from ledgerlens.schemas import FINDINGS, LINE_CHANGES, LINE_COLUMNS, SEGMENT_KEY
 from ledgerlens.settings import AuditSettings
 from ledgerlens.sources.storage import conform, is_committed, list_children
 

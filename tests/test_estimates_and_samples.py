@@ -10,7 +10,7 @@ from ledgerlens.plans import jobs
 from ledgerlens.settings import DEFAULT_SETTINGS
 from ledgerlens.sources.tables import scan_invoice_tables
 
-from builders import HEADER, SALE, TRADE, UNIT, inputs, line
+from builders import SALE, TRADE, UNIT, inputs, line
 
 S = DEFAULT_SETTINGS
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import audit as A
 from ledgerlens.operators import journal
-from ledgerlens.schemas import LINE_CHANGES
 from ledgerlens.settings import DEFAULT_SETTINGS
 from ledgerlens.sources.tables import scan_invoice_tables
 from ledgerlens.streaming import journal_stream as streams
