@@ -209,9 +209,13 @@ def pair_trades_with_sales(lines: DataFrame) -> DataFrame:
 
 
 def segment_expectations(partners: DataFrame) -> DataFrame:
-    """Per segment: partner count, distinct expected accounts (count and sorted list)."""
-    return partners.groupBy(*SEGMENT_KEY).agg(
+    """Per segment: partner count, distinct expected accounts (count and sorted list).
+
+    The set of a segment is bounded by the rule table times the cost-centre suffixes, and it is
+    built map-side, so even a very large segment sends one small set per task.
+    """
+    agg = partners.groupBy(*SEGMENT_KEY).agg(
         F.count(F.lit(1)).alias("n_partners"),
-        F.count_distinct("expected_account").alias("n_expected"),
         F.array_sort(F.collect_set("expected_account")).alias("expected_accounts"),
     )
+    return agg.withColumn("n_expected", F.size("expected_accounts").cast("bigint"))
