@@ -23,7 +23,7 @@ from ledgerlens.sources.storage import VersionedTable, is_committed
 from ledgerlens.sources.tables import AuditInputs, table_path
 
 RUN_TABLES = ["invoice_lines", "invoice_headers", "units", "account_rules", "routing_rules"]
-STEPS = ("inputs", "findings", "change_set", "lines", "outbox", "summary")
+STEPS = ("inputs", "partners", "findings", "change_set", "lines", "outbox", "summary")
 
 
 class RunInterrupted(RuntimeError):
@@ -94,7 +94,15 @@ def run_reconciliation(
     done("inputs")
     inputs = _load_recorded_inputs(spark, f"{out}/inputs")
     check_rule_tables(inputs.rules, inputs.routes)
-    partners = A.audit_partners(inputs.lines, inputs.units, inputs.rules, settings.hot_key_share)
+
+    # The sale lines that drive the audit feed both the findings and the repair: store them
+    # once rather than joining sales, units and rules twice.
+    partners_path = f"{out}/partners"
+    if not is_committed(spark, partners_path):
+        A.audit_partners(inputs.lines, inputs.units, inputs.rules, settings.hot_key_share) \
+            .write.mode("overwrite").parquet(partners_path)
+    done("partners")
+    partners = spark.read.parquet(partners_path)
 
     findings_table = VersionedTable(spark, f"{out}/findings", FINDINGS)
     if findings_table.latest_version() is None:
