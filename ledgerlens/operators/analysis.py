@@ -167,16 +167,19 @@ IDENTITY = LINE_KEY + ["sold_unit", "sale_account"]
 def findings_delta(before: DataFrame, after: DataFrame) -> DataFrame:
     """New, resolved and persisting findings between two audits, by line, sold unit and sale account."""
     b = before.select(*IDENTITY, F.col("current_account").alias("current_before")).distinct()
-    a = after.select(*IDENTITY, F.col("current_account").alias("current_after")).distinct()
+    a = after.select(
+        *[F.col(c).alias("_a_" + c) for c in IDENTITY],
+        F.col("current_account").alias("current_after"),
+    ).distinct()
     b = b.withColumn("_b", F.lit(True))
     a = a.withColumn("_a", F.lit(True))
-    cond = [b[c].eqNullSafe(a[c]) for c in IDENTITY]
+    cond = [F.col(c).eqNullSafe(F.col("_a_" + c)) for c in IDENTITY]
     j = b.join(a, cond, "full_outer")
-    change = F.when(b["_b"].isNotNull() & a["_a"].isNotNull(), "persisting").when(
-        a["_a"].isNotNull(), "new"
+    change = F.when(F.col("_b").isNotNull() & F.col("_a").isNotNull(), "persisting").when(
+        F.col("_a").isNotNull(), "new"
     ).otherwise("resolved")
     return j.select(
-        *[F.coalesce(b[c], a[c]).alias(c) for c in IDENTITY],
+        *[F.coalesce(F.col(c), F.col("_a_" + c)).alias(c) for c in IDENTITY],
         change.alias("change"),
         "current_before",
         "current_after",

@@ -18,6 +18,7 @@ from ledgerlens.settings import (
     DEFAULT_JOURNAL, DEFAULT_SAMPLE, DEFAULT_SETTINGS, AuditSettings, JournalSettings, SampleSettings,
 )
 from ledgerlens.session import new_work_dir
+from ledgerlens.operators.lookups import checked_broadcast
 from ledgerlens.sources.storage import VersionedTable, create_table
 from ledgerlens.sources.tables import AuditInputs, read_table, scan_invoice_tables
 from ledgerlens.streaming import journal_stream as streams
@@ -448,15 +449,22 @@ def miscoding_changes_by_user(spark: SparkSession, data_dir: str, settings: S =
 
 
 def findings_delta(spark: SparkSession, data_dir: str, settings: S = DEFAULT_SETTINGS) -> DataFrame:
-    """New, resolved and persisting findings once the journal is applied."""
+    """New, resolved and persisting findings once the journal is applied.
+
+    Only segments the journal touches can change, so the audit after the journal runs on
+    those segments alone; every other segment keeps its findings as they were.
+    """
     i = _inputs(spark, data_dir)
-    before = _findings(i, settings)
-    # The audit reads the merged lines several times; materialise them once.
-    merged = journal.merge_line_changes(i.lines, i.changes).checkpoint(eager=True)
-    after = A.audit_accounts(merged, i.headers, i.units, i.rules, settings)
+    before = _findings(i, settings).checkpoint(eager=True)
+    touched = checked_broadcast(i.changes.select(*SEGMENT_KEY).distinct().checkpoint(eager=True))
+    latest = journal.latest_changes(i.changes)
+    seg_lines = journal.merge_latest(i.lines.join(touched, SEGMENT_KEY, "left_semi"), latest)
+    seg_lines = seg_lines.checkpoint(eager=True)
+    after = before.join(touched, SEGMENT_KEY, "left_anti").select(*FINDINGS.fieldNames()).unionByName(
+        A.audit_accounts(seg_lines, i.headers, i.units, i.rules, settings)
+    )
     return analysis.findings_delta(before, after)
 
-
 # ---------------------------------------------------------------- streams over the journal
 
 def _journal_source(spark: SparkSession, data_dir: str) -> DataFrame:
