@@ -19,7 +19,11 @@ MAX_BROADCAST_ROWS = 200_000
 
 
 def checked_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``small`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged."""
+    """``small`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    Counting runs the plan of ``small``, so this is for scanned or materialised tables; joins
+    against computed frames are left to adaptive execution, which measures them at run time.
+    """
     n = small.limit(max_rows + 1).count()
     return F.broadcast(small) if n <= max_rows else small
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import expressions as X
 from ledgerlens.operators.journal import distinct_lines
-from ledgerlens.operators.lookups import lookup_join
 from ledgerlens.schemas import LINE_COLUMNS, LINE_KEY, SEGMENT_KEY
 
 OPEN_STATUSES = ("Pending", "Released")
@@ -74,14 +73,15 @@ def change_set(lines: DataFrame, corrections: DataFrame) -> DataFrame:
     """Per corrected line, the over-allowance values before and after; unchanged lines give no row.
 
     Only trade lines can be corrected, and the fixes are few next to the lines: the lines are
-    narrowed to trade lines at the scan and matched against the fixes (broadcast when their
-    size allows) before copies are removed, so the bulk of the lines never crosses the network.
+    narrowed to trade lines at the scan and matched against the fixes before copies are removed.
+    The fixes are computed, not scanned, so counting them first would run the audit twice;
+    adaptive execution measures them at run time and broadcasts them when they are small.
     """
     fixes = corrections.where(~F.col("held")).select(*LINE_KEY, "new_acct", "new_cc")
     current = lines.where(F.col("line_type") == "T").select(
         *LINE_KEY, "allowance_acct", "allowance_cc"
     )
-    joined = lookup_join(current, fixes, LINE_KEY, "inner").distinct()
+    joined = current.join(fixes, LINE_KEY, "inner").distinct()
     differs = ~(
         F.col("allowance_acct").eqNullSafe(F.col("new_acct"))
         & F.col("allowance_cc").eqNullSafe(F.col("new_cc"))
