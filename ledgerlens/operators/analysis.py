@@ -164,9 +164,19 @@ def duplicate_line_rows(lines: DataFrame) -> DataFrame:
 IDENTITY = LINE_KEY + ["sold_unit", "sale_account"]
 
 
-def findings_delta(before: DataFrame, after: DataFrame) -> DataFrame:
-    """New, resolved and persisting findings between two audits, by line, sold unit and sale account."""
+def findings_delta(before: DataFrame, after: DataFrame, touched: DataFrame | None = None) -> DataFrame:
+    """New, resolved and persisting findings between two audits, by line, sold unit and sale account.
+
+    When ``touched`` (distinct segment keys) is given, ``after`` audits only those segments: findings of
+    every other segment persist with their account unchanged, so only the touched segments
+    have to be audited again and ``before`` is read once.
+    """
     b = before.select(*IDENTITY, F.col("current_account").alias("current_before")).distinct()
+    if touched is None:
+        b = b.withColumn("_touched", F.lit(True))
+    else:
+        flags = touched.select(*SEGMENT_KEY).withColumn("_touched", F.lit(True))
+        b = b.join(flags, SEGMENT_KEY, "left")
     a = after.select(
         *[F.col(c).alias("_a_" + c) for c in IDENTITY],
         F.col("current_account").alias("current_after"),
@@ -175,14 +185,20 @@ def findings_delta(before: DataFrame, after: DataFrame) -> DataFrame:
     a = a.withColumn("_a", F.lit(True))
     cond = [F.col(c).eqNullSafe(F.col("_a_" + c)) for c in IDENTITY]
     j = b.join(a, cond, "full_outer")
-    change = F.when(F.col("_b").isNotNull() & F.col("_a").isNotNull(), "persisting").when(
-        F.col("_a").isNotNull(), "new"
-    ).otherwise("resolved")
+    kept = F.col("_b").isNotNull() & F.col("_touched").isNull()
+    change = (
+        F.when(F.col("_b").isNotNull() & F.col("_a").isNotNull(), "persisting")
+        .when(F.col("_a").isNotNull(), "new")
+        .when(kept, "persisting")
+        .otherwise("resolved")
+    )
     return j.select(
         *[F.coalesce(F.col(c), F.col("_a_" + c)).alias(c) for c in IDENTITY],
         change.alias("change"),
         "current_before",
-        "current_after",
+        F.when(kept & F.col("_a").isNull(), F.col("current_before"))
+        .otherwise(F.col("current_after"))
+        .alias("current_after"),
     )
 
 

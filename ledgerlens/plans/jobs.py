@@ -455,15 +455,13 @@ def findings_delta(spark: SparkSession, data_dir: str, settings: S = DEFAULT_SET
     those segments alone; every other segment keeps its findings as they were.
     """
     i = _inputs(spark, data_dir)
-    before = _findings(i, settings).checkpoint(eager=True)
     touched = checked_broadcast(i.changes.select(*SEGMENT_KEY).distinct().checkpoint(eager=True))
     latest = journal.latest_changes(i.changes)
     seg_lines = journal.merge_latest(i.lines.join(touched, SEGMENT_KEY, "left_semi"), latest)
+    # The audit reads its lines more than once (hot keys, trade and sale sides).
     seg_lines = seg_lines.checkpoint(eager=True)
-    after = before.join(touched, SEGMENT_KEY, "left_anti").select(*FINDINGS.fieldNames()).unionByName(
-        A.audit_accounts(seg_lines, i.headers, i.units, i.rules, settings)
-    )
-    return analysis.findings_delta(before, after)
+    after = A.audit_accounts(seg_lines, i.headers, i.units, i.rules, settings)
+    return analysis.findings_delta(_findings(i, settings), after, touched)
 
 # ---------------------------------------------------------------- streams over the journal
 
