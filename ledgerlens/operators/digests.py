@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import expressions as X
-from ledgerlens.operators.ordering import sorted_runs
+from ledgerlens.operators.ordering import positions_within_groups, sorted_runs
 from ledgerlens.operators.routing import (
     complete_recipients, digest_order, recipient_directory, with_recipient,
 )
@@ -57,29 +57,71 @@ def _ordered_concat(items: Column, text: str) -> Column:
     return F.array_join(F.transform(F.array_sort(items), lambda x: x[text]), "")
 
 
-def assemble_tables(
-    rows: DataFrame, group_col: str, order: list, page_rows: int = DEFAULT_PAGE_ROWS,
-) -> DataFrame:
-    """Per group: its ``<tr>`` rows concatenated in ``order``, plus the row count.
+def _pages(rows: DataFrame, group_col: str, order: list, page_rows: int) -> DataFrame:
+    """Per group: pages of at most ``page_rows`` consecutive rows in ``order``, each with its
+    ``<tr>`` text, first sort id and row count.
 
-    The rows are range-sorted, so a large group spreads over many tasks; each task's run of a
-    group, cut into pages of at most ``page_rows`` rows, is concatenated in parallel, and the
-    last step per group only joins finished page strings in sort order.
+    The rows are range-sorted, so a large group spreads over many tasks; ids are consecutive
+    within a task and jump between tasks, so a page never spans two and pages are built in
+    parallel.
     """
     runs = sorted_runs(rows, [group_col], order)
-    # Ids are consecutive within a task and jump between tasks, so a page never spans two.
     paged = runs.withColumn("_page", F.floor(F.col("_mid") / page_rows))
-    pages = paged.groupBy(group_col, "_page").agg(
+    return paged.groupBy(group_col, "_page").agg(
         _ordered_concat(F.collect_list(F.struct("_mid", "html_row")), "html_row").alias("_html"),
         F.min("_mid").alias("_first"),
         F.count(F.lit(1)).alias("_n"),
     )
-    return pages.groupBy(group_col).agg(
+
+
+def assemble_tables(
+    rows: DataFrame, group_col: str, order: list, page_rows: int = DEFAULT_PAGE_ROWS,
+) -> DataFrame:
+    """Per group: its ``<tr>`` rows concatenated in ``order``, plus the row count.
+
+    Pages are concatenated in parallel; the last step per group only joins finished page
+    strings in sort order.
+    """
+    return _pages(rows, group_col, order, page_rows).groupBy(group_col).agg(
         _ordered_concat(F.collect_list(F.struct("_first", "_html")), "_html").alias("rows_html"),
         F.sum("_n").alias("total"),
     )
 
 
+def digest_pages(
+    routed: DataFrame,
+    priority: Iterable[str],
+    colors: Iterable[tuple[str, str]],
+    role: str = "Settlement Auditor",
+    branch: str = "All",
+    page_rows: int = DEFAULT_PAGE_ROWS,
+) -> DataFrame:
+    """Each auditor's digest rows as numbered pages of at most ``page_rows`` rows.
+
+    The same rows, recipients and order as the auditor digests, but no value grows with a
+    recipient's share of the findings: a recipient with a huge backlog gets many bounded
+    pages instead of one huge document. Pages are numbered by a distributed sort, not a
+    window per recipient. Concatenating a recipient's ``html_rows`` by ``page`` gives exactly
+    the table rows of that recipient's digest.
+    """
+    r = with_recipient(routed).where(F.col("recipient").isNotNull())
+    pages = _pages(render_rows(r, colors), "recipient", digest_order(list(priority)), page_rows)
+    pages = pages.withColumnRenamed("_first", "_start")
+    numbered = positions_within_groups(pages, ["recipient"], [F.col("_start").asc()], "page")
+    counts = numbered.groupBy("recipient").agg(F.max("page").alias("page_count"))
+    names = complete_recipients(recipient_directory(routed, role, branch)).select(
+        F.col("email").alias("recipient"), "name"
+    )
+    return numbered.join(counts, "recipient").join(names, "recipient").select(
+        "recipient",
+        "name",
+        "page",
+        "page_count",
+        F.col("_n").cast("bigint").alias("rows"),
+        F.col("_html").alias("html_rows"),
+    )
+
+
 def html_document(title: Column, subtitle: Column, stamp: Column, rows_html: Column) -> Column:
     """A complete HTML document around the table rows."""
     head = "".join(f"<th>{h}</th>" for h in REPORT_HEADINGS)

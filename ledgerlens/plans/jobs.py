@@ -302,6 +302,14 @@ def auditor_digests(spark: SparkSession, data_dir: str, settings: S = DEFAULT_SE
     )
 
 
+def digest_pages(spark: SparkSession, data_dir: str, settings: S = DEFAULT_SETTINGS) -> DataFrame:
+    """Each auditor's digest rows as numbered pages of bounded size."""
+    return digests.digest_pages(
+        _routed_snapshot(_inputs(spark, data_dir), settings), settings.status_priority, settings.status_colors,
+        settings.recipient_role, settings.recipient_branch,
+    )
+
+
 def reviewer_digest(spark: SparkSession, data_dir: str, settings: S = DEFAULT_SETTINGS) -> DataFrame:
     """One HTML digest of all invoiced findings for the reviewer."""
     return digests.reviewer_digest(

@@ -179,3 +179,24 @@ def test_incomplete_recipients_get_no_digest(spark):
         "email string, name string, role string, branch string",
     )
     assert [r.email for r in routing.complete_recipients(d).collect()] == ["a@example.com"]
+
+
+def test_digest_pages_split_the_digest_exactly(spark):
+    statuses = ["Pending", "Released", "Invoiced"]
+    rows = [(statuses[n % 3], f"{n:04d}", "a@example.com", "A") for n in range(23)]
+    rows += [(statuses[n % 3], f"{100 + n:04d}", " B@Example.com", "B") for n in range(7)]
+    rows += [("Pending", "0999", "no-address", "C")]
+    df = finding_rows(spark, rows).repartition(5)
+    pages = digests.digest_pages(df, S.status_priority, S.status_colors, page_rows=4).collect()
+    whole = {
+        d.recipient: d.html_body.split("<tbody>")[1].split("</tbody>")[0]
+        for d in digests.auditor_digests(df, S.status_priority, S.status_colors, S.generated_at).collect()
+    }
+    assert set(whole) == {"a@example.com", "b@example.com"}
+    for recipient, body in whole.items():
+        mine = sorted((p for p in pages if p.recipient == recipient), key=lambda p: p.page)
+        assert [p.page for p in mine] == list(range(1, len(mine) + 1))
+        assert {p.page_count for p in mine} == {len(mine)}
+        assert all(1 <= p.rows <= 4 for p in mine)
+        assert sum(p.rows for p in mine) == body.count("<tr")
+        assert "".join(p.html_rows for p in mine) == body
