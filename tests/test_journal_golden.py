@@ -1,11 +1,15 @@
-"""Journal cases on made-up entries: replay order, deletes, re-inserts and late arrival."""
+"""Journal cases on made-up entries: replay order, deletes, re-inserts, late arrival, and the
+findings delta that re-audits only touched segments."""
 
 import datetime as dt
 
-from ledgerlens.operators import journal
-from ledgerlens.schemas import INVOICE_LINES, LINE_CHANGES
+from ledgerlens.operators import analysis, journal
+from ledgerlens.operators import audit as A
+from ledgerlens.schemas import INVOICE_LINES, LINE_CHANGES, SEGMENT_KEY
+from ledgerlens.settings import DEFAULT_SETTINGS as S
 
-from builders import SALE, TRADE, rows
+from builders import SALE, TRADE, inputs, rows
+from util import bag
 
 T0 = dt.datetime(2026, 7, 2, 8, 0, 0)
 
@@ -83,3 +87,31 @@ def test_history_versions_and_late_entries(spark):
     assert hist == [(0, "99999", None), (1, "22222", 2), (2, "55555", 5)]
     late = journal.late_line_changes(ch, 3600).collect()
     assert [(r.change_id, r.lag_seconds) for r in late] == [(2, 3 * 3600)]
+
+
+def test_delta_over_touched_segments_equals_full_reaudit(spark):
+    s2, t2, s3 = dict(SALE, segment=2), dict(TRADE, segment=2), dict(SALE, segment=3)
+    t3 = dict(TRADE, segment=3, seq=7)
+    changes = [
+        entry(1, "UP", TRADE, 5, allowance_acct="71100", allowance_cc="201"),  # fixes segment 1
+        entry(2, "PT", t3, 6),
+        entry(2, "PT", t3, 6),  # delivered twice
+    ]
+    i = inputs(spark, lines=[SALE, TRADE, s2, t2, t2, s3])
+    ch = spark.createDataFrame(rows(LINE_CHANGES, changes), LINE_CHANGES)
+
+    def audit(lines):
+        return A.audit_accounts(lines, i.headers, i.units, i.rules, S)
+
+    before = audit(i.lines)
+    full = analysis.findings_delta(before, audit(journal.merge_line_changes(i.lines, ch)))
+    touched = ch.select(*SEGMENT_KEY).distinct()
+    seg_lines = journal.merge_latest(i.lines.join(touched, SEGMENT_KEY, "left_semi"), journal.latest_changes(ch))
+    part = analysis.findings_delta(before, audit(seg_lines), touched)
+    got = part.collect()
+    assert bag(got) == bag(full.collect())
+    assert {(r.segment, r.change, r.current_before, r.current_after) for r in got} == {
+        (1, "resolved", "99999999", None),
+        (2, "persisting", "99999999", "99999999"),
+        (3, "new", None, "99999999"),
+    }
