@@ -107,12 +107,15 @@ def digest_pages(
     r = with_recipient(routed).where(F.col("recipient").isNotNull())
     pages = _pages(render_rows(r, colors), "recipient", digest_order(list(priority)), page_rows)
     pages = pages.withColumnRenamed("_first", "_start")
-    numbered = positions_within_groups(pages, ["recipient"], [F.col("_start").asc()], "page")
-    counts = numbered.groupBy("recipient").agg(F.max("page").alias("page_count"))
+    numbered = positions_within_groups(
+        pages, ["recipient"], [F.col("_start").asc()], "page", size_name="page_count"
+    )
+    # One row per usable address of the routing table: bounded by that lookup table, not by
+    # the findings, so the pages are never shuffled by recipient to meet it.
     names = complete_recipients(recipient_directory(routed, role, branch)).select(
         F.col("email").alias("recipient"), "name"
     )
-    return numbered.join(counts, "recipient").join(names, "recipient").select(
+    return numbered.join(F.broadcast(names), "recipient").select(
         "recipient",
         "name",
         "page",

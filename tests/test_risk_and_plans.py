@@ -79,3 +79,8 @@ def test_audit_plan_is_native_pruned_and_broadcasts_rules(spark, small_dir):
 def test_digest_plans_use_no_python(spark, small_dir):
     plan = plan_text(jobs.auditor_digests(spark, small_dir))
     assert "EvalPython" not in plan and "CartesianProduct" not in plan
+
+
+def test_digest_pages_never_shuffle_pages_by_recipient(spark, small_dir):
+    plan = plan_text(jobs.digest_pages(spark, small_dir))
+    assert "EvalPython" not in plan and "SortMergeJoin" not in plan and "SinglePartition" not in plan
