@@ -5,8 +5,9 @@ from the start. A signature brings similar classes together in at least one band
 probability that ``Similarity`` fixes, every candidate pair is checked on the full sets, and
 linked classes form components.
 
-No bucket is expanded into all its pairs. First each member is compared with the bucket's first
-document; as near copies mostly link to it, few components remain. Then only members outside a
+No bucket is expanded into all its pairs. Documents with so many shingles of their own that no
+link is possible leave the buckets first. Then each member is compared with the bucket's first
+document; as near copies mostly link to it, few components remain. At last only members outside a
 bucket's largest component are compared with members of other components. Pairs that are left
 out lie in one component already, so no link that could join two components is lost.
 
@@ -140,30 +141,65 @@ def signed(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str)
     return sets.mapInArrow(sign, "id long, n_shingles long, set_a long, set_b long, keys array<long>")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
+def _similar(one: Column, two: Column, percent: int) -> Column:
+    """Whether two full shingle sets reach the similarity."""
+    small, large = F.least(F.size(one), F.size(two)), F.greatest(F.size(one), F.size(two))
+    common = F.size(F.array_intersect(one, two))
+    return F.when(small * 100 < large * percent, False).otherwise(
+        common * 100 >= (small + large - common) * percent)
+
+
+def _first_links(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between the first document of a bucket and the others."""
+    pairs = buckets.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
     one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a"))
     two = sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b"))
-    small, large = F.least(F.size("set_a"), F.size("set_b")), F.greatest(F.size("set_a"), F.size("set_b"))
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    similar = F.when(small * 100 < large * percent, False).otherwise(
-        common * 100 >= (small + large - common) * percent)
-    return pairs.join(two, "b").join(one, "a").where(similar).select("a", "b")
+    linked = pairs.join(two, "b").join(one, "a").where(_similar(F.col("set_a"), F.col("set_b"), percent))
+    return linked.select("a", "b")
+
+
+def _linkable(sets: DataFrame, percent: int) -> DataFrame:
+    """id, shared and own of the candidates that can have a link at all.
 
+    ``own`` counts the shingles that no other candidate has. They lie outside every intersection,
+    so a document with many of them cannot reach the similarity with anything.
+    """
+    held = sets.select("id", F.explode("shingles").alias("shingle"))
+    single = held.groupBy("shingle").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n")).where("n = 1")
+    own = single.groupBy("id").agg(F.count(F.lit(1)).alias("own"))
+    sizes = sets.groupBy("id").agg(F.max(F.size("shingles")).alias("size"))
+    counted = sizes.join(own, "id", "left").select("id", "size", F.coalesce("own", F.lit(0)).alias("own"))
+    return counted.select("id", (F.col("size") - F.col("own")).alias("shared"), "own").where(
+        F.col("shared") * 100 >= (F.col("shared") + F.col("own")) * percent)
+
+
+def _shared_buckets(members: DataFrame) -> DataFrame:
+    """The rows (key, id, ...) of buckets with at least two documents, and the smallest id there."""
+    shared = members.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    return members.join(shared.where("first != last").drop("last"), "key")
 
-def _between_components(buckets: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs of a bucket that lie in different components and were not compared yet."""
-    placed = buckets.join(labels.withColumnRenamed("node", "id"), "id", "left").select(
-        "key", "first", "id", F.coalesce("component", "id").alias("component"))
+
+def _links_across(buckets: DataFrame, sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between documents of one bucket that lie in different components.
+
+    The sets travel with the bucket's rows and are compared inside the join, so what leaves it are
+    links, not pairs.
+    """
+    placed = buckets.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn(
+        "component", F.coalesce("component", "id"))
     sizes = placed.groupBy("key", "component").count()
     main = sizes.groupBy("key").agg(
         F.max(F.struct("count", "component")).alias("top"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    open_ones = stored(placed.join(main.select("key", F.col("top.component").alias("main")), "key"), "open-buckets")
-    strays = open_ones.where("component != main and id != first").select(
-        "key", F.col("id").alias("a"), F.col("component").alias("of_a"))
-    others = open_ones.where("id != first").select("key", F.col("id").alias("b"), F.col("component").alias("of_b"), "main")
-    return strays.join(others, "key").where(
-        "of_a != of_b and (of_b = main or a < b)").select("a", "b").distinct()
+    rest = placed.where("id != first").join(main.select("key", F.col("top.component").alias("main")), "key")
+    rest = stored(rest.join(sets, "id"), "open-buckets")
+    names = {"id": "a", "component": "of_a", "shared": "shared_a", "own": "own_a", "shingles": "set_a"}
+    strays = rest.where("component != main").select("key", *[F.col(c).alias(n) for c, n in names.items()])
+    shared = F.least("shared", "shared_a")
+    apart = F.expr("of_a != component and (component = main or a < id)")
+    possible = shared * 100 >= (shared + F.col("own") + F.col("own_a")) * percent
+    links = strays.join(rest, "key").where(
+        apart & possible & _similar(F.col("set_a"), F.col("shingles"), percent))
+    return links.select("a", F.col("id").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), id_col: str = "doc_id",
@@ -174,16 +210,15 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), id_c
     classes = filled.groupBy("set_a", "set_b", "n_shingles").agg(
         F.min("id").alias("first_id"), F.first("keys").alias("keys"))
     keyed = classes.select(F.explode("keys").alias("key"), F.col("first_id").alias("id"))
-    shared = keyed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last")
-    buckets = stored(keyed.join(shared.drop("last"), "key"), "buckets")
+    met = stored(_shared_buckets(keyed).drop("first"), "met-in-buckets")
     # Ids only, so a broadcast of them is small; beyond the limit the texts move instead.
-    candidates = checked_broadcast(stored(buckets.select("id").distinct(), "candidates"), BROADCAST_IDS)
+    candidates = checked_broadcast(stored(met.select("id").distinct(), "candidates"), BROADCAST_IDS)
     texts = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].alias("text"))
     sets = stored(texts.join(candidates, "id", "left_semi").select("id", shingles(F.col("text")).alias("shingles")),
                   "shingle-sets")
-    stars = buckets.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
-    links = stored(_verified(stars, sets, similarity.percent), "links")
-    more = stored(_verified(_between_components(buckets, components(links)), sets, similarity.percent), "more-links")
+    buckets = stored(_shared_buckets(met.join(_linkable(sets, similarity.percent), "id")), "buckets")
+    links = stored(_first_links(buckets, sets, similarity.percent), "links")
+    more = stored(_links_across(buckets, sets, components(links), similarity.percent), "more-links")
     labels = components(links.unionByName(more)).withColumnRenamed("node", "first_id")
     groups = classes.select("set_a", "set_b", "n_shingles", "first_id").join(labels, "first_id", "left").select(
         "set_a", "set_b", "n_shingles", F.coalesce("component", "first_id").alias("component"))
