@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import exact_dups, mixing, near_dups, packing, quality, secrets, token_files, url_filter, warc
+from ledgerlens.llm import exact_dups, katz, mixing, near_dups, packing, quality, secrets, token_files, url_filter, warc
 from ledgerlens.llm.stored import stored
 from ledgerlens.llm.tokens import default_tokenizer, tokenised
 from ledgerlens.session import new_work_dir
@@ -52,6 +52,15 @@ def archive_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.read_archives(spark, path, payloads=False)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log10 probability of every document; a seventh of them is held out of the training."""
+    docs = read(spark, data_dir, "documents")
+    part = F.crc32(F.coalesce(docs["doc_id"].cast("string"), F.lit("")).cast("binary")) % 7
+    return katz.score(docs, part != 2).select(
+        F.col("id").alias("doc_id"), (~F.col("training")).alias("held_out"), "n_tokens", "n_known",
+        "train_tokens", "base_score", "score")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the mix takes of every document."""
     report = mixing.mix_report(read(spark, data_dir, "documents"))

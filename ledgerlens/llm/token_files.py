@@ -146,12 +146,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 before = 0
                 for doc_ids, counts, ids in _documents(content.as_py()):
                     cuts = np.concatenate([[0], np.cumsum(counts)])
-                    raw = ids.astype("<u4").tobytes()
+                    values = pa.Array.from_buffers(pa.binary(), len(counts), [
+                        None, pa.py_buffer((4 * cuts).astype("<i4")), pa.py_buffer(ids.astype("<u4"))])
                     yield pa.RecordBatch.from_arrays([
                         pa.array([file.as_py()] * len(counts)), pa.array(before + cuts[:-1]),
-                        pa.array(doc_ids, mask=doc_ids == NO_ID),
-                        pa.array([raw[4 * a : 4 * b] for a, b in zip(cuts.tolist(), cuts[1:].tolist())],
-                                 pa.binary()),
+                        pa.array(doc_ids, mask=doc_ids == NO_ID), values,
                     ], ["file", "file_start", "doc_id", "ids"])
                     before += int(cuts[-1])
 

@@ -37,11 +37,20 @@ class WordTokenizer:
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[bytes, bytes] = {}
+        # Whether a full stop or comma after a letter is always a token of its own.
+        self.apart = all(self._ids("ab" + c) == self._ids("ab") + self._ids(c) for c in ".,")
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
-    def _learn(self, new: list[bytes]) -> None:
+    def _learn(self, new: set[bytes]) -> None:
+        """Ids of many words; those that only add a full stop or comma follow from the word alone."""
+        marked = {w for w in new if self.apart and w[-1:] in b".," and w[-2:-1].isalpha()}
+        self._encode_words(list((new - marked) | {w[:-1] for w in marked if w[:-1] not in self.known} | {b".", b","}))
+        for word in marked:
+            self.known[word] = self.known[word[:-1]] + self.known[word[-1:]]
+
+    def _encode_words(self, new: list[bytes]) -> None:
         """Ids of many words at once: encoded as one text, told apart by where tokens start."""
         for i in range(0, len(new), 20_000):
             words = [w.decode() for w in new[i : i + 20_000]]
@@ -63,7 +72,7 @@ class WordTokenizer:
         if len(self.known) + len(new) > REMEMBERED_WORDS:
             self.known.clear()
             new = set().union(*split)
-        self._learn(list(new))
+        self._learn(new)
         known = self.known
         return [self._ids(texts[i]) if i in whole else b"".join([known[w] for w in ws])
                 for i, ws in enumerate(split)]
