@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import expressions as X
 from ledgerlens.operators.audit import sale_lines, unit_lookup
-from ledgerlens.operators.journal import dedupe_line_changes, lag_micros
+from ledgerlens.operators.journal import coded_entries, lag_micros
 from ledgerlens.operators.lookups import lookup_join
 from ledgerlens.schemas import FINDING_COLUMNS, INVOICE_KEY, LINE_COLUMNS, LINE_KEY, SEGMENT_KEY, UNIT_KEY
 
@@ -210,7 +210,7 @@ def approx_distinct_miscoded_units(findings: DataFrame, lg_config_k: int = 14) -
 
 def approx_change_lag_quantiles(changes: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50, p90 and p99 of arrival lag (seconds) per operation."""
-    d = dedupe_line_changes(changes).withColumn("_lag", (lag_micros() / 1e6).cast("double"))
+    d = coded_entries(changes).withColumn("_lag", (lag_micros() / 1e6).cast("double"))
     q = F.percentile_approx("_lag", [0.5, 0.9, 0.99], accuracy)
     return d.groupBy("op").agg(q.alias("_q")).select(
         "op",

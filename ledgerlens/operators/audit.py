@@ -124,18 +124,23 @@ def audit_partners(
     )
 
 
-def trades_on(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Trade lines with a non-NULL current account on the given (distinct) headers."""
-    trades = trade_lines(lines).where(F.col("allowance_cc").isNotNull())
+def trades_on(lines: DataFrame, headers: DataFrame, with_uncoded: bool = False) -> DataFrame:
+    """Trade lines on the given (distinct) headers; without a cost centre, and so with a NULL
+    current account, only if ``with_uncoded``."""
+    trades = trade_lines(lines)
+    if not with_uncoded:
+        trades = trades.where(F.col("allowance_cc").isNotNull())
     return (
         trades.join(headers, INVOICE_KEY, "inner")
         .withColumn("current_account", X.compose_codes("allowance_acct", "allowance_cc"))
     )
 
 
-def scoped_trades(lines: DataFrame, headers: DataFrame, cutoff_ymd: int) -> DataFrame:
-    """Trade lines with a non-NULL current account on an invoice in scope."""
-    return trades_on(lines, invoices_in_scope(headers, cutoff_ymd))
+def scoped_trades(
+    lines: DataFrame, headers: DataFrame, cutoff_ymd: int, with_uncoded: bool = False,
+) -> DataFrame:
+    """Trade lines on an invoice in scope (see ``trades_on``)."""
+    return trades_on(lines, invoices_in_scope(headers, cutoff_ymd), with_uncoded)
 
 
 def headers_with_status(headers: DataFrame, codes: list[str]) -> DataFrame:

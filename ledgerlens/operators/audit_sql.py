@@ -18,8 +18,7 @@ trades{s} AS MATERIALIZED (
          t.stock_no, t.allowance_acct, t.allowance_cc, h.status_code, h.invoice_ymd,
          t.allowance_acct || t.allowance_cc AS current_account
   FROM lines{s} t JOIN hdr{s} h USING (company, division, branch, invoice_no)
-  WHERE t.line_type = 'T' AND t.allowance_acct IS NOT NULL AND rtrim(t.allowance_acct, ' ') <> ''
-    AND t.allowance_cc IS NOT NULL),
+  WHERE t.line_type = 'T' AND t.allowance_acct IS NOT NULL AND rtrim(t.allowance_acct, ' ') <> '' {coded}),
 partners{s} AS MATERIALIZED (
   SELECT s.company, s.division, s.branch, s.invoice_no, s.segment, s.seq AS sale_seq,
          s.stock_no AS sold_unit, s.sale_acct, s.sale_cc, u.salesperson, u.unit_condition,
@@ -45,10 +44,10 @@ findings{s} AS MATERIALIZED (
 
 
 def audit_chain(suffix: str = "", source: str = "SELECT DISTINCT * FROM invoice_lines",
-                cutoff: int = DEFAULT_CUTOFF) -> str:
+                cutoff: int = DEFAULT_CUTOFF, coded: str = "AND t.allowance_cc IS NOT NULL") -> str:
     """CTEs ``lines``, ``hdr``, ``trades``, ``partners``, ``pairs`` and ``findings`` (each name
     followed by ``suffix``) auditing the lines selected by ``source``."""
-    return _CHAIN.format(s=suffix, source=source, cutoff=cutoff)
+    return _CHAIN.format(s=suffix, source=source, cutoff=cutoff, coded=coded)
 
 
 FINDINGS_CTE = "WITH" + audit_chain()

@@ -35,6 +35,16 @@ def dedupe_line_changes(changes: DataFrame) -> DataFrame:
     return changes.distinct()
 
 
+def coded_entries(changes: DataFrame) -> DataFrame:
+    """One row per ``change_id`` without the long description, which is then never read."""
+    return changes.drop("description").distinct()
+
+
+def without_text(rows: DataFrame) -> DataFrame:
+    """Lines or entries with a NULL description, for work that needs only keys and accounts."""
+    return rows.withColumn("description", F.lit(None).cast("string"))
+
+
 def latest_changes(changes: DataFrame) -> DataFrame:
     """Per line key, the entry with the largest ``change_id`` (repeats need no removal first)."""
     last = F.max_by(F.struct("change_id", "op", *VALUE_COLUMNS), "change_id")
@@ -77,7 +87,7 @@ def validate_line_changes(lines: DataFrame, changes: DataFrame) -> DataFrame:
     sort, and each entry meets its predecessor through a join on (line key, number), which
     spreads one line's entries over many tasks. Only first entries consult the snapshot.
     """
-    d = dedupe_line_changes(changes).select("change_id", "op", *LINE_KEY)
+    d = coded_entries(changes).select("change_id", "op", *LINE_KEY)
     ranked = positions_within_groups(d, LINE_KEY, [F.col("change_id").asc()], "_pos")
     prev = ranked.select(*LINE_KEY, (F.col("_pos") + 1).alias("_pos"), F.col("op").alias("_prev"))
     snap = lines.select(*LINE_KEY).distinct().withColumn("_in_snapshot", F.lit(True))
@@ -104,7 +114,7 @@ def lag_micros() -> F.Column:
 
 def late_line_changes(changes: DataFrame, threshold_seconds: int) -> DataFrame:
     """Entries that reached the lake more than ``threshold_seconds`` after they were made."""
-    d = dedupe_line_changes(changes)
+    d = coded_entries(changes)
     return d.where(lag_micros() > threshold_seconds * 1_000_000).select(
         "change_id",
         "entry_ts",
@@ -134,7 +144,7 @@ def line_account_history(lines: DataFrame, changes: DataFrame) -> DataFrame:
             F.lit(None).cast("timestamp").alias("entry_ts"),
         )
     )
-    entries = dedupe_line_changes(changes).where(F.col("line_type") == "T")
+    entries = coded_entries(changes).where(F.col("line_type") == "T")
     numbered = positions_within_groups(entries, LINE_KEY, [F.col("change_id").asc()], "version")
     versions = numbered.select(
         *LINE_KEY,
@@ -152,7 +162,7 @@ def line_account_history(lines: DataFrame, changes: DataFrame) -> DataFrame:
 def miscoding_changes_by_user(changes: DataFrame, single_expectations: DataFrame) -> DataFrame:
     """Per journal user: trade-line inserts and updates, and those that set an account other
     than the one the segment's sale lines imply (segments implying one account only)."""
-    entries = dedupe_line_changes(changes).where(
+    entries = coded_entries(changes).where(
         F.col("op").isin("PT", "UP") & (F.col("line_type") == "T")
     )
     j = entries.join(single_expectations, SEGMENT_KEY, "inner")

@@ -29,8 +29,8 @@ def correction_values(
     """Per open line: partner count, distinct expected accounts and the replacement.
 
     ``hold``: a line gets a replacement only when all its partners agree on one account; other
-    lines are held. ``error``: a line whose findings name several accounts fails the job, and a
-    line with one finding account takes it (which can flip a line whose partners disagree).
+    lines are held. ``error``: a line whose findings name several accounts fails the job. Where
+    partners disagree but the line matches one of them, both modes leave it as it is.
     """
     opened = open_lines(findings).join(expectations, SEGMENT_KEY, "inner")
     if on_conflict == "hold":
@@ -54,7 +54,7 @@ def correction_values(
         out = (
             opened.join(per_line, LINE_KEY, "inner")
             .withColumn("_e", checked.cast("string"))
-            .withColumn("held", F.lit(False))
+            .withColumn("held", (F.col("n_expected") > 1) & (F.col("_n") == 1))
         )
     else:
         raise ValueError(f"on_conflict must be 'hold' or 'error', not {on_conflict!r}")

@@ -1,6 +1,6 @@
 """DuckDB statements stating what the repair queries return (default settings, mode hold)."""
 
-from ledgerlens.operators.audit_sql import FINDINGS_CTE
+from ledgerlens.operators.audit_sql import FINDINGS_CTE, audit_chain
 
 LINE_KEY_COLS = "company, division, branch, invoice_no, segment, line_type, seq"
 
@@ -48,12 +48,12 @@ SELECT branch, old_acct || old_cc AS from_account, new_acct || new_cc AS to_acco
        CAST(count(*) AS BIGINT) AS lines
 FROM changes GROUP BY ALL"""
 
-AMBIGUOUS_TRADE_LINES_SQL = FINDINGS_CTE + """
+AMBIGUOUS_TRADE_LINES_SQL = "WITH" + audit_chain(coded="") + """
 SELECT """ + LINE_KEY_COLS + """, CAST(count(*) AS BIGINT) AS n_partners,
        list_sort(list_distinct(list(expected_account))) AS expected_accounts,
        any_value(current_account) AS current_account,
        any_value(CASE status_code WHEN 'P' THEN 'Pending' WHEN 'R' THEN 'Released'
                                   WHEN 'I' THEN 'Invoiced' END) AS status,
-       bool_or(current_account = expected_account) AS matches_one
+       coalesce(bool_or(current_account = expected_account), false) AS matches_one
 FROM pairs GROUP BY ALL
 HAVING count(DISTINCT expected_account) >= 2"""

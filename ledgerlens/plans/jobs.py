@@ -20,7 +20,7 @@ from ledgerlens.settings import (
 from ledgerlens.session import new_work_dir
 from ledgerlens.operators.lookups import checked_broadcast
 from ledgerlens.sources.storage import VersionedTable, create_table
-from ledgerlens.sources.tables import AuditInputs, read_table, scan_invoice_tables
+from ledgerlens.sources.tables import AuditInputs, read_table, scan_invoice_tables, table_path
 from ledgerlens.streaming import journal_stream as streams
 
 S = AuditSettings
@@ -188,7 +188,7 @@ def verify_repair(spark: SparkSession, data_dir: str, settings: S = DEFAULT_SETT
 def ambiguous_trade_lines(spark: SparkSession, data_dir: str, settings: S = DEFAULT_SETTINGS) -> DataFrame:
     """In-scope trade lines whose sale lines imply different accounts."""
     i = _inputs(spark, data_dir)
-    scoped = A.scoped_trades(i.lines, i.headers, _cutoff(settings))
+    scoped = A.scoped_trades(i.lines, i.headers, _cutoff(settings), with_uncoded=True)
     return repair.ambiguous_trade_lines(scoped, A.segment_expectations(_partners(i, settings)))
 
 
@@ -464,8 +464,8 @@ def findings_delta(spark: SparkSession, data_dir: str, settings: S = DEFAULT_SET
     """
     i = _inputs(spark, data_dir)
     touched = checked_broadcast(i.changes.select(*SEGMENT_KEY).distinct().checkpoint(eager=True))
-    latest = journal.latest_changes(i.changes)
-    seg_lines = journal.merge_latest(i.lines.join(touched, SEGMENT_KEY, "left_semi"), latest)
+    latest = journal.latest_changes(journal.without_text(i.changes))
+    seg_lines = journal.merge_latest(journal.without_text(i.lines).join(touched, SEGMENT_KEY, "left_semi"), latest)
     # The audit reads its lines more than once (hot keys, trade and sale sides).
     seg_lines = seg_lines.checkpoint(eager=True)
     after = A.audit_accounts(seg_lines, i.headers, i.units, i.rules, settings)
@@ -474,7 +474,7 @@ def findings_delta(spark: SparkSession, data_dir: str, settings: S = DEFAULT_SET
 # ---------------------------------------------------------------- streams over the journal
 
 def _journal_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.journal_stream(spark, data_dir, "line_changes.parquet")
+    return streams.stored_journal_stream(spark, table_path(data_dir, "line_changes"))
 
 
 def stream_merge_line_changes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -485,12 +485,12 @@ def stream_merge_line_changes(spark: SparkSession, data_dir: str, store_dir: str
 
 
 def stream_change_counts(
-    spark: SparkSession, data_dir: str, js: JournalSettings = DEFAULT_JOURNAL, store_dir: str | None = None,
+    spark: SparkSession, data_dir: str, store_dir: str | None = None,
 ) -> DataFrame:
     """Entries per hour and operation from the journal stream, late entries included."""
     base = store_dir or new_work_dir(spark, "stream")
     streams.start_change_counts_stream(
-        _journal_source(spark, data_dir), f"{base}/state", f"{base}/checkpoint", js.max_arrival_delay
+        _journal_source(spark, data_dir), f"{base}/state", f"{base}/checkpoint"
     )
     return streams.change_counts(spark, f"{base}/state")
 

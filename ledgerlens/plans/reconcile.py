@@ -5,22 +5,24 @@ Every write goes to its own folder under the run's output folder and is committe
 marker file, which is the durable record of progress. Started again with the same output
 folder, a run skips the writes already committed and reads their stored results, so a run
 stopped after any write finishes with exactly the outputs of an uninterrupted one. The first
-attempt records the input files it read; later attempts read those same files.
+attempt records the input files it read; later attempts read those same files, and refuse to go
+on when one has changed.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import audit as A
 from ledgerlens.operators import checks, digests, repair, routing
-from ledgerlens.schemas import FINDINGS, LINE_KEY, RUN_SUMMARY, TABLE_SCHEMAS
+from ledgerlens.schemas import FINDINGS, LINE_KEY, RUN_SUMMARY
 from ledgerlens.settings import AuditSettings, DEFAULT_SETTINGS
 from ledgerlens.sources.storage import VersionedTable, is_committed
-from ledgerlens.sources.tables import AuditInputs, table_path
+from ledgerlens.sources.tables import AuditInputs, read_declared, table_path
 
 RUN_TABLES = ["invoice_lines", "invoice_headers", "units", "account_rules", "routing_rules"]
 STEPS = ("inputs", "partners", "findings", "change_set", "lines", "outbox", "summary")
@@ -30,28 +32,37 @@ class RunInterrupted(RuntimeError):
     """Raised by ``stop_after`` to simulate a run stopped right after one of its writes."""
 
 
+class InputChanged(RuntimeError):
+    """An input file is no longer the one that the run's first attempt read."""
+
+
 class InvalidRules(ValueError):
     """The rule or routing table cannot drive an audit."""
 
 
-def _record_inputs(spark: SparkSession, data_dir: str, path: str) -> None:
-    rows = []
-    for name in RUN_TABLES:
-        files = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name)).inputFiles()
-        rows += [(name, f) for f in sorted(files)]
-    manifest = spark.createDataFrame(rows, "table string, file string")
-    manifest.coalesce(1).write.mode("overwrite").json(path)
+def _input_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """table, path, size and modification time of every input file."""
+    tables = [
+        spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(table_path(data_dir, name))
+        .select(F.lit(name).alias("table"), "path", "length", F.unix_micros("modificationTime").alias("modified"))
+        for name in RUN_TABLES
+    ]
+    return reduce(DataFrame.unionByName, tables)
 
 
-def _load_recorded_inputs(spark: SparkSession, path: str) -> AuditInputs:
+def _load_recorded_inputs(spark: SparkSession, data_dir: str, path: str) -> AuditInputs:
+    """The recorded input files; fails when one has changed or gone since it was recorded."""
+    recorded = spark.read.parquet(path)
+    changed = recorded.join(_input_files(spark, data_dir), recorded.columns, "left_anti").select("path").take(5)
+    if changed:
+        raise InputChanged(f"changed since the run began: {', '.join(r['path'] for r in changed)}")
     # One row per input file: bounded by the file count, which Spark lists on the driver anyway.
-    rows = spark.read.schema("table string, file string").json(path).collect()
     files: dict[str, list[str]] = {}
-    for r in rows:
-        files.setdefault(r["table"], []).append(r["file"])
+    for r in recorded.select("table", "path").collect():
+        files.setdefault(r["table"], []).append(r["path"])
 
     def load(name: str) -> DataFrame:
-        return spark.read.schema(TABLE_SCHEMAS[name]).parquet(*sorted(files[name]))
+        return read_declared(spark, name, *sorted(files[name]))
 
     return AuditInputs(
         lines=load("invoice_lines"),
@@ -90,9 +101,9 @@ def run_reconciliation(
             raise RunInterrupted(f"stopped after {step}")
 
     if not is_committed(spark, f"{out}/inputs"):
-        _record_inputs(spark, data_dir, f"{out}/inputs")
+        _input_files(spark, data_dir).coalesce(1).write.mode("overwrite").parquet(f"{out}/inputs")
     done("inputs")
-    inputs = _load_recorded_inputs(spark, f"{out}/inputs")
+    inputs = _load_recorded_inputs(spark, data_dir, f"{out}/inputs")
     check_rule_tables(inputs.rules, inputs.routes)
 
     # The sale lines that drive the audit feed both the findings and the repair: store them

@@ -19,7 +19,7 @@ class AuditSettings:
     override_salespeople: tuple[str, ...] = ("071", "KB")
     reviewer: str = "reviewer@example.com"
     cc: tuple[str, ...] = ("audit-cc@example.com",)
-    generated_at: dt.datetime = dt.datetime(2026, 7, 1, 16, 30, 0)
+    generated_at: dt.datetime = dt.datetime(2026, 7, 1, 16, 30, 0, tzinfo=dt.timezone.utc)
     # Repair policy when the sale lines of a segment imply different accounts:
     # "hold" leaves such lines alone, "error" stops the run.
     on_conflict: str = "hold"
@@ -50,11 +50,9 @@ DEFAULT_SETTINGS = AuditSettings()
 @dataclass(frozen=True)
 class JournalSettings:
     # Moment for point-in-time reconstruction of the lines.
-    as_of_time: dt.datetime = dt.datetime(2026, 7, 8, 0, 0, 0)
+    as_of_time: dt.datetime = dt.datetime(2026, 7, 8, 0, 0, 0, tzinfo=dt.timezone.utc)
     # Entries reaching the lake later than this are reported as late.
     late_after_seconds: int = 3600
-    # Longest delay between entry and arrival the streaming jobs must absorb.
-    max_arrival_delay: str = "6 days"
 
 
 DEFAULT_JOURNAL = JournalSettings()

@@ -11,7 +11,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlens.schemas import TABLE_SCHEMAS
 
@@ -48,11 +47,10 @@ def read_source_table(
     mapping = source.columns or {}
     present = {c.lower(): c for c in df.columns}
     schema = TABLE_SCHEMAS[source.name]
-    cols = []
-    for f in schema.fields:
-        db_name = present.get(mapping.get(f.name, f.name).lower())
-        col = df[db_name] if db_name else F.lit(None)
-        cols.append(col.cast(f.dataType).alias(f.name))
+    named = {f.name: mapping.get(f.name, f.name).lower() for f in schema.fields}
+    if missing := [c for c in named.values() if c not in present]:
+        raise ValueError(f"{source.db_table} lacks the columns {', '.join(missing)}")
+    cols = [df[present[named[f.name]]].cast(f.dataType).alias(f.name) for f in schema.fields]
     return df.select(*cols)
 
 

@@ -13,9 +13,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_declared(spark: SparkSession, name: str, *paths: str) -> DataFrame:
+    """The files at ``paths`` as the table ``name``; a missing column would read as all NULL."""
+    present = {c.lower() for c in spark.read.parquet(*paths).columns}
+    if missing := [c for c in TABLE_SCHEMAS[name].fieldNames() if c.lower() not in present]:
+        raise ValueError(f"{name} lacks the columns {', '.join(missing)}")
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(*paths)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one extract with its declared schema; no inference, so a drifted file fails loudly."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one extract with its declared schema; fails when the files lack one of its columns."""
+    return read_declared(spark, name, table_path(data_dir, name))
 
 
 @dataclass

@@ -18,13 +18,15 @@ from ledgerlens.operators import journal
 from ledgerlens.operators.lookups import checked_broadcast
 from ledgerlens.schemas import FINDINGS, LINE_CHANGES, LINE_COLUMNS, SEGMENT_KEY
 from ledgerlens.settings import AuditSettings
-from ledgerlens.sources.storage import conform, is_committed, list_children
+from ledgerlens.sources.storage import conform, is_committed, is_folder, list_children
 
 
 def journal_stream(
     spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", max_files_per_trigger: int = 1,
 ) -> DataFrame:
     """The journal folder as a stream of entries, files taken in arrival (modification) order."""
+    if not list_children(spark, source_dir):
+        raise FileNotFoundError(f"no journal files under {source_dir}")
     return (
         spark.readStream.schema(LINE_CHANGES)
         .option("pathGlobFilter", file_glob)
@@ -33,6 +35,14 @@ def journal_stream(
     )
 
 
+def stored_journal_stream(spark: SparkSession, path: str) -> DataFrame:
+    """The journal table at ``path`` as a stream, be it one file or a folder of part files."""
+    if is_folder(spark, path):
+        return journal_stream(spark, path)
+    folder, _, name = path.rpartition("/")
+    return journal_stream(spark, folder, name)
+
+
 def _batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id:012d}"
 
@@ -93,30 +103,32 @@ def current_lines(spark: SparkSession, lines: DataFrame, state_dir: str) -> Data
 # ---------------------------------------------------------------- hourly counts with late data
 
 def start_change_counts_stream(
-    stream: DataFrame, state_dir: str, checkpoint_dir: str, max_delay: str = "6 days",
-    trigger_once: bool = True,
+    stream: DataFrame, state_dir: str, checkpoint_dir: str, trigger_once: bool = True,
 ) -> StreamingQuery:
     """Distinct entries per hour of entry time and operation, updated as entries arrive.
 
-    The watermark keeps window and de-duplication state for ``max_delay`` past the newest entry
-    time seen, longer than the journal's worst arrival delay, so every late entry still counts.
+    Each batch stores its distinct entries by day, then counts the hours it touched again over
+    all stored entries of those days. Nothing expires, so an entry counts however late it comes
+    and in whatever order files arrive, and a repeated delivery counts once.
     """
-    counts = (
-        stream.withWatermark("entry_ts", max_delay)
-        .dropDuplicatesWithinWatermark(["change_id"])
-        .groupBy(F.window("entry_ts", "1 hour").alias("w"), "op")
-        .agg(F.count(F.lit(1)).alias("changes"))
-        .select(F.col("w.start").alias("window_start"), "op", "changes")
-    )
-    out = f"{state_dir}/counts"
+    entries, out = f"{state_dir}/entries", f"{state_dir}/counts"
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(out, batch_id))
-
-    builder = (
-        counts.writeStream.outputMode("update").foreachBatch(store)
-        .option("checkpointLocation", checkpoint_dir)
-    )
+        hour = F.date_trunc("hour", "entry_ts")
+        seen = batch.select("change_id", "op", hour.alias("window_start"), F.to_date(hour).alias("day")).distinct()
+        seen.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day").parquet(
+            _batch_path(entries, batch_id))
+        spark = batch.sparkSession
+        new = spark.read.parquet(_batch_path(entries, batch_id))
+        hours = checked_broadcast(new.select("day", "window_start").distinct())
+        known = read_batches(spark, entries)
+        if known is None or "day" not in known.columns:  # only empty batches so far
+            return
+        counts = known.join(hours, ["day", "window_start"], "left_semi").groupBy("window_start", "op").agg(
+            F.count_distinct("change_id").alias("changes"))
+        counts.write.mode("overwrite").parquet(_batch_path(out, batch_id))
+
+    builder = stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint_dir)
     return _run(builder, trigger_once)
 
 
@@ -148,7 +160,7 @@ def start_findings_stream(
     line entries (as the merge stream does), the segments they touch, and the audit of those
     segments on the lines as they now stand.
     """
-    spark = lines.sparkSession
+    spark, lines = lines.sparkSession, journal.without_text(lines)
     base_path = f"{state_dir}/base_findings"
     if not is_committed(spark, base_path):
         conform(A.audit_accounts(lines, headers, units, rules, settings), FINDINGS) \
@@ -156,7 +168,8 @@ def start_findings_stream(
     applied, touched, redone = (f"{state_dir}/{n}" for n in ("applied", "segments", "findings"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        journal.latest_changes(batch).write.mode("overwrite").parquet(_batch_path(applied, batch_id))
+        journal.latest_changes(journal.without_text(batch)).write.mode("overwrite").parquet(
+            _batch_path(applied, batch_id))
         segs = batch.select(*SEGMENT_KEY).distinct()
         segs.write.mode("overwrite").parquet(_batch_path(touched, batch_id))
         segs = checked_broadcast(spark.read.parquet(_batch_path(touched, batch_id)))

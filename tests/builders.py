@@ -1,20 +1,30 @@
-"""Small hand-made dealer tables for golden cases. All codes, names and addresses are made up
-for the tests."""
+"""Small hand-made dealer tables for golden cases, audited by the given account rules. All other
+codes, names and addresses are made up for the tests."""
 
 from __future__ import annotations
 
+import os
+
+import pyarrow.parquet as pq
+
 from ledgerlens.schemas import ACCOUNT_RULES, INVOICE_HEADERS, INVOICE_LINES, ROUTING_RULES, UNITS
 from ledgerlens.sources.tables import AuditInputs
 
-# Made-up account rules: family digit + condition -> label and 6-char prefix ending in the family.
-RULES = [
-    ("2N", "NEW AG", "711002"),
-    ("5N", "NEW CP", "711005"),
-    ("6N", "NEW TF", "711006"),
-    ("2U", "USED AG", "722002"),
-    ("5U", "USED CP", "722005"),
-    ("6U", "USED TF", "722006"),
-]
+_given = pq.read_table(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "account_rules.parquet"))
+RULES = [(r["rule_key"], r["sold_type"], r["account_prefix"]) for r in _given.to_pylist()]
+RULES_BY_KEY = {key: sold_type for key, sold_type, _ in RULES}
+
+
+def account(sale_cc: str, condition: str = "N") -> str:
+    """The over-allowance account that follows from a sale's cost centre and unit condition."""
+    return next(p for key, _, p in RULES if key == sale_cc[0] + condition) + sale_cc[1:]
+
+
+def allowance(sale_cc: str, condition: str = "N") -> tuple[str, str]:
+    """The same as account and cost centre."""
+    whole = account(sale_cc, condition)
+    return whole[:5], whole[5:]
+
 
 # Made-up routes: branches and two override salespeople.
 ROUTES = [

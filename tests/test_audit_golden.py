@@ -7,7 +7,7 @@ import pytest
 from ledgerlens.operators import audit as A
 from ledgerlens.settings import DEFAULT_SETTINGS
 
-from builders import HEADER, SALE, TRADE, UNIT, inputs, line
+from builders import HEADER, RULES_BY_KEY, SALE, TRADE, UNIT, account, allowance, inputs, line
 
 S = DEFAULT_SETTINGS  # run date 2026-07-01, cutoff 20260601
 
@@ -23,18 +23,18 @@ def test_base_case_one_pending_finding(spark):
     assert f.status == "Pending"
     assert f.invoice_date is None
     assert f.current_account == "99999999"
-    assert f.expected_account == "71100201"
-    assert (f.trade_in, f.sold_unit, f.sale_account, f.sold_type) == ("T1", "S1", "40120201", "NEW AG")
+    assert f.expected_account == account("201")
+    assert (f.trade_in, f.sold_unit, f.sale_account, f.sold_type) == ("T1", "S1", "40120201", RULES_BY_KEY["2N"])
     assert f.salesperson == "010"
 
 
 def test_correct_account_gives_no_finding(spark):
-    assert findings(spark, lines=[SALE, line(TRADE, allowance_acct="71100", allowance_cc="201")]) == []
+    assert findings(spark, lines=[SALE, line(TRADE, allowance_acct=allowance("201")[0], allowance_cc="201")]) == []
 
 
 @pytest.mark.parametrize("cc,cond,expected", [
-    ("201", "N", "71100201"), ("501", "N", "71100501"), ("601", "N", "71100601"),
-    ("201", "U", "72200201"), ("501", "U", "72200501"), ("601", "U", "72200601"),
+    ("201", "N", account("201")), ("501", "N", account("501")), ("601", "N", account("601")),
+    ("201", "U", account("201", "U")), ("501", "U", account("501", "U")), ("601", "U", account("601", "U")),
 ])
 def test_expected_account_from_family_and_condition(spark, cc, cond, expected):
     (f,) = findings(spark, lines=[line(SALE, sale_cc=cc), TRADE], units=[line(UNIT, unit_condition=cond)])

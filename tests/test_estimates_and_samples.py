@@ -10,7 +10,7 @@ from ledgerlens.plans import jobs
 from ledgerlens.settings import DEFAULT_SETTINGS
 from ledgerlens.sources.tables import scan_invoice_tables
 
-from builders import SALE, TRADE, UNIT, inputs, line
+from builders import SALE, TRADE, UNIT, allowance, inputs, line
 
 S = DEFAULT_SETTINGS
 
@@ -104,7 +104,7 @@ def test_fixed_point_matches_brute_force(spark, small_dir, case):
         i = scan_invoice_tables(spark, small_dir)
     else:
         # Two sale lines that disagree, the trade line matching one of them.
-        trade = line(TRADE, allowance_acct="71100", allowance_cc="201")
+        trade = line(TRADE, allowance_acct=allowance("201")[0], allowance_cc="201")
         sale2 = line(SALE, seq=3, stock_no="S2", sale_cc="501")
         i = inputs(spark, lines=[SALE, sale2, trade, line(TRADE, seq=4)], units=[UNIT, line(UNIT, stock_no="S2")])
     partners = A.audit_partners(i.lines, i.units, i.rules)

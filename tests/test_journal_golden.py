@@ -8,7 +8,7 @@ from ledgerlens.operators import audit as A
 from ledgerlens.schemas import INVOICE_LINES, LINE_CHANGES, SEGMENT_KEY
 from ledgerlens.settings import DEFAULT_SETTINGS as S
 
-from builders import SALE, TRADE, inputs, rows
+from builders import SALE, TRADE, allowance, inputs, rows
 from util import bag
 
 T0 = dt.datetime(2026, 7, 2, 8, 0, 0)
@@ -93,7 +93,7 @@ def test_delta_over_touched_segments_equals_full_reaudit(spark):
     s2, t2, s3 = dict(SALE, segment=2), dict(TRADE, segment=2), dict(SALE, segment=3)
     t3 = dict(TRADE, segment=3, seq=7)
     changes = [
-        entry(1, "UP", TRADE, 5, allowance_acct="71100", allowance_cc="201"),  # fixes segment 1
+        entry(1, "UP", TRADE, 5, allowance_acct=allowance("201")[0], allowance_cc="201"),  # fixes segment 1
         entry(2, "PT", t3, 6),
         entry(2, "PT", t3, 6),  # delivered twice
     ]

@@ -9,7 +9,7 @@ from ledgerlens.operators import digests, repair, routing
 from ledgerlens.schemas import FINDINGS, LINE_KEY
 from ledgerlens.settings import DEFAULT_SETTINGS
 
-from builders import HEADER, SALE, TRADE, UNIT, inputs, line
+from builders import HEADER, RULES_BY_KEY, SALE, TRADE, UNIT, account, allowance, inputs, line
 
 S = DEFAULT_SETTINGS
 
@@ -27,7 +27,7 @@ TRADE_KEY = ("01", "01", "01", "0000001", 1, "T", 2)
 
 
 def test_pending_line_is_repaired(spark):
-    assert repaired(spark)[TRADE_KEY] == ("71100", "201")
+    assert repaired(spark)[TRADE_KEY] == allowance("201")
 
 
 def test_invoiced_line_is_not_repaired(spark):
@@ -42,7 +42,7 @@ UNIT2 = line(UNIT, stock_no="S2")
 def test_two_agreeing_sale_lines_repair_in_both_modes(spark):
     for mode in ("hold", "error"):
         out = repaired(spark, mode, lines=[SALE, SALE2, TRADE], units=[UNIT, UNIT2])
-        assert out[TRADE_KEY] == ("71100", "201")
+        assert out[TRADE_KEY] == allowance("201")
 
 
 def test_disagreeing_sale_lines_hold_or_fail(spark):
@@ -53,11 +53,10 @@ def test_disagreeing_sale_lines_hold_or_fail(spark):
 
 
 def test_disagreement_where_one_matches(spark):
-    trade = line(TRADE, allowance_acct="71100", allowance_cc="201")
+    trade = line(TRADE, allowance_acct=allowance("201")[0], allowance_cc="201")
     kw = dict(lines=[SALE, line(SALE2, sale_cc="501"), trade], units=[UNIT, UNIT2])
-    assert repaired(spark, "hold", **kw)[TRADE_KEY] == ("71100", "201")
-    # A per-finding repair moves it to the other account (and back on the next run).
-    assert repaired(spark, "error", **kw)[TRADE_KEY] == ("71100", "501")
+    assert repaired(spark, "hold", **kw)[TRADE_KEY] == allowance("201")
+    assert repaired(spark, "error", **kw)[TRADE_KEY] == allowance("201")
 
 
 def test_repair_keeps_every_line_once(spark):
@@ -82,15 +81,15 @@ def test_unrouted_branch_is_kept(spark):
     kw = dict(lines=[line(SALE, branch="09"), line(TRADE, branch="09")], headers=[line(HEADER, branch="09")])
     (r,) = routed(spark, **kw).collect()
     assert r.email is None and r.name is None
-    assert repaired(spark, **kw)[("01", "01", "09", "0000001", 1, "T", 2)] == ("71100", "201")
+    assert repaired(spark, **kw)[("01", "01", "09", "0000001", 1, "T", 2)] == allowance("201")
 
 
 def finding_rows(spark, rows):
     """Routed findings from (status, invoice_no, email, name) tuples; other values fixed."""
     out = []
     for n, (status, inv, email, name) in enumerate(rows):
-        out.append((f"k{n}", status, "01", inv, None, 1, "T1", "S1", "40120201", "NEW AG", "010",
-                    "99999999", "71100201", "01", "01", "T", n, name, email))
+        out.append((f"k{n}", status, "01", inv, None, 1, "T1", "S1", "40120201", RULES_BY_KEY["2N"], "010",
+                    "99999999", account("201"), "01", "01", "T", n, name, email))
     cols = FINDINGS.fieldNames() + ["name", "email"]
     types = [f.dataType.simpleString() for f in FINDINGS.fields] + ["string", "string"]
     ddl = ", ".join(f"{c} {t}" for c, t in zip(cols, types))
@@ -200,3 +199,12 @@ def test_digest_pages_split_the_digest_exactly(spark):
         assert all(1 <= p.rows <= 4 for p in mine)
         assert sum(p.rows for p in mine) == body.count("<tr")
         assert "".join(p.html_rows for p in mine) == body
+
+
+def test_ambiguous_lines_include_those_without_a_cost_centre(spark):
+    i = inputs(spark, lines=[SALE, line(SALE2, sale_cc="501"), line(TRADE, allowance_cc=None)], units=[UNIT, UNIT2])
+    scoped = A.scoped_trades(i.lines, i.headers, 20260601, with_uncoded=True)
+    partners = A.audit_partners(i.lines, i.units, i.rules)
+    (r,) = repair.ambiguous_trade_lines(scoped, A.segment_expectations(partners)).collect()
+    assert r.current_account is None and not r.matches_one
+    assert r.expected_accounts == sorted([account("201"), account("501")])

@@ -1,7 +1,11 @@
 """Properties of the whole run and of the repair on the small extract."""
 
+import os
+import shutil
 import tempfile
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import audit as A
@@ -114,3 +118,25 @@ def test_invalid_rules_stop_the_run(spark, small_dir):
         raise AssertionError("must refuse")
     except reconcile.InvalidRules:
         pass
+
+
+def test_resume_refuses_a_changed_input(spark, small_dir):
+    folder, out = fresh_dir(), fresh_dir()
+    for name in os.listdir(small_dir):
+        shutil.copyfile(f"{small_dir}/{name}", f"{folder}/{name}")
+    with pytest.raises(reconcile.RunInterrupted):
+        reconcile.run_reconciliation(spark, folder, out, stop_after="findings")
+    shutil.copyfile(f"{small_dir}/units.parquet", f"{folder}/invoice_lines.parquet")
+    with pytest.raises(reconcile.InputChanged, match="invoice_lines"):
+        reconcile.run_reconciliation(spark, folder, out)
+
+
+def test_settings_mean_utc_wherever_the_driver_runs(spark, monkeypatch):
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        stamp = spark.range(1).select(F.date_format(F.lit(S.generated_at), "yyyy-MM-dd HH:mm:ss")).first()[0]
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert stamp == "2026-07-01 16:30:00"

@@ -45,3 +45,10 @@ def test_create_table_refuses_existing_path(spark):
     with pytest.raises(FileExistsError):
         create_table(spark.range(4), path)
     assert spark.read.parquet(path).count() == 2
+
+
+def test_a_missing_column_stops_the_scan(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="ledgerlens-drift-")
+    read_table(spark, small_dir, "invoice_lines").drop("allowance_acct").write.parquet(f"{folder}/invoice_lines.parquet")
+    with pytest.raises(ValueError, match="allowance_acct"):
+        read_table(spark, folder, "invoice_lines")

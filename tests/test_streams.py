@@ -3,10 +3,12 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import audit as A
 from ledgerlens.operators import journal
+from ledgerlens.plans import jobs
 from ledgerlens.settings import DEFAULT_SETTINGS
 from ledgerlens.sources.tables import scan_invoice_tables
 from ledgerlens.streaming import journal_stream as streams
@@ -46,19 +48,40 @@ def test_merge_stream_restart_and_replay(spark, small_dir):
     assert bag(got.collect()) == bag(want.collect())
 
 
-def test_change_counts_stream_counts_late_entries(spark, small_dir):
+def counted(changes):
+    return (journal.dedupe_line_changes(changes)
+            .groupBy(F.date_trunc("hour", "entry_ts").alias("window_start"), "op")
+            .agg(F.count(F.lit(1)).alias("changes")))
+
+
+@pytest.mark.parametrize("order", [[0, 1, 2, 3, 4], [4, 3, 2, 1, 0], [0, 1, 4, 2, 3]])
+def test_change_counts_stream_counts_every_entry_in_any_file_order(spark, small_dir, order):
     i = scan_invoice_tables(spark, small_dir)
     files = split_journal(spark, i.changes, 5)
+    for at, k in enumerate(order):  # the stream takes files by modification time
+        os.utime(files[k], (1_700_000_000 + at * 60,) * 2)
     src, state, ckpt = (tempfile.mkdtemp(prefix=p) for p in ("src-", "state-", "ckpt-"))
-    feed(src, files[:2])
+    feed(src, [files[k] for k in order[:2]])
     streams.start_change_counts_stream(streams.journal_stream(spark, src), state, ckpt)
-    feed(src, files[2:])
+    feed(src, [files[k] for k in order[2:]])
     streams.start_change_counts_stream(streams.journal_stream(spark, src), state, ckpt)
-    got = streams.change_counts(spark, state)
-    want = (journal.dedupe_line_changes(i.changes)
-            .groupBy(F.date_trunc("hour", "entry_ts").alias("window_start"), "op")
-            .agg(F.count(F.lit(1)).alias("changes")))
-    assert bag(got.collect()) == bag(want.collect())
+    assert bag(streams.change_counts(spark, state).collect()) == bag(counted(i.changes).collect())
+
+
+def test_stream_jobs_read_a_journal_stored_as_a_folder(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="ledgerlens-extract-")
+    for name in os.listdir(small_dir):
+        if name != "line_changes.parquet":
+            os.symlink(f"{small_dir}/{name}", f"{folder}/{name}")
+    with pytest.raises(Exception):
+        jobs.stream_change_counts(spark, folder)
+    i = scan_invoice_tables(spark, small_dir)
+    i.changes.repartition(3).write.parquet(f"{folder}/line_changes.parquet")
+    merged = journal.merge_line_changes(i.lines, i.changes)
+    assert bag(jobs.stream_change_counts(spark, folder).collect()) == bag(counted(i.changes).collect())
+    assert bag(jobs.stream_merge_line_changes(spark, folder).collect()) == bag(merged.collect())
+    want = A.audit_accounts(merged, i.headers, i.units, i.rules, DEFAULT_SETTINGS)
+    assert bag(jobs.stream_audit_findings(spark, folder).collect()) == bag(want.collect())
 
 
 def test_findings_stream_equals_audit_of_merged_lines(spark, small_dir):
