@@ -46,9 +46,9 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pages written to web archives and read back: one row per record."""
-    records = warc.plan_records(read(spark, data_dir, "pages"))
+    pages = read(spark, data_dir, "pages")
     path = new_work_dir(spark, "archives")
-    warc.write_archives(records, path, warc.train_dictionary(records))
+    warc.write_archives(warc.plan_records(pages), path, warc.train_dictionary(pages))
     return warc.read_archives(spark, path, payloads=False)
 
 

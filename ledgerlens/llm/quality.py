@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.words import bind, full_text, words
 
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 5
 
 # The most frequent function words of English, German, French and Spanish.
@@ -61,8 +61,9 @@ RULES = (
 )
 
 
-def _count(text: Column, characters: str) -> Column:
-    return F.char_length(text) - F.char_length(F.translate(text, characters, ""))
+def _count(text: Column, pattern: str) -> Column:
+    """How many single characters of the text match."""
+    return F.size(F.split(text, pattern, -1)) - 1
 
 
 def _repeated_words(ws: Column) -> Column:
@@ -88,7 +89,6 @@ def _repeated_words(ws: Column) -> Column:
 def measures(text: Column) -> Column:
     """A struct of the text's measures, all long."""
     text = full_text(text)
-    stop_words = F.array(*[F.lit(w) for w in sorted(set(STOP_WORDS))])
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
 
     def fields(ws: Column, ls: Column) -> Column:
@@ -97,7 +97,7 @@ def measures(text: Column) -> Column:
             "word_chars": F.char_length(F.array_join(ws, "")),
             "n_symbols": _count(text, SYMBOLS),
             "n_exclamations": _count(text, "!"),
-            "n_stop_words": F.size(F.filter(ws, lambda w: F.array_contains(stop_words, F.lower(w)))),
+            "n_stop_words": F.size(F.filter(ws, lambda w: F.lower(w).isin(STOP_WORDS))),
             "n_lines": F.size(ls),
             "n_dup_lines": F.size(ls) - F.size(F.array_distinct(ls)),
             "n_repeat_words": _repeated_words(ws),

@@ -40,12 +40,16 @@ EMPTY_FRAME = "P*M\x18\0\0\0\0"
 RECORDS = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
 
 
+def _rows(pages: DataFrame, id_col: str, url_col: str, html_col: str) -> DataFrame:
+    payload = full_text(pages[html_col]).cast("binary")
+    rows = pages.select(pages[id_col].alias("id"), pages[url_col].alias("url"), payload.alias("payload"))
+    return rows.withColumn("digest", F.sha1("payload"))
+
+
 def plan_records(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
                  html_col: str = "html") -> DataFrame:
     """id, url, payload, digest and, for revisits, the id of the record they refer to."""
-    payload = full_text(pages[html_col]).cast("binary")
-    rows = pages.select(pages[id_col].alias("id"), pages[url_col].alias("url"), payload.alias("payload"))
-    rows = rows.withColumn("digest", F.sha1("payload"))
+    rows = _rows(pages, id_col, url_col, html_col)
     large = rows.where(F.octet_length("payload") >= MIN_REVISIT_BYTES)
     stored_at = large.groupBy("digest").agg(F.max("id").alias("holder"), F.count(F.lit(1)).alias("n"))
     # Only pages with a copy elsewhere take part in the look-up; payloads move once, by page id.
@@ -88,10 +92,17 @@ def record_bytes(page_id: int | None, url: str | None, payload: bytes, digest: s
     return head.encode() + block + b"\r\n\r\n"
 
 
-def train_dictionary(records: DataFrame) -> bytes:
-    """A Zstandard dictionary from a bounded sample of records; empty when they are too few."""
-    sample = records.select("id", "url", F.expr(f"substring(payload, 1, {SAMPLE_BYTES})").alias("payload"),
-                            "digest", "refers_to").orderBy(F.xxhash64("id"), "id").limit(SAMPLE_PAGES)
+def train_dictionary(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
+                     html_col: str = "html") -> bytes:
+    """A Zstandard dictionary from a bounded sample of page records; empty when they are too few.
+
+    The sample is drawn by a hash of the page id; only the drawn pages' content is fetched.
+    """
+    rows = _rows(pages, id_col, url_col, html_col)
+    drawn = rows.select(F.xxhash64("id").alias("draw")).orderBy("draw").limit(SAMPLE_PAGES)
+    last = drawn.agg(F.max("draw")).first()[0]
+    sample = rows.where(F.xxhash64("id") <= F.lit(last)).select(
+        "id", "url", F.expr(f"substring(payload, 1, {SAMPLE_BYTES})"), "digest", F.lit(None)).limit(SAMPLE_PAGES)
     texts = [record_bytes(*row) for row in sample.collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, texts).as_bytes() if len(texts) >= 100 else b""

@@ -86,7 +86,7 @@ def test_archives_round_trip(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     records = warc.plan_records(pages)
     path = new_work_dir(spark, "test-archives")
-    dictionary = warc.train_dictionary(records)
+    dictionary = warc.train_dictionary(pages)
     assert dictionary
     warc.write_archives(records, path, dictionary)
     got = {r.page_id: r for r in warc.read_archives(spark, path).collect()}
