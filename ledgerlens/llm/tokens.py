@@ -74,7 +74,7 @@ class WordTokenizer:
             new = set().union(*split)
         self._learn(new)
         known = self.known
-        return [self._ids(texts[i]) if i in whole else b"".join([known[w] for w in ws])
+        return [self._ids(texts[i]) if i in whole else b"".join(map(known.__getitem__, ws))
                 for i, ws in enumerate(split)]
 
 
