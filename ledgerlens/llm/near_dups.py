@@ -7,9 +7,11 @@ linked classes form components.
 
 No bucket is expanded into all its pairs. Documents with so many shingles of their own that no
 link is possible leave the buckets first. Then each member is compared with the bucket's first
-document; as near copies mostly link to it, few components remain. At last only members outside a
-bucket's largest component are compared with members of other components. Pairs that are left
-out lie in one component already, so no link that could join two components is lost.
+document, and members outside the bucket's largest component with some member of that component,
+another in every bucket; as near copies mostly link to one of them, few components remain. At last
+members outside a bucket's largest component are compared with all members of other components.
+Pairs that are left out lie in one component already, so no link that could join two components is
+lost.
 
 Defined cases: A-Z count as lower case; a text of one to four words is a single shingle; NULL and
 empty texts link with nothing; rows with the same id count as one document that has all their
@@ -36,6 +38,8 @@ from ledgerlens.operators.lookups import checked_broadcast
 SHINGLE = 5
 MAX_SLOTS = 300
 BROADCAST_IDS = 500_000
+# Rounds in which documents outside a bucket's largest component meet one member of it per bucket.
+PIVOT_ROUNDS = 2
 
 
 @dataclass(frozen=True)
@@ -149,12 +153,11 @@ def _similar(one: Column, two: Column, percent: int) -> Column:
         common * 100 >= (small + large - common) * percent)
 
 
-def _first_links(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between the first document of a bucket and the others."""
-    pairs = buckets.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
+def _links_of(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets are similar enough."""
     one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a"))
     two = sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b"))
-    linked = pairs.join(two, "b").join(one, "a").where(_similar(F.col("set_a"), F.col("set_b"), percent))
+    linked = pairs.distinct().join(two, "b").join(one, "a").where(_similar(F.col("set_a"), F.col("set_b"), percent))
     return linked.select("a", "b")
 
 
@@ -179,27 +182,36 @@ def _shared_buckets(members: DataFrame) -> DataFrame:
     return members.join(shared.where("first != last").drop("last"), "key")
 
 
-def _links_across(buckets: DataFrame, sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+def _open_buckets(buckets: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of buckets that still hold several components, with their component, the bucket's
+    largest one (main) and a member of that (pivot), another in every bucket."""
+    placed = buckets.where("id != first").join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn(
+        "component", F.coalesce("component", "id"))
+    parts = placed.groupBy("key", "component").agg(
+        F.count(F.lit(1)).alias("n"), F.min_by("id", F.xxhash64("id", "key")).alias("pivot"))
+    main = parts.groupBy("key").agg(
+        F.max(F.struct("n", "component", "pivot")).alias("top"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
+    return placed.join(main.select("key", F.col("top.component").alias("main"), "top.pivot"), "key")
+
+
+def _links_across(open_buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between documents of one bucket that lie in different components.
 
     The sets travel with the bucket's rows and are compared inside the join, so what leaves it are
-    links, not pairs.
+    links, not pairs. Documents that share several buckets are compared only in the one with the
+    least key; if one of them is first there, they have been compared already.
     """
-    placed = buckets.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn(
-        "component", F.coalesce("component", "id"))
-    sizes = placed.groupBy("key", "component").count()
-    main = sizes.groupBy("key").agg(
-        F.max(F.struct("count", "component")).alias("top"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    rest = placed.where("id != first").join(main.select("key", F.col("top.component").alias("main")), "key")
-    rest = stored(rest.join(sets, "id"), "open-buckets")
-    names = {"id": "a", "component": "of_a", "shared": "shared_a", "own": "own_a", "shingles": "set_a"}
+    rest = stored(open_buckets.join(sets, "id"), "open-buckets")
+    names = {"id": "a", "component": "of_a", "shared": "shared_a", "own": "own_a", "keys": "keys_a",
+             "shingles": "set_a"}
     strays = rest.where("component != main").select("key", *[F.col(c).alias(n) for c, n in names.items()])
     shared = F.least("shared", "shared_a")
     apart = F.expr("of_a != component and (component = main or a < id)")
     possible = shared * 100 >= (shared + F.col("own") + F.col("own_a")) * percent
+    here = F.array_min(F.array_intersect("keys_a", "keys")) == F.col("key")
     links = strays.join(rest, "key").where(
-        apart & possible & _similar(F.col("set_a"), F.col("shingles"), percent))
-    return links.select("a", F.col("id").alias("b")).distinct()
+        apart & possible & here & _similar(F.col("set_a"), F.col("shingles"), percent))
+    return links.select("a", F.col("id").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), id_col: str = "doc_id",
@@ -217,9 +229,16 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), id_c
     sets = stored(texts.join(candidates, "id", "left_semi").select("id", shingles(F.col("text")).alias("shingles")),
                   "shingle-sets")
     buckets = stored(_shared_buckets(met.join(_linkable(sets, similarity.percent), "id")), "buckets")
-    links = stored(_first_links(buckets, sets, similarity.percent), "links")
-    more = stored(_links_across(buckets, sets, components(links), similarity.percent), "more-links")
-    labels = components(links.unionByName(more)).withColumnRenamed("node", "first_id")
+    pairs = buckets.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b"))
+    links = stored(_links_of(pairs, sets, similarity.percent), "links")
+    for _ in range(PIVOT_ROUNDS):
+        strays = _open_buckets(buckets, components(links)).where("component != main")
+        pairs = strays.select(F.col("pivot").alias("a"), F.col("id").alias("b"))
+        links = links.unionByName(stored(_links_of(pairs, sets, similarity.percent), "pivot-links"))
+    rest = _open_buckets(buckets, components(links)).join(
+        buckets.groupBy("id").agg(F.collect_set("key").alias("keys")), "id")
+    links = links.unionByName(stored(_links_across(rest, sets, similarity.percent), "more-links"))
+    labels = components(links).withColumnRenamed("node", "first_id")
     groups = classes.select("set_a", "set_b", "n_shingles", "first_id").join(labels, "first_id", "left").select(
         "set_a", "set_b", "n_shingles", F.coalesce("component", "first_id").alias("component"))
     same = ["set_a", "set_b", "n_shingles"]
