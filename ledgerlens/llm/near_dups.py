@@ -38,6 +38,8 @@ from ledgerlens.operators.lookups import checked_broadcast
 SHINGLE = 5
 MAX_SLOTS = 300
 BROADCAST_IDS = 500_000
+# Shingles that a task turns into signatures at a time, which bounds its memory.
+SIGNED_AT_ONCE = 250_000
 # Rounds in which documents outside a bucket's largest component meet one member of it per bucket.
 PIVOT_ROUNDS = 2
 
@@ -114,6 +116,16 @@ def _prime(least: int) -> int:
     return next(n for n in range(max(3, least), 2 * least + 4) if all(n % d for d in range(2, math.isqrt(n) + 1)))
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Consecutive parts of at most 500 sets, with bounded elements unless one set has more."""
+    offsets, start = batch.column("shingles").offsets.to_numpy(), 0
+    while start < batch.num_rows:
+        fitting = int(np.searchsorted(offsets, offsets[start] + SIGNED_AT_ONCE, "right")) - 1
+        end = max(start + 1, min(fitting, start + 500))
+        yield batch.slice(start, end - start)
+        start = end
+
+
 def signed(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> DataFrame:
     """id, n_shingles, two hashes of the whole set, and one bucket key per band."""
     bands, rows = similarity.banding
@@ -121,8 +133,7 @@ def signed(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
+            for part in _parts(batch):
                 sets = part.column("shingles")
                 counts = np.diff(sets.offsets.to_numpy())
                 elements = sets.flatten().to_numpy().view(np.uint64)
