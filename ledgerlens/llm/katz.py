@@ -1,132 +1,284 @@
 """Scoring texts with a Katz backoff language model trained on a part of the same corpus.
 
-Counts of one to five are discounted by Good-Turing's estimate; what a context loses that way goes
-to the words it was not seen with, in proportion to the next shorter context's model. The backoff
-weights make every context's probabilities sum to one exactly, with all words outside the training
-vocabulary together as one unknown word. The model is a stored table per order, partitioned by
-word or context, and every token is evaluated recursively by joins with these tables.
+The model has bigrams and single words. Counts of one to five are discounted by Good-Turing's
+estimate; what a context loses that way goes to the words it was not seen with, in proportion to
+their own probabilities. The backoff weights make every context's probabilities sum to one
+exactly, with all words outside the training vocabulary together as one unknown word.
+
+Documents are gathered in blocks of bounded size. A block sends each of its distinct n-grams once
+to the n-gram's part of the model; the parts add up the counts and are stored as tables, with the
+counts in the order in which the blocks asked. Every token is then evaluated from its block's
+counts, so no row per token is ever shuffled, and a frequent n-gram costs one entry per block.
+Only tokens that back off look up their context's weight afterwards.
 
 Defined cases: NULL and empty texts consist of the end token; where a corpus is too small for
 Good-Turing's estimate, half a count is taken off instead; contexts not seen in training use the
-shorter context alone; repeated rows are scored one by one; with no training text every token is
+single words alone; repeated rows are scored one by one; with no training text every token is
 unknown; an empty table gives an empty result; other columns play no part.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import xxhash
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerlens.llm.stored import stored
-from ledgerlens.llm.words import bind, full_text, lower_ascii, words
+from ledgerlens.llm.words import full_text
 
-ORDER = 2
 # Counts above this are reliable and stay as they are.
 RELIABLE = 5
+# What every context sets aside for unseen words, in counts, so that one with reliable counts
+# alone can back off too.
+SPARE = 0.05
 # Words hold no white space, so these cannot be words.
-END, START = "\n", "\t"
+END, START = b"\n", b"\t"
+# Tokens of a block (more only if one text has more), and n-grams in a part of the model.
+BLOCK_TOKENS = 3_000_000
+PART_GRAMS = 250_000
 
+BLOCK = ("block long, rows array<long>, ids array<long>, training array<boolean>, sizes array<long>, "
+         "n_tokens long, n_words long, words binary, tokens binary")
+# A document's sums and the contexts of its tokens that back off, or a context's sums over the
+# bigrams that a block answers for.
+SCORED = {
+    "row": pa.int64(), "id": pa.int64(), "training": pa.bool_(), "n_tokens": pa.int64(), "n_known": pa.int64(),
+    "base_score": pa.float64(), "score": pa.float64(), "contexts": pa.list_(pa.int64()),
+    "context": pa.int64(), "kept": pa.float64(), "shorter": pa.float64(),
+}
 
-@dataclass
-class Model:
-    """``unigrams`` (w, c, p); per longer order ``seen`` (h, w, p) and ``backoff`` (h, weight)."""
 
-    unigrams: DataFrame
-    unknown: float
+@dataclass(frozen=True)
+class Discounts:
+    """What the counts of one order keep, its n-grams and tokens, and the share left for others."""
+
+    factors: tuple[float, ...]
+    grams: int
     tokens: int
-    vocabulary: int
-    seen: list[DataFrame]
-    backoff: list[DataFrame]
-
-
-def token_rows(docs: DataFrame, training: Column, order: int = ORDER, id_col: str = "doc_id",
-               text_col: str = "text") -> DataFrame:
-    """One row per token: row, id, training, w, and the contexts h1, h2, ... of 1, 2, ... tokens."""
-    tokens = F.concat(words(lower_ascii(full_text(docs[text_col]))), F.array(F.lit(END)))
-    hashes = F.transform(F.concat(F.array_repeat(F.lit(START), order - 1), tokens), lambda w: F.xxhash64(w))
-
-    def grams(h: Column) -> Column:
-        def gram(i: Column) -> Column:
-            contexts = [F.xxhash64(*[F.get(h, i - j) for j in range(1, n + 1)]).alias(f"h{n}")
-                        for n in range(1, order)]
-            return F.struct(F.get(h, i).alias("w"), *contexts)
-
-        return F.transform(F.sequence(F.lit(order - 1), F.size(h) - 1), gram)
-
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), docs[id_col].alias("id"),
-                       training.alias("training"), bind(hashes, grams).alias("grams"))
-    return rows.select("row", "id", "training", F.inline("grams"))
-
-
-def _discounts(counts: DataFrame) -> Column:
-    """The factor for a count ``c``, from how many n-grams have each small count."""
-    small = counts.where(F.col("c") <= RELIABLE + 1).groupBy("c").count().collect()
-    n = {r["c"]: r["count"] for r in small}
-    factors = {}
-    if all(n.get(r) for r in range(1, RELIABLE + 2)):
-        common = (RELIABLE + 1) * n[RELIABLE + 1] / n[1]
-        factors = {r: ((r + 1) * n[r + 1] / (r * n[r]) - common) / (1 - common) if common != 1 else 0
-                   for r in range(1, RELIABLE + 1)}
-    if not factors or not all(0 < f < 1 for f in factors.values()):
-        factors = {r: (r - 0.5) / r for r in range(1, RELIABLE + 1)}
-    factor = F.lit(1.0)
-    for r, f in factors.items():
-        factor = F.when(F.col("c") == r, F.lit(float(f))).otherwise(factor)
-    return factor
-
-
-def probabilities(rows: DataFrame, model: Model, order: int) -> DataFrame:
-    """``rows`` with ``p``, the model's probability of w after its context of ``order - 1`` tokens,
-    and ``c``, the training count of w."""
-    if order == 1:
-        return rows.join(model.unigrams, "w", "left").withColumn("p", F.coalesce("p", F.lit(model.unknown)))
-    shorter = probabilities(rows, model, order - 1).withColumnRenamed("p", "shorter")
-    h = f"h{order - 1}"
-    seen = model.seen[order - 2].withColumnRenamed("h", h)
-    backoff = model.backoff[order - 2].withColumnRenamed("h", h)
-    p = F.coalesce("p", F.coalesce("weight", F.lit(1.0)) * F.col("shorter"))
-    return shorter.join(seen, [h, "w"], "left").join(backoff, h, "left").withColumn("p", p).drop("shorter", "weight")
-
-
-def train(tokens: DataFrame, order: int = ORDER) -> Model:
-    """The model of the rows of ``tokens`` that are marked as training."""
-    tokens = tokens.where("training")
-    unigrams = stored(tokens.groupBy("w").agg(F.count(F.lit(1)).alias("c")), "unigram-counts")
-    totals = unigrams.agg(F.sum("c"), F.count(F.lit(1))).first()
-    total, vocabulary = totals[0] or 0, totals[1]
+
+    unknown: float
+
+    def kept(self, counts: np.ndarray) -> np.ndarray:
+        return np.array([0.0, *self.factors, 1.0])[np.minimum(counts, RELIABLE + 1)] * counts
+
+
+def discounts(tokens: int, grams: int, *n: int) -> Discounts:
+    """Good-Turing's discounts for the counts 1 to ``RELIABLE``; ``n``: n-grams by small count."""
+    factors = ()
+    if all(n):
+        common = (RELIABLE + 1) * n[RELIABLE] / n[0]
+        if common != 1:
+            factors = tuple(((r + 1) * n[r] / (r * n[r - 1]) - common) / (1 - common) for r in range(1, RELIABLE + 1))
+    if not factors or not all(0 < f < 1 for f in factors):
+        factors = tuple((r - 0.5) / r for r in range(1, RELIABLE + 1))
+    lost = sum((1 - f) * r * n[r - 1] for r, f in enumerate(factors, 1))
     # One more token than seen keeps some probability for the unknown word in any corpus.
-    unigrams = stored(unigrams.withColumn("p", _discounts(unigrams) * F.col("c") / (total + 1)), "unigrams")
-    known = unigrams.agg(F.sum("p")).first()[0] or 0.0
-    model = Model(unigrams, 1 - known, total, vocabulary, [], [])
-    for n in range(2, order + 1):
-        contexts = [f"h{k}" for k in range(1, n)]
-        counts = stored(tokens.groupBy(*contexts, "w").agg(F.count(F.lit(1)).alias("c")), "ngram-counts")
-        discounted = counts.withColumn("kept", _discounts(counts) * F.col("c")).withColumnRenamed("c", "times")
-        shorter = probabilities(discounted, model, n - 1).withColumnRenamed("p", "shorter")
-        # A context whose counts are all reliable still reserves one count for unseen words.
-        sums = shorter.groupBy(F.col(contexts[-1]).alias("h")).agg(
-            (F.sum("times") + F.when(F.min("times") > RELIABLE, 1).otherwise(0)).alias("total"),
-            F.sum("kept").alias("kept"), F.sum("shorter").alias("shorter"))
-        sums = stored(sums, "contexts")
-        model.backoff.append(sums.select(
-            "h", ((1 - F.col("kept") / F.col("total")) / (1 - F.col("shorter"))).alias("weight")))
-        seen = discounted.withColumnRenamed(contexts[-1], "h").join(sums.select("h", "total"), "h")
-        model.seen.append(stored(seen.select("h", "w", (F.col("kept") / F.col("total")).alias("p")), "ngrams"))
-    return model
-
-
-def score(docs: DataFrame, training: Column, order: int = ORDER, id_col: str = "doc_id",
-          text_col: str = "text") -> DataFrame:
+    return Discounts(factors, grams, tokens, (lost + 1) / (tokens + 1))
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """``numbers`` compressed, bytes of equal weight together."""
+    planes = np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T)
+    return zstandard.ZstdCompressor(1).compress(planes.tobytes())
+
+
+def unpack(packed: bytes, dtype: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8)
+    size = np.dtype(dtype).itemsize
+    return np.ascontiguousarray(planes.reshape(size, -1).T).reshape(-1).view(dtype)
+
+
+def _block(number: int, known: dict[bytes, int], texts: list[np.ndarray], docs: list[tuple]) -> pa.RecordBatch:
+    """One block as a row; its words are sorted by hash, and tokens are places among them."""
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, known), np.uint64, len(known))
+    order = np.argsort(hashes)
+    place = np.empty(len(order), np.uint32)
+    place[order] = np.arange(len(order), dtype=np.uint32)
+    tokens = place[np.concatenate(texts)]
+    values = [number, *map(list, zip(*docs)), [len(t) for t in texts], len(tokens), len(order),
+              pack(np.diff(hashes[order], prepend=np.uint64(0))), pack(tokens)]
+    types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()),
+             pa.int64(), pa.int64(), pa.binary(), pa.binary()]
+    return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)],
+                                      [c.split()[0] for c in BLOCK.split(", ")])
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents of a task in blocks."""
+
+    def empty() -> tuple[dict, list, list]:
+        known = defaultdict()
+        known.default_factory = known.__len__
+        return known, [], []
+
+    number, held = TaskContext.get().partitionId() << 32, 0
+    known, texts, docs = empty()
+    for batch in batches:
+        text = batch.column("text").cast(pa.binary())
+        about = [batch.column(c).to_pylist() for c in ("row", "id", "training")]
+        for i, doc in enumerate(zip(*about)):
+            # On bytes, lower() and split() know ASCII letters and white space only.
+            words = text[i].as_py().lower().split()
+            words.append(END)
+            if texts and held + len(words) > BLOCK_TOKENS:
+                yield _block(number, known, texts, docs)
+                number, held = number + 1, 0
+                known, texts, docs = empty()
+            texts.append(np.fromiter(map(known.__getitem__, words), np.uint32, len(words)))
+            docs.append(doc)
+            held += len(words)
+    if texts:
+        yield _block(number, known, texts, docs)
+
+
+class Tokens:
+    """A block's tokens: each one's document, word, context and bigram.
+
+    ``words`` and ``bigrams`` are distinct hashes in ascending order; the context number
+    ``len(words)`` is the start of a text.
+    """
+
+    def __init__(self, row: dict):
+        self.words = np.cumsum(unpack(row["words"], np.uint64), dtype=np.uint64)
+        self.word = unpack(row["tokens"], np.uint32).astype(np.int64)
+        sizes = np.array(row["sizes"])
+        self.doc = np.repeat(np.arange(len(sizes)), sizes)
+        self.training = np.array(row["training"], bool)[self.doc]
+        self.context = np.roll(self.word, 1)
+        self.context[np.cumsum(sizes) - sizes] = len(self.words)
+        self.context_hashes = np.append(self.words, np.uint64(xxhash.xxh3_64_intdigest(START)))
+
+    def grams(self, order: int) -> tuple[np.ndarray, np.ndarray | None, np.ndarray]:
+        """The distinct n-grams, for bigrams a token of each, and every token's place among them."""
+        if order == 1:
+            return self.words, None, self.word
+        mixed = self.context_hashes[self.context] * np.uint64(0x9E3779B97F4A7C15) + self.words[self.word]
+        mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        return np.unique(mixed ^ (mixed >> np.uint64(32)), return_index=True, return_inverse=True)
+
+
+def _asked(blocks: DataFrame, order: int, parts: int) -> DataFrame:
+    """part, block, grams and counts: the distinct n-grams of each block by part of the model."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        starts = np.array([(i << 64) // parts for i in range(parts)], np.uint64)
+        for batch in batches:
+            for row in batch.to_pylist():
+                tokens = Tokens(row)
+                grams, _, place = tokens.grams(order)
+                counts = np.bincount(place, tokens.training, len(grams)).astype(np.uint32)
+                cuts = np.append(np.searchsorted(grams, starts), len(grams))
+                filled = np.flatnonzero(np.diff(cuts))
+                spans = [slice(cuts[i], cuts[i + 1]) for i in filled]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(filled), pa.array([row["block"]] * len(filled), pa.int64()),
+                     pa.array([pack(np.diff(grams[s], prepend=np.uint64(0))) for s in spans], pa.binary()),
+                     pa.array([pack(counts[s]) for s in spans], pa.binary())], ["part", "block", "grams", "counts"])
+
+    return blocks.select("block", "sizes", "training", "words", "tokens").mapInArrow(
+        ask, "part long, block long, grams binary, counts binary")
+
+
+def _add_up(asked: pa.Table) -> pa.Table:
+    """The counts of one part of the model, for each block in the order in which it asked.
+
+    Each answer is twice the count, plus one for the one block that answers for the n-gram where
+    distinct n-grams are summed up. ``totals`` has tokens, n-grams and n-grams by small count.
+    """
+    grams = [np.cumsum(unpack(g.as_py(), np.uint64), dtype=np.uint64) for g in asked.column("grams")]
+    counts = np.concatenate([unpack(c.as_py(), np.uint32) for c in asked.column("counts")])
+    distinct, first, place = np.unique(np.concatenate(grams), return_index=True, return_inverse=True)
+    sums = np.bincount(place, counts, len(distinct)).astype(np.int64)
+    answers = 2 * sums[place]
+    answers[first] += 1
+    small = np.bincount(np.minimum(sums, RELIABLE + 2), minlength=RELIABLE + 3)[1 : RELIABLE + 2]
+    totals = [int(sums.sum()), int((sums > 0).sum()), *small.tolist()]
+    packed = [pack(a) for a in np.split(answers, np.cumsum([len(g) for g in grams])[:-1])]
+    return pa.table({"part": asked.column("part"), "block": asked.column("block"),
+                     "answers": pa.array(packed, pa.binary()),
+                     "totals": pa.array([totals] + [None] * (len(packed) - 1), pa.list_(pa.int64()))})
+
+
+def count_grams(blocks: DataFrame, order: int) -> tuple[DataFrame, Discounts]:
+    """The stored counts of one order, by part of the model and block, and their discounts."""
+    grams = blocks.agg(F.sum("n_words" if order == 1 else "n_tokens")).first()[0] or 0
+    asked = _asked(blocks, order, grams // PART_GRAMS + 1)
+    answers = stored(asked.groupBy("part").applyInArrow(
+        _add_up, "part long, block long, answers binary, totals array<long>"), f"counts-{order}")
+    totals = answers.agg(*[F.sum(F.get("totals", F.lit(i))) for i in range(RELIABLE + 3)]).first()
+    return answers.select(F.lit(order).alias("order"), "part", "block", "answers"), discounts(*[n or 0 for n in totals])
+
+
+def _evaluate(single: Discounts, pairs: Discounts):
+    """Scores the tokens of blocks, but for the weights of the contexts that back off."""
+
+    def rows(values: dict[str, list | np.ndarray], n: int) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(values[c], t) if c in values else pa.nulls(n, t) for c, t in SCORED.items()], list(SCORED))
+
+    def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                tokens, docs = Tokens(row), len(row["rows"])
+                count, answers = (np.concatenate([unpack(a["answers"], np.int64) for a in row["found"]
+                                                  if a["order"] == order]) for order in (1, 2))
+                count >>= 1
+                p = np.where(count > 0, single.kept(count) / (single.tokens + 1), single.unknown)
+                # Every word is followed by a token, and as many texts start as end.
+                end = np.searchsorted(tokens.words, np.uint64(xxhash.xxh3_64_intdigest(END)))
+                room = np.append(count, count[end])
+                _, first, place = tokens.grams(2)
+                times = answers >> 1
+                seen = times > 0
+                share = pairs.kept(times) / (room[tokens.context[first]] + SPARE)
+
+                own = first[seen & (answers % 2 == 1)]
+                context, n = tokens.context[own], len(room)
+                met = np.flatnonzero(np.bincount(context, minlength=n))
+                yield rows({"context": tokens.context_hashes[met].view(np.int64),
+                            "kept": np.bincount(context, share[place[own]], n)[met],
+                            "shorter": np.bincount(context, p[tokens.word[own]], n)[met]}, len(met))
+
+                seen, known = seen[place], count[tokens.word]
+                score = np.log10(np.where(seen, share[place], p[tokens.word]))
+                base = np.log10((known + 1) / (single.tokens + single.grams + 1))
+                back = np.flatnonzero(~seen & (room[tokens.context] > 0))
+                offsets = np.searchsorted(tokens.doc[back], np.arange(docs + 1)).astype(np.int32)
+                contexts = tokens.context_hashes[tokens.context[back]].view(np.int64)
+                yield rows({
+                    "row": row["rows"], "id": row["ids"], "training": row["training"], "n_tokens": row["sizes"],
+                    "n_known": np.bincount(tokens.doc, known > 0, docs).astype(np.int64),
+                    "base_score": np.bincount(tokens.doc, base, docs), "score": np.bincount(tokens.doc, score, docs),
+                    "contexts": pa.ListArray.from_arrays(pa.array(offsets), pa.array(contexts))}, docs)
+
+    return evaluate
+
+
+def score(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, training, n_tokens, n_known, train_tokens, base_score (add-one
     unigrams) and score, both log10 probabilities of the whole text."""
-    tokens = token_rows(docs, training, order, id_col, text_col)
-    model = train(tokens, order)
-    count = F.coalesce("c", F.lit(0))
-    return probabilities(tokens, model, order).groupBy("row", "id", "training").agg(
-        F.count(F.lit(1)).alias("n_tokens"),
-        F.count(F.when(count > 0, 1)).alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
-        F.sum(F.log10((count + 1) / F.lit(float(model.tokens + model.vocabulary + 1)))).alias("base_score"),
-        F.sum(F.log10("p")).alias("score")).drop("row")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), docs[id_col].cast("long").alias("id"),
+                       F.coalesce(training, F.lit(False)).alias("training"), full_text(docs[text_col]).alias("text"))
+    blocks = stored(rows.mapInArrow(_blocks, BLOCK), "blocks")
+    words, single = count_grams(blocks, 1)
+    bigrams, pairs = count_grams(blocks, 2)
+    found = words.unionByName(bigrams).groupBy("block").agg(
+        F.array_sort(F.collect_list(F.struct("order", "part", "answers"))).alias("found"))
+    scored = stored(blocks.join(found, "block").mapInArrow(
+        _evaluate(single, pairs), from_arrow_schema(pa.schema(SCORED.items()))), "scored")
+    weights = scored.where("context is not null").groupBy("context").agg(
+        F.log10((1 - F.sum("kept")) / (1 - F.sum("shorter"))).alias("weight"))
+    backed = scored.select("row", F.explode("contexts").alias("context")).join(weights, "context").groupBy("row").agg(
+        F.sum("weight").alias("weight"))
+    return scored.where("row is not null").join(backed, "row", "left").select(
+        "id", "training", "n_tokens", "n_known", F.lit(single.tokens).cast("long").alias("train_tokens"),
+        "base_score", (F.col("score") + F.coalesce("weight", F.lit(0.0))).alias("score"))

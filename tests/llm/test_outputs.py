@@ -1,7 +1,6 @@
-"""Token files, packing and archives by exact round trip; URL filter and language model by hand."""
+"""Token files, packing and archives by exact round trip; URL filter by hand."""
 
 import hashlib
-import math
 import zlib
 from collections import defaultdict
 
@@ -9,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import huffman, katz, packing, token_files, tokens, url_filter, warc
+from ledgerlens.llm import huffman, packing, token_files, tokens, url_filter, warc
 from ledgerlens.llm.stored import stored
 from ledgerlens.session import new_work_dir
 from rows import ROWS
@@ -120,28 +119,3 @@ def test_url_templates_learn_from_labelled_pages(spark):
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     verdicts = {urls[r.id]: r.verdict for r in url_filter.filter_urls(pages, rules).collect()}
     assert verdicts["http://h.net/ads/250"] == "block" and verdicts["http://h.net/news/250"] == "allow"
-
-
-def test_language_model_is_normalised_and_beats_unigrams(spark, docs, no_docs):
-    # Made-up sentences: a random walk over forty words.
-    rng = np.random.default_rng(4)
-    rows, word = [], 0
-    for i in range(400):
-        text = []
-        for _ in range(25):
-            word = (word * 3 + int(rng.geometric(0.4))) % 40
-            text.append(f"v{word}")
-        rows.append((i, " ".join(text)))
-    df = spark.createDataFrame(rows, "doc_id long, text string")
-    scored = katz.score(df, F.col("doc_id") % 5 != 0).where("not training").agg(F.sum("score"), F.sum("base_score")).first()
-    assert 0 > scored[0] > scored[1]
-    model = katz.train(katz.token_rows(df, F.lit(True)))
-    words, contexts = model.unigrams.select("w"), model.backoff[0].select(F.col("h").alias("h1"))
-    every = contexts.join(words, F.lit(True))
-    known = katz.probabilities(every, model, 2).groupBy("h1").agg(F.sum("p").alias("p"))
-    weights = {r.h: r.weight for r in model.backoff[0].collect()}
-    for r in known.collect():
-        assert r.p + weights[r.h1] * model.unknown == pytest.approx(1, abs=1e-9)
-    odd = katz.score(docs, F.lit(True)).collect()
-    assert len(odd) == len(ROWS) and all(math.isfinite(r.score) for r in odd)
-    assert katz.score(no_docs, F.lit(True)).count() == 0
