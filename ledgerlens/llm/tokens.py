@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,14 +40,25 @@ class WordTokenizer:
         self.known: dict[bytes, bytes] = {}
         # Whether a full stop or comma after a letter is always a token of its own.
         self.apart = all(self._ids("ab" + c) == self._ids("ab") + self._ids(c) for c in ".,")
+        # Whether the model alone, without the steps before it, gives the ids of words of a to z.
+        self.one_id = [i.to_bytes(self.dtype.itemsize, "little") for i in range(self.tokenizer.get_vocab_size())]
+        tried = [string.ascii_lowercase, "the", "q", "nation"]
+        self.direct = list(map(self._ids, tried)) == self._of_letters(tried)
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
+    def _of_letters(self, words: list[str]) -> list[bytes]:
+        tokenize, one_id = self.tokenizer.model.tokenize, self.one_id
+        return [b"".join([one_id[token.id] for token in tokenize(word)]) for word in words]
+
     def _learn(self, new: set[bytes]) -> None:
         """Ids of many words; those that only add a full stop or comma follow from the word alone."""
         marked = {w for w in new if self.apart and w[-1:] in b".," and w[-2:-1].isalpha()}
-        self._encode_words(list((new - marked) | {w[:-1] for w in marked if w[:-1] not in self.known} | {b".", b","}))
+        rest = (new - marked) | {w[:-1] for w in marked if w[:-1] not in self.known} | {b".", b","}
+        letters = list(filter(bytes.isalpha, rest)) if self.direct else []
+        self.known.update(zip(letters, self._of_letters([w.decode() for w in letters])))
+        self._encode_words(list(rest.difference(letters)))
         for word in marked:
             self.known[word] = self.known[word[:-1]] + self.known[word[-1:]]
 
