@@ -101,35 +101,22 @@ def display_name(name: str | Column, fallback: str | Column) -> Column:
 
 def normalise_status(status: str | Column) -> Column:
     """Trim, lower-case, ``_`` to ``-`` and fold runs of double spaces, so labels compare loosely."""
-    s = F.lower(F.trim(col(status)))
-    s = F.translate(s, "_", "-")
+    s = F.translate(F.lower(strip_unicode(status)), "_", "-")
     return F.regexp_replace(s, "  +", " ")
 
 
-def _normalise_literal(value: str) -> str:
-    s = value.strip().lower().replace("_", "-")
-    while "  " in s:
-        s = s.replace("  ", " ")
-    return s
-
-
 def status_rank(status: str | Column, priority: Iterable[str]) -> Column:
     """Rank of a status for ordering: the first of ``priority`` ranks highest, unknown ones 0."""
-    labels = [_normalise_literal(p) for p in priority]
-    n = len(labels)
-    pairs = []
-    for i, label in enumerate(labels):
-        pairs += [F.lit(label), F.lit(n - i)]
-    rank_map = F.create_map(*pairs)
-    return F.coalesce(F.try_element_at(rank_map, normalise_status(status)), F.lit(0))
+    labels = [normalise_status(F.lit(p)) for p in priority]
+    place = F.array_position(F.array(*labels).cast("array<string>"), normalise_status(status))
+    return F.when(place > 0, len(labels) + 1 - place).otherwise(0).cast("int")
 
 
 def status_color(status: str | Column, colors: Iterable[tuple[str, str]]) -> Column:
     """Row colour of a status; NULL (no style) when the status is not configured."""
-    pairs = []
-    for label, colour in colors:
-        pairs += [F.lit(_normalise_literal(label)), F.lit(colour)]
-    return F.try_element_at(F.create_map(*pairs), normalise_status(status))
+    label = normalise_status(status)
+    matches = [F.when(label == normalise_status(F.lit(name)), F.lit(colour)) for name, colour in colors]
+    return F.coalesce(*matches, F.lit(None).cast("string"))
 
 
 def html_escape(c: str | Column) -> Column:

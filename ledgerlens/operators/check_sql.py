@@ -5,7 +5,7 @@ answer (sketches, samples, free wording, streams) have no entry; their tests che
 other means.
 """
 
-from ledgerlens.operators import analysis_sql, audit_sql, checks_sql, journal_sql, repair_sql, routing_sql
+from ledgerlens.operators import analysis_sql, audit_sql, checks_sql, journal_sql, repair_sql, routing_sql, rules_sql
 
 CHECK_SQL = {
     "sales_with_units": audit_sql.SALES_WITH_UNITS_SQL,
@@ -56,6 +56,8 @@ CHECK_SQL = {
     "lookback_sweep": analysis_sql.LOOKBACK_SWEEP_SQL,
     "duplicate_line_rows": analysis_sql.DUPLICATE_LINE_ROWS_SQL,
     "verify_repair": analysis_sql.VERIFY_REPAIR_SQL,
+    "preview_rule_change": rules_sql.PREVIEW_RULE_CHANGE_SQL,
+    "suggest_account_rules": rules_sql.SUGGEST_ACCOUNT_RULES_SQL,
     "sale_lines": audit_sql.SALE_LINES_SQL,
     "account_mismatches": audit_sql.ACCOUNT_MISMATCHES_SQL,
     "complete_recipients": routing_sql.COMPLETE_RECIPIENTS_SQL,

@@ -9,6 +9,7 @@ hand-off to whatever mail service the dealer uses.
 from __future__ import annotations
 
 import datetime as dt
+import html
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -21,11 +22,8 @@ from ledgerlens.operators.routing import (
 )
 from ledgerlens.schemas import LINE_KEY, REPORT_COLUMNS
 
-# Column headings of the digest table, in report column order.
-REPORT_HEADINGS = [
-    "Status", "Branch", "Invoice", "Invoice date", "Segment", "Trade-in", "Sold unit",
-    "Sale account", "Sold type", "Salesperson", "Current account", "Expected account",
-]
+# Headings that are not simply the column's name in words.
+SPECIAL_HEADINGS = {"invoice_no": "Invoice", "trade_in": "Trade-in"}
 
 DEFAULT_PAGE_ROWS = 5000
 
@@ -36,19 +34,63 @@ _STYLE = (
 )
 
 
-def render_rows(routed: DataFrame, colors: Iterable[tuple[str, str]]) -> DataFrame:
-    """Each routed finding as its 12 escaped report cells and one coloured HTML table row."""
-    dtypes = dict(routed.dtypes)
-    cells = F.array(*[X.cell_text(c, dtypes[c]) for c in REPORT_COLUMNS])
-    colour = X.status_color("status", colors)
+def column_heading(column: str) -> str:
+    return SPECIAL_HEADINGS.get(column, column.replace("_", " ").capitalize())
+
+
+def _cells(df: DataFrame, columns: Iterable[str]) -> Column:
+    dtypes = dict(df.dtypes)
+    return F.array(*[X.cell_text(c, dtypes[c]) for c in columns]).cast("array<string>")
+
+
+def _table_row(cells: str, colour: Column, tag: str = "td") -> Column:
     opening = F.when(
         colour.isNotNull(), F.concat(F.lit('<tr style="background-color:'), colour, F.lit('">'))
     ).otherwise(F.lit("<tr>"))
-    tds = F.array_join(F.transform("_cells", lambda c: F.concat(F.lit("<td>"), c, F.lit("</td>"))), "")
-    return (
-        routed.withColumn("_cells", cells)
-        .withColumn("html_row", F.concat(opening, tds, F.lit("</tr>")))
-        .withColumnRenamed("_cells", "cells")
+    inner = F.transform(cells, lambda c: F.concat(F.lit(f"<{tag}>"), c, F.lit(f"</{tag}>")))
+    return F.concat(opening, F.array_join(inner, ""), F.lit("</tr>"))
+
+
+def render_rows(
+    routed: DataFrame, colors: Iterable[tuple[str, str]], columns: Iterable[str] = REPORT_COLUMNS,
+) -> DataFrame:
+    """Each routed finding as its escaped report cells and one coloured HTML table row."""
+    celled = routed.withColumn("cells", _cells(routed, columns))
+    return celled.withColumn("html_row", _table_row("cells", X.status_color("status", colors)))
+
+
+def configured_report(
+    routed: DataFrame, columns: Iterable[str], priority: Iterable[str], colors: Iterable[tuple[str, str]],
+) -> DataFrame:
+    """Each auditor's report as rows of cells: the column names at position 0, then the findings.
+
+    Columns that the findings lack are left out.
+    """
+    columns = [c for c in columns if c in routed.columns]
+    r = with_recipient(routed).where(F.col("recipient").isNotNull())
+    rows = r.select(
+        "recipient", "status", "invoice_no", *LINE_KEY[:3], *LINE_KEY[4:], "sold_unit", "sale_account",
+        _cells(r, columns).alias("cells"), X.status_color("status", colors).alias("color"),
+    )
+    numbered = positions_within_groups(rows, ["recipient"], digest_order(list(priority)))
+    heading = numbered.where(F.col("position") == 1).select(
+        "recipient", F.lit(0).alias("position"), F.array(*[F.lit(c) for c in columns]).cast("array<string>").alias("cells"),
+        F.lit(None).cast("string").alias("color"),
+    )
+    return heading.unionByName(numbered.select("recipient", "position", "cells", "color"))
+
+
+def report_documents(report: DataFrame, page_rows: int = DEFAULT_PAGE_ROWS) -> DataFrame:
+    """One HTML table per recipient from the rows of ``configured_report``, joined page by page."""
+    row = F.when(F.col("position") == 0, _table_row("cells", F.col("color"), "th")).otherwise(
+        _table_row("cells", F.col("color"))
+    )
+    pages = report.withColumn("html_row", row).groupBy(
+        "recipient", F.floor(F.col("position") / page_rows).alias("_page")
+    ).agg(_ordered_concat(F.collect_list(F.struct("position", "html_row")), "html_row").alias("_html"))
+    table = _ordered_concat(F.collect_list(F.struct("_page", "_html")), "_html")
+    return pages.groupBy("recipient").agg(
+        F.concat(F.lit("<table>"), table, F.lit("</table>")).alias("html_body")
     )
 
 
@@ -95,6 +137,7 @@ def digest_pages(
     role: str = "Settlement Auditor",
     branch: str = "All",
     page_rows: int = DEFAULT_PAGE_ROWS,
+    columns: Iterable[str] = REPORT_COLUMNS,
 ) -> DataFrame:
     """Each auditor's digest rows as numbered pages of at most ``page_rows`` rows.
 
@@ -105,7 +148,7 @@ def digest_pages(
     the table rows of that recipient's digest.
     """
     r = with_recipient(routed).where(F.col("recipient").isNotNull())
-    pages = _pages(render_rows(r, colors), "recipient", digest_order(list(priority)), page_rows)
+    pages = _pages(render_rows(r, colors, columns), "recipient", digest_order(list(priority)), page_rows)
     pages = pages.withColumnRenamed("_first", "_start")
     numbered = positions_within_groups(
         pages, ["recipient"], [F.col("_start").asc()], "page", size_name="page_count"
@@ -125,9 +168,11 @@ def digest_pages(
     )
 
 
-def html_document(title: Column, subtitle: Column, stamp: Column, rows_html: Column) -> Column:
+def html_document(
+    title: Column, subtitle: Column, stamp: Column, rows_html: Column, columns: Iterable[str] = REPORT_COLUMNS,
+) -> Column:
     """A complete HTML document around the table rows."""
-    head = "".join(f"<th>{h}</th>" for h in REPORT_HEADINGS)
+    head = "".join(f"<th>{html.escape(column_heading(c))}</th>" for c in columns)
     return F.concat(
         F.lit('<!DOCTYPE html><html><head><meta charset="utf-8"><title>'),
         X.html_escape(title),
@@ -169,6 +214,7 @@ def auditor_digests(
     branch: str = "All",
     fixed_lines: DataFrame | None = None,
     page_rows: int = DEFAULT_PAGE_ROWS,
+    columns: Iterable[str] = REPORT_COLUMNS,
 ) -> DataFrame:
     """One prioritised digest per usable auditor address.
 
@@ -186,7 +232,7 @@ def auditor_digests(
         flagged = r
         fixed = F.col("status").isin("Pending", "Released")
     counts = flagged.groupBy("recipient").agg(F.count_if(fixed).alias("auto_fixed"))
-    tables = assemble_tables(render_rows(r, colors), "recipient", digest_order(priority), page_rows)
+    tables = assemble_tables(render_rows(r, colors, columns), "recipient", digest_order(priority), page_rows)
     names = complete_recipients(recipient_directory(routed, role, branch)).select(
         F.col("email").alias("recipient"), "name"
     )
@@ -198,7 +244,7 @@ def auditor_digests(
         F.col("total").cast("bigint").alias("total"),
         F.col("auto_fixed").cast("bigint").alias("auto_fixed"),
         subject.alias("subject"),
-        html_document(title, subtitle, _stamp(generated_at), F.col("rows_html")).alias("html_body"),
+        html_document(title, subtitle, _stamp(generated_at), F.col("rows_html"), columns).alias("html_body"),
     )
 
 
@@ -209,10 +255,11 @@ def reviewer_digest(
     colors: Iterable[tuple[str, str]],
     generated_at: dt.datetime,
     page_rows: int = DEFAULT_PAGE_ROWS,
+    columns: Iterable[str] = REPORT_COLUMNS,
 ) -> DataFrame:
     """One digest of every invoiced finding for the reviewer, or no row when there are none."""
     inv = routed.where(F.col("status") == "Invoiced").withColumn("recipient", F.lit(reviewer))
-    tables = assemble_tables(render_rows(inv, colors), "recipient", digest_order(priority), page_rows)
+    tables = assemble_tables(render_rows(inv, colors, columns), "recipient", digest_order(priority), page_rows)
     subject = F.format_string(
         "Invoiced trade-in findings needing a manual journal: %d", F.col("total")
     )
@@ -225,7 +272,7 @@ def reviewer_digest(
         "recipient",
         F.col("total").cast("bigint").alias("total"),
         subject.alias("subject"),
-        html_document(title, subtitle, _stamp(generated_at), F.col("rows_html")).alias("html_body"),
+        html_document(title, subtitle, _stamp(generated_at), F.col("rows_html"), columns).alias("html_body"),
     )
 
 
@@ -236,14 +283,14 @@ def clean_cc_list(cc: Iterable[str]) -> Column:
     return F.when(F.size(kept) > 0, kept)
 
 
-def message_json(recipient: Column, cc: Column, subject: Column, html: Column) -> Column:
+def message_json(recipient: Column, cc: Column, subject: Column, body: Column) -> Column:
     """The mail message as JSON; the CC field is left out when ``cc`` is NULL."""
     def address(a):
         return F.struct(F.struct(a.alias("address")).alias("emailAddress"))
 
     message = F.struct(
         subject.alias("subject"),
-        F.struct(F.lit("HTML").alias("contentType"), html.alias("content")).alias("body"),
+        F.struct(F.lit("HTML").alias("contentType"), body.alias("content")).alias("body"),
         F.array(address(recipient)).alias("toRecipients"),
         F.transform(cc, address).alias("ccRecipients"),
     )

@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import analysis, audit as A, checks, digests, journal, repair, risk, routing
+from ledgerlens.operators import analysis, audit as A, checks, digests, history, journal, repair, risk, routing, rules
 from ledgerlens.plans import reconcile
 from ledgerlens.schemas import FINDINGS, INVOICE_KEY, LINE_COLUMNS, LINE_KEY, SEGMENT_KEY, UNIT_KEY
 from ledgerlens.settings import (
-    DEFAULT_JOURNAL, DEFAULT_SAMPLE, DEFAULT_SETTINGS, AuditSettings, JournalSettings, SampleSettings,
+    DEFAULT_JOURNAL, DEFAULT_PROPOSAL, DEFAULT_SAMPLE, DEFAULT_SETTINGS, HISTORY_RUNS, RESTATED_RUNS, SHORT_REPORT,
+    AuditSettings, JournalSettings, RuleProposal, RunCalendar, SampleSettings,
 )
 from ledgerlens.session import new_work_dir
 from ledgerlens.operators.lookups import checked_broadcast
@@ -290,7 +291,7 @@ def unrouted_findings(spark: SparkSession, data_dir: str, settings: S = DEFAULT_
 
 def render_rows(spark: SparkSession, data_dir: str, settings: S = DEFAULT_SETTINGS) -> DataFrame:
     """Each routed finding as escaped cells and an HTML table row."""
-    rows = digests.render_rows(_routed(_inputs(spark, data_dir), settings), settings.status_colors)
+    rows = digests.render_rows(_routed(_inputs(spark, data_dir), settings), settings.status_colors, settings.report_columns)
     return rows.select(*LINE_KEY, "sold_unit", "sale_account", "cells", "html_row")
 
 
@@ -298,7 +299,7 @@ def auditor_digests(spark: SparkSession, data_dir: str, settings: S = DEFAULT_SE
     """One prioritised HTML digest per auditor address."""
     return digests.auditor_digests(
         _routed_snapshot(_inputs(spark, data_dir), settings), settings.status_priority, settings.status_colors,
-        settings.generated_at, settings.recipient_role, settings.recipient_branch,
+        settings.generated_at, settings.recipient_role, settings.recipient_branch, columns=settings.report_columns,
     )
 
 
@@ -306,15 +307,30 @@ def digest_pages(spark: SparkSession, data_dir: str, settings: S = DEFAULT_SETTI
     """Each auditor's digest rows as numbered pages of bounded size."""
     return digests.digest_pages(
         _routed_snapshot(_inputs(spark, data_dir), settings), settings.status_priority, settings.status_colors,
-        settings.recipient_role, settings.recipient_branch,
+        settings.recipient_role, settings.recipient_branch, columns=settings.report_columns,
     )
 
 
+def configured_report(
+    spark: SparkSession, data_dir: str, settings: S = SHORT_REPORT, store_dir: str | None = None,
+) -> DataFrame:
+    """Each auditor's report by the settings' columns, order and colours, as rows of cells; the
+    HTML tables built from them are stored as ``report_documents``."""
+    base = store_dir or new_work_dir(spark, "store")
+    digests.configured_report(
+        _routed_snapshot(_inputs(spark, data_dir), settings), settings.report_columns, settings.status_priority,
+        settings.status_colors,
+    ).write.mode("overwrite").parquet(f"{base}/report_rows")
+    report = spark.read.parquet(f"{base}/report_rows")
+    digests.report_documents(report).write.mode("overwrite").parquet(f"{base}/report_documents")
+    return report
+
+
 def reviewer_digest(spark: SparkSession, data_dir: str, settings: S = DEFAULT_SETTINGS) -> DataFrame:
     """One HTML digest of all invoiced findings for the reviewer."""
     return digests.reviewer_digest(
         _routed_snapshot(_inputs(spark, data_dir), settings), settings.reviewer, settings.status_priority,
-        settings.status_colors, settings.generated_at,
+        settings.status_colors, settings.generated_at, columns=settings.report_columns,
     )
 
 
@@ -325,10 +341,11 @@ def build_outbox(
     routed = _routed_snapshot(_inputs(spark, data_dir), settings)
     auditor = digests.auditor_digests(
         routed, settings.status_priority, settings.status_colors, settings.generated_at,
-        settings.recipient_role, settings.recipient_branch,
+        settings.recipient_role, settings.recipient_branch, columns=settings.report_columns,
     )
     reviewer = digests.reviewer_digest(
         routed, settings.reviewer, settings.status_priority, settings.status_colors, settings.generated_at,
+        columns=settings.report_columns,
     )
     path = f"{store_dir or new_work_dir(spark, 'store')}/outbox"
     digests.build_outbox(auditor, reviewer, settings.cc).write.mode("overwrite").parquet(path)
@@ -471,6 +488,58 @@ def findings_delta(spark: SparkSession, data_dir: str, settings: S = DEFAULT_SET
     after = A.audit_accounts(seg_lines, i.headers, i.units, i.rules, settings)
     return analysis.findings_delta(_findings(i, settings), after, touched)
 
+
+def restate_findings(
+    spark: SparkSession, data_dir: str, settings: S = DEFAULT_SETTINGS, calendar: RunCalendar = RESTATED_RUNS,
+) -> DataFrame:
+    """Findings that past runs missed or reported wrongly because journal entries arrived late."""
+    i = _inputs(spark, data_dir)
+    return history.restate_findings(
+        i.lines, i.changes, i.headers, i.units, i.rules,
+        history.weekday_runs(calendar.first, calendar.last, calendar.at), settings.lookback_days, settings.hot_key_share,
+    )
+
+
+def findings_history(
+    spark: SparkSession, data_dir: str, settings: S = DEFAULT_SETTINGS, calendar: RunCalendar = HISTORY_RUNS,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Successive audit-and-repair runs side by side: which findings repeat, and which age out.
+
+    Each run's findings are stored under its date; storing a run again replaces only its own.
+    """
+    i = _inputs(spark, data_dir)
+    runs = history.weekday_runs(calendar.first, calendar.last, calendar.at)
+    found = history.findings_by_run(
+        i.lines, i.changes, i.headers, i.units, i.rules, runs, settings.lookback_days, settings.hot_key_share,
+    )
+    path = f"{store_dir or new_work_dir(spark, 'store')}/findings_by_run"
+    found.hint("rebalance", "run_date").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("run_date").parquet(path)
+    stored = spark.read.schema(found.schema).parquet(path).where(F.col("run_date").between(calendar.first, calendar.last))
+    return history.findings_history(stored, runs, settings.lookback_days)
+
+
+# ---------------------------------------------------------------- account rules
+
+def preview_rule_change(
+    spark: SparkSession, data_dir: str, settings: S = DEFAULT_SETTINGS, proposal: RuleProposal = DEFAULT_PROPOSAL,
+) -> DataFrame:
+    """Trade lines that proposed account rules would newly flag, clear or send to another account."""
+    i = _inputs(spark, data_dir)
+    proposed = rules.propose_rules(i.rules, dict(proposal.prefixes), proposal.added)
+    return rules.preview_rule_change(
+        i.lines, i.headers, i.units, i.rules, proposed, _cutoff(settings), settings.hot_key_share
+    )
+
+
+def suggest_account_rules(spark: SparkSession, data_dir: str, settings: S = DEFAULT_SETTINGS) -> DataFrame:
+    """The account prefix in use for each product family and unit condition, beside its rule."""
+    i = _inputs(spark, data_dir)
+    return rules.suggest_account_rules(i.lines, i.units, i.rules, settings.hot_key_share)
+
+
 # ---------------------------------------------------------------- streams over the journal
 
 def _journal_source(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -146,10 +146,11 @@ def run_reconciliation(
         auditor = digests.auditor_digests(
             routed, settings.status_priority, settings.status_colors, settings.generated_at,
             settings.recipient_role, settings.recipient_branch, fixed_lines=changes,
+            columns=settings.report_columns,
         )
         reviewer = digests.reviewer_digest(
             routed, settings.reviewer, settings.status_priority, settings.status_colors,
-            settings.generated_at,
+            settings.generated_at, columns=settings.report_columns,
         )
         digests.build_outbox(auditor, reviewer, settings.cc).write.mode("overwrite").parquet(outbox_path)
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field, replace
 
+from ledgerlens.schemas import REPORT_COLUMNS
+
 
 @dataclass(frozen=True)
 class AuditSettings:
@@ -30,6 +32,8 @@ class AuditSettings:
         ("Released", "#fff3cd"),
         ("Pending", "#d1e7dd"),
     )
+    # Columns of the digests' tables, in display order.
+    report_columns: tuple[str, ...] = tuple(REPORT_COLUMNS)
     recipient_role: str = "Settlement Auditor"
     recipient_branch: str = "All"
     # Stock numbers holding at least this share of the lines are joined on a separate path.
@@ -46,6 +50,36 @@ class AuditSettings:
 
 DEFAULT_SETTINGS = AuditSettings()
 
+# A short report for auditors who only move accounts: released invoices first.
+SHORT_REPORT = AuditSettings(
+    report_columns=("invoice_no", "status", "trade_in", "retail", "current_account", "expected_account"),
+    status_priority=(" RELEASED", "Invoiced"),
+    status_colors=(("Invoiced", "#D0E0F0"), ("released ", "#F0E0D0")),
+)
+
+
+@dataclass(frozen=True)
+class RuleProposal:
+    # New account prefixes of existing rule keys, and rules (key, sold type, prefix) to add or replace.
+    prefixes: tuple[tuple[str, str], ...] = (("2U", "441102"),)
+    added: tuple[tuple[str, str, str], ...] = (("2R", "RENTAL AGRI", "441192"),)
+
+
+DEFAULT_PROPOSAL = RuleProposal()
+
+
+@dataclass(frozen=True)
+class RunCalendar:
+    """Runs on every weekday from ``first`` to ``last``, at a time in UTC."""
+
+    first: dt.date
+    last: dt.date
+    at: dt.time = dt.time(16, 30)
+
+
+HISTORY_RUNS = RunCalendar(dt.date(2026, 7, 1), dt.date(2026, 7, 31))
+RESTATED_RUNS = RunCalendar(dt.date(2026, 7, 1), dt.date(2026, 7, 20))
+
 
 @dataclass(frozen=True)
 class JournalSettings:
