@@ -16,6 +16,9 @@ from ledgerlens.llm.words import full_text
 # Distinct words whose ids a Python worker remembers before it starts over.
 REMEMBERED_WORDS = 1_500_000
 
+# Marks that end words. An apostrophe is not among them, as it can start a token with letters.
+MARKS = string.punctuation.replace("'", "")
+
 
 def default_tokenizer() -> str:
     """The word-level BPE file in the folder that TOKENIZER_DIR names."""
@@ -38,8 +41,9 @@ class WordTokenizer:
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[bytes, bytes] = {}
-        # Whether a full stop or comma after a letter is always a token of its own.
-        self.apart = all(self._ids("ab" + c) == self._ids("ab") + self._ids(c) for c in ".,")
+        # Whether marks after a letter are always encoded on their own.
+        ends = [*MARKS, *(3 * c for c in MARKS), MARKS]
+        self.apart = all(self._ids("ab" + end) == self._ids("ab") + self._ids(end) for end in ends)
         # Whether the model alone, without the steps before it, gives the ids of words of a to z.
         self.one_id = [i.to_bytes(self.dtype.itemsize, "little") for i in range(self.tokenizer.get_vocab_size())]
         tried = [string.ascii_lowercase, "the", "q", "nation"]
@@ -53,14 +57,18 @@ class WordTokenizer:
         return [b"".join([one_id[token.id] for token in tokenize(word)]) for word in words]
 
     def _learn(self, new: set[bytes]) -> None:
-        """Ids of many words; those that only add a full stop or comma follow from the word alone."""
-        marked = {w for w in new if self.apart and w[-1:] in b".," and w[-2:-1].isalpha()}
-        rest = (new - marked) | {w[:-1] for w in marked if w[:-1] not in self.known} | {b".", b","}
+        """Ids of many words; a word that ends in marks has those of its stem, then of the marks."""
+        marks, marked = MARKS.encode(), {}
+        for word in new if self.apart else ():
+            stem = word.rstrip(marks)
+            if len(stem) < len(word) and stem[-1:].isalpha():
+                marked[word] = stem, word[len(stem) :]
+        rest = new.difference(marked).union(*marked.values()).difference(self.known)
         letters = list(filter(bytes.isalpha, rest)) if self.direct else []
         self.known.update(zip(letters, self._of_letters([w.decode() for w in letters])))
         self._encode_words(list(rest.difference(letters)))
-        for word in marked:
-            self.known[word] = self.known[word[:-1]] + self.known[word[-1:]]
+        for word, (stem, end) in marked.items():
+            self.known[word] = self.known[stem] + self.known[end]
 
     def _encode_words(self, new: list[bytes]) -> None:
         """Ids of many words at once: encoded as one text, told apart by where tokens start."""

@@ -37,7 +37,8 @@ def test_tokens_equal_the_tokenizer(encoded):
     want = sorted(plain.encode(t or "", add_special_tokens=False).ids + [1] for _, t, _ in ROWS)
     assert sorted(np.frombuffer(r.ids, "<u4").tolist() for r in encoded.collect()) == want
     loaded = tokens.load_tokenizer(tokens.default_tokenizer())
-    odd = ["it's. a.b, x.. <|endoftext|> A", "É. é, 12. ß.", "don't, 's. 'S,", "a\u0301. \u0130, K."]
+    odd = ["it's. a.b, x.. <|endoftext|> A", "É. é, 12. ß.", "don't, 's. 'S,", "a\u0301. \u0130, K.",
+           "well!!! (see) a1! ab'. ab!' x-ray's, e.g., a\u0338! U.S.A...! ### l'ab,'s"]
     for text, ids in zip(odd, loaded.encode(odd)):
         assert np.frombuffer(ids, loaded.dtype).tolist() == plain.encode(text, add_special_tokens=False).ids
 
