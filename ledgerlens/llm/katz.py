@@ -1,19 +1,20 @@
 """Scoring texts with a Katz backoff language model trained on a part of the same corpus.
 
-The model has bigrams and single words. Counts of one to five are discounted by Good-Turing's
-estimate; what a context loses that way goes to the words it was not seen with, in proportion to
-their own probabilities. The backoff weights make every context's probabilities sum to one
-exactly, with all words outside the training vocabulary together as one unknown word.
+Counts of one to five are discounted by Good-Turing's estimate; what a context loses that way goes
+to the words it was not seen with, in proportion to the next shorter context's model, down to the
+single words. The backoff weights make every context's probabilities sum to one exactly, with all
+words outside the training vocabulary together as one unknown word.
 
 Documents are gathered in blocks of bounded size. A block sends each of its distinct n-grams once
-to the n-gram's part of the model; the parts add up the counts and are stored as tables, with the
-counts in the order in which the blocks asked. Every token is then evaluated from its block's
-counts, so no row per token is ever shuffled, and a frequent n-gram costs one entry per block.
-Only tokens that back off look up their context's weight afterwards.
+to the n-gram's part of the model; the parts add up the counts, store them with the n-grams' hashes
+and answer the blocks. From the answers the blocks sum up what each context has left, and the parts
+turn these sums into backoff weights. Every token is then evaluated from its block's answers, so no
+row per token is ever shuffled, and a frequent n-gram costs one entry per block. Texts that came
+later ask the stored parts in the same way.
 
 Defined cases: NULL and empty texts consist of the end token; where a corpus is too small for
 Good-Turing's estimate, half a count is taken off instead; contexts not seen in training use the
-single words alone; repeated rows are scored one by one; with no training text every token is
+shorter context alone; repeated rows are scored one by one; with no training text every token is
 unknown; an empty table gives an empty result; other columns play no part.
 """
 
@@ -22,6 +23,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +32,12 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerlens.llm.stored import stored
 from ledgerlens.llm.words import full_text
 
+# Tokens of the longest n-grams.
+ORDER = 3
 # Counts above this are reliable and stay as they are.
 RELIABLE = 5
 # What every context sets aside for unseen words, in counts, so that one with reliable counts
@@ -46,15 +49,10 @@ END, START = b"\n", b"\t"
 BLOCK_TOKENS = 3_000_000
 PART_GRAMS = 250_000
 
-BLOCK = ("block long, rows array<long>, ids array<long>, training array<boolean>, sizes array<long>, "
+BLOCK = ("block long, ids array<long>, training array<boolean>, sizes array<long>, "
          "n_tokens long, n_words long, words binary, tokens binary")
-# A document's sums and the contexts of its tokens that back off, or a context's sums over the
-# bigrams that a block answers for.
-SCORED = {
-    "row": pa.int64(), "id": pa.int64(), "training": pa.bool_(), "n_tokens": pa.int64(), "n_known": pa.int64(),
-    "base_score": pa.float64(), "score": pa.float64(), "contexts": pa.list_(pa.int64()),
-    "context": pa.int64(), "kept": pa.float64(), "shorter": pa.float64(),
-}
+ANSWER = "order long, part long, block long, answers binary, weights binary"
+SCORED = "id long, training boolean, n_tokens long, n_known long, base_score double, score double"
 
 
 @dataclass(frozen=True)
@@ -64,7 +62,6 @@ class Discounts:
     factors: tuple[float, ...]
     grams: int
     tokens: int
-
     unknown: float
 
     def kept(self, counts: np.ndarray) -> np.ndarray:
@@ -106,7 +103,7 @@ def _block(number: int, known: dict[bytes, int], texts: list[np.ndarray], docs:
     tokens = place[np.concatenate(texts)]
     values = [number, *map(list, zip(*docs)), [len(t) for t in texts], len(tokens), len(order),
               pack(np.diff(hashes[order], prepend=np.uint64(0))), pack(tokens)]
-    types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()),
+    types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()),
              pa.int64(), pa.int64(), pa.binary(), pa.binary()]
     return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)],
                                       [c.split()[0] for c in BLOCK.split(", ")])
@@ -124,11 +121,10 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     known, texts, docs = empty()
     for batch in batches:
         text = batch.column("text").cast(pa.binary())
-        about = [batch.column(c).to_pylist() for c in ("row", "id", "training")]
+        about = [batch.column(c).to_pylist() for c in ("id", "training")]
         for i, doc in enumerate(zip(*about)):
             # On bytes, lower() and split() know ASCII letters and white space only.
-            words = text[i].as_py().lower().split()
-            words.append(END)
+            words = [START, *text[i].as_py().lower().split(), END]
             if texts and held + len(words) > BLOCK_TOKENS:
                 yield _block(number, known, texts, docs)
                 number, held = number + 1, 0
@@ -140,43 +136,63 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _block(number, known, texts, docs)
 
 
+def _longer(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The hashes of n-grams from those of their contexts and last words."""
+    mixed = context * np.uint64(0x9E3779B97F4A7C15) + word
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return mixed ^ (mixed >> np.uint64(32))
+
+
+def _start(order: int) -> np.ndarray:
+    """The hash of the n-gram of start marks alone, which is a context but never a token."""
+    mark = np.array([xxhash.xxh3_64_intdigest(START)], np.uint64)
+    return reduce(_longer, [mark] * order)
+
+
 class Tokens:
-    """A block's tokens: each one's document, word, context and bigram.
+    """A block's tokens, each text's start mark included: each one's document, word and n-grams.
 
-    ``words`` and ``bigrams`` are distinct hashes in ascending order; the context number
-    ``len(words)`` is the start of a text.
+    The context of a token is the n-gram that ends one token earlier.
     """
 
     def __init__(self, row: dict):
         self.words = np.cumsum(unpack(row["words"], np.uint64), dtype=np.uint64)
-        self.word = unpack(row["tokens"], np.uint32).astype(np.int64)
+        self.word = unpack(row["tokens"], np.uint32).astype(np.int32)
         sizes = np.array(row["sizes"])
-        self.doc = np.repeat(np.arange(len(sizes)), sizes)
+        self.doc = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
         self.training = np.array(row["training"], bool)[self.doc]
-        self.context = np.roll(self.word, 1)
-        self.context[np.cumsum(sizes) - sizes] = len(self.words)
-        self.context_hashes = np.append(self.words, np.uint64(xxhash.xxh3_64_intdigest(START)))
+        self.starts = np.cumsum(sizes) - sizes
+        self.real = np.ones(len(self.word), bool)
+        self.real[self.starts] = False
 
     def grams(self, order: int) -> tuple[np.ndarray, np.ndarray | None, np.ndarray]:
-        """The distinct n-grams, for bigrams a token of each, and every token's place among them."""
+        """The distinct n-grams, for longer ones a token of each, and every token's place among them."""
         if order == 1:
             return self.words, None, self.word
-        mixed = self.context_hashes[self.context] * np.uint64(0x9E3779B97F4A7C15) + self.words[self.word]
-        mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-        return np.unique(mixed ^ (mixed >> np.uint64(32)), return_index=True, return_inverse=True)
+        words = hashes = self.words[self.word]
+        for n in range(2, order + 1):
+            hashes = _longer(np.roll(hashes, 1), words)
+            hashes[self.starts] = _start(n)
+        grams, first, place = np.unique(hashes, return_index=True, return_inverse=True)
+        return grams, first, place.astype(np.int32)
+
+
+def _cuts(grams: np.ndarray, parts: int) -> np.ndarray:
+    """Where each part of the model begins in sorted n-grams, and their number."""
+    starts = np.array([(i << 64) // parts for i in range(parts)], np.uint64)
+    return np.append(np.searchsorted(grams, starts), len(grams))
 
 
 def _asked(blocks: DataFrame, order: int, parts: int) -> DataFrame:
     """part, block, grams and counts: the distinct n-grams of each block by part of the model."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        starts = np.array([(i << 64) // parts for i in range(parts)], np.uint64)
         for batch in batches:
             for row in batch.to_pylist():
                 tokens = Tokens(row)
                 grams, _, place = tokens.grams(order)
                 counts = np.bincount(place, tokens.training, len(grams)).astype(np.uint32)
-                cuts = np.append(np.searchsorted(grams, starts), len(grams))
+                cuts = _cuts(grams, parts)
                 filled = np.flatnonzero(np.diff(cuts))
                 spans = [slice(cuts[i], cuts[i + 1]) for i in filled]
                 yield pa.RecordBatch.from_arrays(
@@ -188,97 +204,242 @@ def _asked(blocks: DataFrame, order: int, parts: int) -> DataFrame:
         ask, "part long, block long, grams binary, counts binary")
 
 
-def _add_up(asked: pa.Table) -> pa.Table:
-    """The counts of one part of the model, for each block in the order in which it asked.
+def _add_up(order: int):
+    """Adds up the counts of one part of the model and answers each block in the order in which it asked.
 
-    Each answer is twice the count, plus one for the one block that answers for the n-gram where
-    distinct n-grams are summed up. ``totals`` has tokens, n-grams and n-grams by small count.
+    The row without a block is the model's: the n-grams seen in training, their counts, and in
+    ``totals`` tokens, n-grams and n-grams by small count. An answer is twice the count, plus one
+    for the one block that answers for the n-gram where distinct n-grams are summed up; ``places``
+    has the n-grams' places in the model, from 1.
     """
-    grams = [np.cumsum(unpack(g.as_py(), np.uint64), dtype=np.uint64) for g in asked.column("grams")]
-    counts = np.concatenate([unpack(c.as_py(), np.uint32) for c in asked.column("counts")])
-    distinct, first, place = np.unique(np.concatenate(grams), return_index=True, return_inverse=True)
-    sums = np.bincount(place, counts, len(distinct)).astype(np.int64)
-    answers = 2 * sums[place]
-    answers[first] += 1
-    small = np.bincount(np.minimum(sums, RELIABLE + 2), minlength=RELIABLE + 3)[1 : RELIABLE + 2]
-    totals = [int(sums.sum()), int((sums > 0).sum()), *small.tolist()]
-    packed = [pack(a) for a in np.split(answers, np.cumsum([len(g) for g in grams])[:-1])]
-    return pa.table({"part": asked.column("part"), "block": asked.column("block"),
-                     "answers": pa.array(packed, pa.binary()),
-                     "totals": pa.array([totals] + [None] * (len(packed) - 1), pa.list_(pa.int64()))})
-
-
-def count_grams(blocks: DataFrame, order: int) -> tuple[DataFrame, Discounts]:
-    """The stored counts of one order, by part of the model and block, and their discounts."""
+
+    def add_up(asked: pa.Table) -> pa.Table:
+        grams = [np.cumsum(unpack(g.as_py(), np.uint64), dtype=np.uint64) for g in asked.column("grams")]
+        counts = np.concatenate([unpack(c.as_py(), np.uint32) for c in asked.column("counts")])
+        distinct, first, place = np.unique(np.concatenate(grams), return_index=True, return_inverse=True)
+        sums = np.bincount(place, counts, len(distinct)).astype(np.int64)
+        answers = 2 * sums[place]
+        answers[first] += 1
+        seen = sums > 0
+        ends = np.cumsum([len(g) for g in grams])[:-1]
+        at = np.split(np.cumsum(seen).astype(np.uint32)[place], ends)
+        places = [pack(np.diff(p, prepend=np.uint32(0))) for p in at]
+        words = sums[distinct != _start(order)]
+        small = np.bincount(np.minimum(words, RELIABLE + 2), minlength=RELIABLE + 3)[1 : RELIABLE + 2]
+        totals = [int(words.sum()), int((words > 0).sum()), *small.tolist()]
+        none = [None] * len(grams)
+        return pa.table({
+            "part": pa.array([asked.column("part")[0].as_py()] * (len(grams) + 1), pa.int64()),
+            "block": pa.array([None, *asked.column("block").to_pylist()], pa.int64()),
+            "grams": pa.array([pack(np.diff(distinct[seen], prepend=np.uint64(0))), *none], pa.binary()),
+            "counts": pa.array([pack(sums[seen]), *none], pa.binary()),
+            "totals": pa.array([totals, *none], pa.list_(pa.int64())),
+            "answers": pa.array([None, *[pack(a) for a in np.split(answers, ends)]], pa.binary()),
+            "places": pa.array([None, *places], pa.binary())})
+
+    return add_up
+
+
+@dataclass(frozen=True)
+class Model:
+    """A trained model: by order and part ``counts`` has the n-grams' hashes and counts, and
+    ``weights`` their backoff weights as contexts. ``parts`` and ``kept`` are by order."""
+
+    counts: DataFrame
+    weights: DataFrame
+    parts: tuple[int, ...]
+    kept: tuple[Discounts, ...]
+
+
+def count_grams(blocks: DataFrame, order: int) -> tuple[DataFrame, int, Discounts]:
+    """The stored counts of one order and the answers to the blocks, the number of parts, and the discounts."""
     grams = blocks.agg(F.sum("n_words" if order == 1 else "n_tokens")).first()[0] or 0
-    asked = _asked(blocks, order, grams // PART_GRAMS + 1)
-    answers = stored(asked.groupBy("part").applyInArrow(
-        _add_up, "part long, block long, answers binary, totals array<long>"), f"counts-{order}")
-    totals = answers.agg(*[F.sum(F.get("totals", F.lit(i))) for i in range(RELIABLE + 3)]).first()
-    return answers.select(F.lit(order).alias("order"), "part", "block", "answers"), discounts(*[n or 0 for n in totals])
+    parts = grams // PART_GRAMS + 1
+    counted = stored(_asked(blocks, order, parts).groupBy("part").applyInArrow(
+        _add_up(order), "part long, block long, grams binary, counts binary, totals array<long>, "
+                        "answers binary, places binary"), f"counts-{order}")
+    totals = counted.agg(*[F.sum(F.get("totals", F.lit(i))) for i in range(RELIABLE + 3)]).first()
+    return counted.withColumn("order", F.lit(order).cast("long")), parts, discounts(*[n or 0 for n in totals])
 
 
-def _evaluate(single: Discounts, pairs: Discounts):
-    """Scores the tokens of blocks, but for the weights of the contexts that back off."""
+def _answers(found: list[dict], order: int, column: str, dtype: type) -> np.ndarray:
+    return np.concatenate([unpack(a[column], dtype) for a in found if a["order"] == order])
 
-    def rows(values: dict[str, list | np.ndarray], n: int) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(values[c], t) if c in values else pa.nulls(n, t) for c, t in SCORED.items()], list(SCORED))
+
+def _with_answers(blocks: DataFrame, answers: DataFrame, *columns: str) -> DataFrame:
+    """``blocks`` with ``found``: the answers of all parts by order and part."""
+    found = answers.groupBy("block").agg(
+        F.array_sort(F.collect_list(F.struct("order", "part", *columns))).alias("found"))
+    return blocks.join(found, "block")
+
+
+def _sum_up(kept: tuple[Discounts, ...], parts: tuple[int, ...]):
+    """What a block knows of its contexts, by order and part: for the n-grams that it answers for,
+    the counts that the discounts take off (``lost``) and what the shorter n-grams keep
+    (``shorter``); the count of the shorter context (``below``); and whether a token backs off."""
+
+    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                tokens = Tokens(row)
+                below = None
+                grams, _, place = tokens.grams(1)
+                answers = _answers(row["found"], 1, "answers", np.int64)
+                for order in range(1, len(kept)):
+                    longer, first, longer_place = tokens.grams(order + 1)
+                    longer_answers = _answers(row["found"], order + 1, "answers", np.int64)
+                    times, n = longer_answers >> 1, len(grams)
+                    own = (times > 0) & (longer_answers % 2 == 1) & tokens.real[first]
+                    at, counts = first[own], times[own]
+                    context = place[at - 1]
+                    lost = np.bincount(context, counts - kept[order].kept(counts), n)
+                    shorter = np.bincount(context, kept[order - 1].kept(answers[place[at]] >> 1), n)
+                    under = np.zeros(n, np.int64)
+                    under[context] = kept[0].tokens if below is None else below[at - 1]
+                    back = np.flatnonzero(tokens.real & (times[longer_place] == 0))
+                    wanted = np.zeros(n, np.uint8)
+                    wanted[place[back - 1]] = 1
+                    cuts = _cuts(grams, parts[order - 1])
+                    mine = [a for a in row["found"] if a["order"] == order]
+                    spans = [slice(cuts[a["part"]], cuts[a["part"] + 1]) for a in mine]
+                    yield pa.RecordBatch.from_pydict({
+                        "order": pa.array([order] * len(mine), pa.int64()),
+                        "part": pa.array([a["part"] for a in mine], pa.int64()),
+                        "block": pa.array([row["block"]] * len(mine), pa.int64()),
+                        "answers": pa.array([a["answers"] for a in mine], pa.binary()),
+                        "places": pa.array([a["places"] for a in mine], pa.binary()),
+                        **{c: pa.array([pack(v[s]) for s in spans], pa.binary()) for c, v in (
+                            ("lost", lost), ("shorter", shorter), ("below", under), ("wanted", wanted))}})
+                    below = (answers >> 1)[place]
+                    grams, place, answers = longer, longer_place, longer_answers
+
+    return sum_up
+
+
+def _weigh(sums: pa.Table) -> pa.Table:
+    """The backoff weights of one part, for the model and for the blocks' tokens that back off."""
+
+    def every(column: str, dtype: type) -> list[np.ndarray]:
+        return [unpack(v.as_py(), dtype) for v in sums.column(column)]
+
+    order = sums.column("order")[0].as_py()
+    places = [np.cumsum(p, dtype=np.int64) for p in every("places", np.uint32)]
+    at = np.concatenate(places)
+    count, below = np.concatenate(every("answers", np.int64)) >> 1, np.concatenate(every("below", np.int64))
+    room, under = np.zeros((2, at.max() + 1))
+    room[at[count > 0]] = count[count > 0]
+    under[at[below > 0]] = below[below > 0]
+    lost, shorter = (np.bincount(at, np.concatenate(every(c, np.float64))) for c in ("lost", "shorter"))
+    # A context's counts sum up to its own, so what it has left is what was taken off and set aside.
+    under += 1 if order == 1 else SPARE
+    weights = (lost + SPARE) / (room + SPARE) * under / (under - shorter)
+    replies = [pack(np.where(w, weights[p], 0.0)) for w, p in zip(every("wanted", np.uint8), places)]
+    n = len(replies) + 1
+    return pa.table({
+        "order": pa.array([order] * n, pa.int64()), "part": pa.array([sums.column("part")[0].as_py()] * n, pa.int64()),
+        "block": pa.array([None, *sums.column("block").to_pylist()], pa.int64()),
+        "answers": pa.array([None, *sums.column("answers").to_pylist()], pa.binary()),
+        "weights": pa.array([pack(weights[1:]), *replies], pa.binary())})
+
+
+def train(blocks: DataFrame, order: int = ORDER) -> tuple[Model, DataFrame]:
+    """The model of the blocks' training texts, and its answers to all blocks."""
+    counted, parts, kept = zip(*[count_grams(blocks, n) for n in range(1, order + 1)])
+    every = reduce(DataFrame.unionByName, counted)
+    asked = _with_answers(blocks, every.where("block is not null"), "answers", "places")
+    weighed = stored(asked.mapInArrow(_sum_up(kept, parts), (
+        "order long, part long, block long, answers binary, places binary, lost binary, shorter binary, "
+        "below binary, wanted binary")).groupBy("order", "part").applyInArrow(_weigh, ANSWER), "weights")
+    longest = counted[-1].where("block is not null").select(
+        "order", "part", "block", "answers", F.lit(None).cast("binary").alias("weights"))
+    model = Model(every.where("block is null").select("order", "part", "grams", "counts"),
+                  weighed.where("block is null").select("order", "part", "weights"), parts, kept)
+    return model, weighed.where("block is not null").unionByName(longest)
+
+
+def _look_up(asked: pa.Table, model: pa.Table) -> pa.Table:
+    """One part's answers to blocks that the model was not trained with."""
+    if not asked.num_rows:
+        return pa.table({c: pa.array([], t) for c, t in zip(
+            ("order", "part", "block", "answers", "weights"), [pa.int64()] * 3 + [pa.binary()] * 2)})
+    held = model.to_pylist()[0] if model.num_rows else {"grams": None, "weights": None}
+    known = np.cumsum(unpack(held["grams"], np.uint64), dtype=np.uint64) if held["grams"] else np.array([], np.uint64)
+    counts = np.append(unpack(held["counts"], np.int64) if len(known) else np.array([], np.int64), 0)
+    weights = np.append(unpack(held["weights"], np.float64), 1.0) if held["weights"] and len(known) else None
+    answers, replies = [], []
+    for packed in asked.column("grams"):
+        grams = np.cumsum(unpack(packed.as_py(), np.uint64), dtype=np.uint64)
+        at = np.searchsorted(known, grams)
+        at[np.append(known, np.uint64(0))[at] != grams] = len(known)
+        answers.append(pack(2 * counts[at]))
+        replies.append(pack(np.ones(len(at)) if weights is None else weights[at]))
+    return pa.table({"order": asked.column("order"), "part": asked.column("part"), "block": asked.column("block"),
+                     "answers": pa.array(answers, pa.binary()), "weights": pa.array(replies, pa.binary())})
+
+
+def look_up(model: Model, blocks: DataFrame) -> DataFrame:
+    """The model's answers to blocks of any texts."""
+    asked = reduce(DataFrame.unionByName, [
+        _asked(blocks, n, parts).withColumn("order", F.lit(n).cast("long")) for n, parts in enumerate(model.parts, 1)])
+    held = model.counts.join(model.weights, ["order", "part"], "left")
+    return asked.groupBy("order", "part").cogroup(held.groupBy("order", "part")).applyInArrow(_look_up, ANSWER)
+
+
+def _evaluate(kept: tuple[Discounts, ...]):
+    """Scores the documents of blocks."""
 
     def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        single = kept[0]
         for batch in batches:
             for row in batch.to_pylist():
-                tokens, docs = Tokens(row), len(row["rows"])
-                count, answers = (np.concatenate([unpack(a["answers"], np.int64) for a in row["found"]
-                                                  if a["order"] == order]) for order in (1, 2))
-                count >>= 1
-                p = np.where(count > 0, single.kept(count) / (single.tokens + 1), single.unknown)
-                # Every word is followed by a token, and as many texts start as end.
-                end = np.searchsorted(tokens.words, np.uint64(xxhash.xxh3_64_intdigest(END)))
-                room = np.append(count, count[end])
-                _, first, place = tokens.grams(2)
-                times = answers >> 1
-                seen = times > 0
-                share = pairs.kept(times) / (room[tokens.context[first]] + SPARE)
-
-                own = first[seen & (answers % 2 == 1)]
-                context, n = tokens.context[own], len(room)
-                met = np.flatnonzero(np.bincount(context, minlength=n))
-                yield rows({"context": tokens.context_hashes[met].view(np.int64),
-                            "kept": np.bincount(context, share[place[own]], n)[met],
-                            "shorter": np.bincount(context, p[tokens.word[own]], n)[met]}, len(met))
-
-                seen, known = seen[place], count[tokens.word]
-                score = np.log10(np.where(seen, share[place], p[tokens.word]))
+                tokens, docs = Tokens(row), len(row["ids"])
+                count = _answers(row["found"], 1, "answers", np.int64) >> 1
+                place, known = tokens.word, count[tokens.word]
+                p = np.where(count > 0, single.kept(count) / (single.tokens + 1), single.unknown)[place]
+                for order in range(2, len(kept) + 1):
+                    # The first token of a block is a start mark, so its context does not matter.
+                    context = np.roll(place, 1)
+                    room = count[context]
+                    weight = _answers(row["found"], order - 1, "weights", np.float64)[context]
+                    _, _, place = tokens.grams(order)
+                    count = _answers(row["found"], order, "answers", np.int64) >> 1
+                    share = kept[order - 1].kept(count)[place] / (room + SPARE)
+                    p = np.where(count[place] > 0, share, np.where(room > 0, weight, 1.0) * p)
+                real = tokens.real
+                doc, known = tokens.doc[real], known[real]
                 base = np.log10((known + 1) / (single.tokens + single.grams + 1))
-                back = np.flatnonzero(~seen & (room[tokens.context] > 0))
-                offsets = np.searchsorted(tokens.doc[back], np.arange(docs + 1)).astype(np.int32)
-                contexts = tokens.context_hashes[tokens.context[back]].view(np.int64)
-                yield rows({
-                    "row": row["rows"], "id": row["ids"], "training": row["training"], "n_tokens": row["sizes"],
-                    "n_known": np.bincount(tokens.doc, known > 0, docs).astype(np.int64),
-                    "base_score": np.bincount(tokens.doc, base, docs), "score": np.bincount(tokens.doc, score, docs),
-                    "contexts": pa.ListArray.from_arrays(pa.array(offsets), pa.array(contexts))}, docs)
+                yield pa.RecordBatch.from_pydict({
+                    "id": pa.array(row["ids"], pa.int64()), "training": pa.array(row["training"], pa.bool_()),
+                    "n_tokens": np.bincount(doc, minlength=docs).astype(np.int64),
+                    "n_known": np.bincount(doc, known > 0, docs).astype(np.int64),
+                    "base_score": np.bincount(doc, base, docs), "score": np.bincount(doc, np.log10(p[real]), docs)})
 
     return evaluate
 
 
-def score(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _scored(blocks: DataFrame, answers: DataFrame, model: Model) -> DataFrame:
+    return _with_answers(blocks, answers, "answers", "weights").mapInArrow(_evaluate(model.kept), SCORED).select(
+        "id", "training", "n_tokens", "n_known", F.lit(model.kept[0].tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
+
+
+def text_blocks(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents in stored blocks."""
+    rows = docs.select(docs[id_col].cast("long").alias("id"), F.coalesce(training, F.lit(False)).alias("training"),
+                       full_text(docs[text_col]).alias("text"))
+    return stored(rows.mapInArrow(_blocks, BLOCK), "blocks")
+
+
+def score(docs: DataFrame, training: Column, order: int = ORDER, id_col: str = "doc_id",
+          text_col: str = "text") -> DataFrame:
     """One row per document: id, training, n_tokens, n_known, train_tokens, base_score (add-one
     unigrams) and score, both log10 probabilities of the whole text."""
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), docs[id_col].cast("long").alias("id"),
-                       F.coalesce(training, F.lit(False)).alias("training"), full_text(docs[text_col]).alias("text"))
-    blocks = stored(rows.mapInArrow(_blocks, BLOCK), "blocks")
-    words, single = count_grams(blocks, 1)
-    bigrams, pairs = count_grams(blocks, 2)
-    found = words.unionByName(bigrams).groupBy("block").agg(
-        F.array_sort(F.collect_list(F.struct("order", "part", "answers"))).alias("found"))
-    scored = stored(blocks.join(found, "block").mapInArrow(
-        _evaluate(single, pairs), from_arrow_schema(pa.schema(SCORED.items()))), "scored")
-    weights = scored.where("context is not null").groupBy("context").agg(
-        F.log10((1 - F.sum("kept")) / (1 - F.sum("shorter"))).alias("weight"))
-    backed = scored.select("row", F.explode("contexts").alias("context")).join(weights, "context").groupBy("row").agg(
-        F.sum("weight").alias("weight"))
-    return scored.where("row is not null").join(backed, "row", "left").select(
-        "id", "training", "n_tokens", "n_known", F.lit(single.tokens).cast("long").alias("train_tokens"),
-        "base_score", (F.col("score") + F.coalesce("weight", F.lit(0.0))).alias("score"))
+    blocks = text_blocks(docs, training, id_col, text_col)
+    model, answers = train(blocks, order)
+    return _scored(blocks, answers, model)
+
+
+def score_others(model: Model, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The columns of ``score`` for documents that the model was not trained with."""
+    blocks = text_blocks(docs, F.lit(False), id_col, text_col)
+    return _scored(blocks, look_up(model, blocks), model)

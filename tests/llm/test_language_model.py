@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
@@ -11,34 +12,41 @@ from ledgerlens.llm import katz
 from rows import ROWS, WORD, lower
 
 
-def plain_model(texts):
+def plain_model(texts, order):
     """p(word, context) of a Katz model; None stands for the unknown word."""
-    runs = [["<s>", *WORD.findall(lower(t)), "</s>"] for t in texts]
-    one = Counter(w for r in runs for w in r[1:])
-    two = Counter(pair for r in runs for pair in zip(r, r[1:]))
-    room = Counter(h for r in runs for h in r[:-1])
+    runs = [["<s>"] * (order - 1) + [*WORD.findall(lower(t)), "</s>"] for t in texts]
+    grams = {n: Counter(tuple(r[i - n + 1 : i + 1]) for r in runs for i in range(order - 1, len(r)))
+             for n in range(1, order + 1)}
 
     def kept(counts):
         n = Counter(counts.values())
         d = katz.discounts(0, 0, *[n[r] for r in range(1, 7)])
         return {k: c * (d.factors[c - 1] if c <= 5 else 1) for k, c in counts.items()}
 
-    total = sum(one.values())
-    single = {w: k / (total + 1) for w, k in kept(one).items()}
-    unknown = 1 - sum(single.values())
-    pairs, followers = kept(two), defaultdict(list)
-    for h, w in two:
-        followers[h].append(w)
+    left = {n: kept(counts) for n, counts in grams.items()}
+    total = sum(grams[1].values())
+    unknown = 1 - sum(left[1].values()) / (total + 1)
+    room, followers = Counter(), defaultdict(list)
+    for n in range(2, order + 1):
+        for gram, c in grams[n].items():
+            room[gram[:-1]] += c
+            followers[gram[:-1]].append(gram[-1])
 
     def p(word, context):
-        if (context, word) in pairs:
-            return pairs[context, word] / (room[context] + katz.SPARE)
+        if not context:
+            return left[1][word,] / (total + 1) if (word,) in left[1] else unknown
+        if (*context, word) in left[len(context) + 1]:
+            return left[len(context) + 1][(*context, word)] / (room[context] + katz.SPARE)
+        return weight(context) * p(word, context[1:])
+
+    @cache
+    def weight(context):
         if context not in room:
-            return single.get(word, unknown)
-        left = 1 - sum(pairs[context, w] for w in followers[context]) / (room[context] + katz.SPARE)
-        return left / (1 - sum(single[w] for w in followers[context])) * single.get(word, unknown)
+            return 1
+        seen = followers[context]
+        return (1 - sum(p(w, context) for w in seen)) / (1 - sum(p(w, context[1:]) for w in seen))
 
-    return p, one, room
+    return p, Counter({w: c for (w,), c in grams[1].items()}), room
 
 
 def walks():
@@ -54,28 +62,44 @@ def walks():
     return rows
 
 
-@pytest.mark.parametrize("block,part", [(3_000_000, 250_000), (500, 100)])
-def test_scores_equal_a_plain_model(spark, monkeypatch, block, part):
+@pytest.mark.parametrize("order,block,part", [
+    (2, 3_000_000, 250_000), (2, 500, 100), (3, 3_000_000, 250_000), (3, 500, 100), (1, 500, 100), (4, 500, 100)])
+def test_scores_equal_a_plain_model(spark, monkeypatch, order, block, part):
     monkeypatch.setattr(katz, "BLOCK_TOKENS", block)
     monkeypatch.setattr(katz, "PART_GRAMS", part)
     rows = walks()
     df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
-    got = {r.id: r for r in katz.score(df, F.col("doc_id") % 5 != 0).collect()}
-    p, one, room = plain_model([t for i, t in rows if i % 5])
+    got = {r.id: r for r in katz.score(df, F.col("doc_id") % 5 != 0, order).collect()}
+    p, one, room = plain_model([t for i, t in rows if i % 5], order)
     total, vocabulary = sum(one.values()), len(one)
     for i, text in rows:
-        run = ["<s>", *WORD.findall(lower(text)), "</s>"]
+        run = [*WORD.findall(lower(text)), "</s>"]
+        padded = ["<s>"] * (order - 1) + run
         r = got[i]
-        assert (r.training, r.n_tokens, r.train_tokens) == (i % 5 != 0, len(run) - 1, total)
-        assert r.n_known == sum(w in one for w in run[1:])
-        assert r.base_score == pytest.approx(sum(math.log10((one[w] + 1) / (total + vocabulary + 1)) for w in run[1:]))
-        assert r.score == pytest.approx(sum(math.log10(p(w, h)) for h, w in zip(run, run[1:])))
-    for h in [*room, "never seen"]:
+        assert (r.training, r.n_tokens, r.train_tokens) == (i % 5 != 0, len(run), total)
+        assert r.n_known == sum(w in one for w in run)
+        assert r.base_score == pytest.approx(sum(math.log10((one[w] + 1) / (total + vocabulary + 1)) for w in run))
+        assert r.score == pytest.approx(sum(
+            math.log10(p(w, tuple(padded[j : j + order - 1]))) for j, w in enumerate(run)))
+    for h in [*room, ("never seen",) * (order - 1)]:
         assert sum(p(w, h) for w in [*one, None]) == pytest.approx(1)
     held_out = [r for r in got.values() if not r.training]
     assert 0 > sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_a_trained_model_scores_other_texts(spark, monkeypatch):
+    monkeypatch.setattr(katz, "PART_GRAMS", 100)
+    df = spark.createDataFrame(walks(), "doc_id long, text string")
+    held_out = F.col("doc_id") % 5 == 0
+    want = {r.id: r for r in katz.score(df, ~held_out).collect()}
+    model, _ = katz.train(katz.text_blocks(df.where(~held_out), F.lit(True)))
+    got = katz.score_others(model, df.where(held_out)).collect()
+    assert len(got) == 80
+    for r in got:
+        assert (r.n_tokens, r.n_known, r.train_tokens) == want[r.id][2:5]
+        assert (r.base_score, r.score) == pytest.approx(want[r.id][5:])
+
+
 def test_odd_rows(docs, no_docs):
     for training in (F.lit(True), F.lit(False)):
         scored = katz.score(docs, training).collect()
