@@ -1,10 +1,10 @@
 """URL filter: explicit rules first, then a tree of path templates learned per host.
 
-Every URL becomes a path in its host's tree. Variable segments (numbers, identifiers, rare
-siblings) turn into wildcards, and sibling branches whose labels do not differ beyond chance are
-merged, so that each remaining template gathers enough labelled pages to be judged. A template
-is rejected when its smoothed share of blocked pages is high. Pages that a rule decides are the
-labels; a template without any takes the share of its host, then of the corpus.
+Every URL becomes a path in its host's tree. Variable segments (numbers, identifiers) turn into
+wildcards, and sibling branches whose labels do not differ beyond chance are merged, so that each
+remaining template gathers enough labelled pages to be judged. A template is rejected when its
+smoothed share of blocked pages is high. Pages that a rule decides are the labels; a template
+without any takes the share of its host, then of the corpus.
 
 The tree is built level by level from one row per distinct (host, template, next segment), which
 each task combines before rows move; no host's pages ever meet in one task.
@@ -39,13 +39,9 @@ class UrlRule:
 
 @dataclass(frozen=True)
 class Tree:
-    """``levels``: segments a template tells apart; deeper ones belong to its last wildcard.
-    ``rare``: a sibling with a smaller share of its parent's pages counts as variable.
-    ``z``: how many standard errors two branches must differ by to stay apart.
+    """``z``: how many standard errors two branches must differ by to stay apart.
     ``strength``: labelled pages that the wider share counts as when smoothing."""
 
-    levels: int = 3
-    rare: float = 0.02
     z: float = 2.0
     strength: float = 10.0
     reject_from: float = 0.8
@@ -83,10 +79,14 @@ def _totals() -> list[Column]:
 def learn_templates(branches: DataFrame, tree: Tree = Tree()) -> DataFrame:
     """host, segments, template and rejected of every row of ``branches``: one per distinct host
     and segments, with its numbers of pages, labelled pages and blocked pages."""
-    state = branches.withColumn("template", F.lit(""))
-    for level in range(tree.levels):
+    state, level = branches.withColumn("template", F.lit("")), 0
+    while _can_split(state.where(F.size("segments") > level)):
         state = stored(_generalise(state.withColumn("segment", F.get("segments", F.lit(level))), tree)
                        .drop("segment"), "url-tree")
+        level += 1
+    # No branch can differ from its siblings any more, so all further segments are wildcards.
+    rest = F.transform(F.slice("segments", F.lit(level + 1), F.size("segments")), lambda _: F.lit(WILDCARD))
+    state = stored(state.withColumn("template", F.concat_ws("/", "template", rest)), "url-tree")
     overall = state.agg(F.sum("blocked"), F.sum("labelled")).first()
     share = (overall[0] or 0) / max(1, overall[1] or 0)
 
@@ -100,12 +100,18 @@ def learn_templates(branches: DataFrame, tree: Tree = Tree()) -> DataFrame:
     return state.join(judged, ["host", "template"]).select("host", "segments", "template", "rejected")
 
 
+def _can_split(deeper: DataFrame) -> bool:
+    """Whether a template has both blocked and allowed pages among those with a further segment."""
+    mixed = deeper.groupBy("host", "template").agg(*_totals()).where("blocked > 0 and blocked < labelled")
+    return not mixed.isEmpty()
+
+
 def _generalise(state: DataFrame, tree: Tree) -> DataFrame:
     """``state`` with every template longer by its row's next segment or a wildcard."""
     deeper = state.where("segment is not null")
     children = deeper.groupBy("host", "template", "segment").agg(*_totals())
     parents = children.groupBy("host", "template").agg(
-        *[F.sum(c).alias(f"all_{c}") for c in ("pages", "labelled", "blocked")])
+        *[F.sum(c).alias(f"all_{c}") for c in ("labelled", "blocked")])
     others = F.col("all_labelled") - F.col("labelled")
     mean = F.col("all_blocked") / F.greatest("all_labelled", F.lit(1))
     own = F.col("blocked") / F.greatest("labelled", F.lit(1))
@@ -113,10 +119,9 @@ def _generalise(state: DataFrame, tree: Tree) -> DataFrame:
     # Two shares differ when they are z standard errors apart; without labels they never do.
     error = F.sqrt(mean * (1 - mean) * (1 / F.greatest("labelled", F.lit(1)) + 1 / F.greatest(others, F.lit(1))))
     differs = (F.col("labelled") > 0) & (others > 0) & (F.abs(own - rest) > error * tree.z)
-    common = F.col("pages") >= F.col("all_pages") * tree.rare
     named = children.join(parents, ["host", "template"]).select(
         "host", "template", "segment",
-        F.when(common & differs, F.col("segment")).otherwise(WILDCARD).alias("as"))
+        F.when(differs, F.col("segment")).otherwise(WILDCARD).alias("as"))
     longer = deeper.join(named, ["host", "template", "segment"]).withColumn(
         "template", F.concat_ws("/", "template", "as")).drop("as")
     return state.where("segment is null").unionByName(longer)

@@ -120,3 +120,21 @@ def test_url_templates_learn_from_labelled_pages(spark):
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     verdicts = {urls[r.id]: r.verdict for r in url_filter.filter_urls(pages, rules).collect()}
     assert verdicts["http://h.net/ads/250"] == "block" and verdicts["http://h.net/news/250"] == "allow"
+
+
+def test_small_labelled_branches_stay_apart(spark):
+    rules = (url_filter.UrlRule("block", "h.com", "/de/"), url_filter.UrlRule("allow", "h.com", "/fr/"))
+    paths = ["de/shop"] * 18 + ["fr/news"] * 15 + ["it/shop"] * 30 + [f"s{chr(97 + i % 26)}/page" for i in range(940)]
+    pages = spark.createDataFrame([(i, f"http://h.com/{p}") for i, p in enumerate(paths)], "page_id long, url string")
+    verdicts = {paths[r.id]: r.verdict for r in url_filter.filter_urls(pages, rules).collect()}
+    assert verdicts.pop("de/shop") == "block" and set(verdicts.values()) == {"allow"}
+
+
+def test_templates_learn_at_any_depth(spark):
+    rules = (url_filter.UrlRule("block", "h.net", "/a/b/c/d/ads/1"), url_filter.UrlRule("allow", "h.net", "/a/b/c/d/news/1"))
+    urls = [f"http://h.net/a/b/c/d/{part}/{n}/x" for part in ("ads", "news") for n in range(100, 300)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {urls[r.id]: r for r in url_filter.filter_urls(pages, rules).collect()}
+    ads, news = (got[f"http://h.net/a/b/c/d/{part}/250/x"] for part in ("ads", "news"))
+    assert (ads.verdict, ads.template) == ("block", "/*/*/*/*/ads/*/*")
+    assert (news.verdict, news.template) == ("allow", "/*/*/*/*/news/*/*")
