@@ -41,9 +41,13 @@ PATTERNS = (
     # Greedy runs start where the run starts, so the length can stand in the pattern.
     Pattern("hex", r"[0-9a-f]{32,}"),
 )
-# Long strings that mix letters and digits and carry no mark of being a credential.
+# Long strings that carry no mark of being a credential: whole base64 runs with +, / or = that mix
+# upper case, lower case and digits, and otherwise runs that mix letters and digits. A base64 run
+# does not start after a dot or within a longer run, as the path of a URL does.
+BASE64 = (r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z0-9]*[+/=])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])(?=[A-Za-z+/]*[0-9])"
+          r"(?=[A-Za-z0-9+/=]{20})[A-Za-z0-9+/]++={0,2}+(?![A-Za-z0-9_=-])")
 CANDIDATE = Pattern(
-    "owned", r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])(?=[0-9_-]*[A-Za-z])[A-Za-z0-9_-]{20,}")
+    "owned", BASE64 + r"|(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])(?=[0-9_-]*[A-Za-z])[A-Za-z0-9_-]{20,}")
 # A live-looking string has at least this many different characters.
 MIN_DISTINCT_CHARACTERS = 8
 # A string that more owners than this have is a widely copied example.
