@@ -13,6 +13,7 @@ stored, by every row that has this id; an empty table gives no records; other co
 from __future__ import annotations
 
 import base64
+import hashlib
 import io
 import struct
 from collections.abc import Iterator
@@ -127,7 +128,7 @@ def write_archives(records: DataFrame, path: str, dictionary: bytes, level: int
 
 
 def _records(content: bytes) -> Iterator[dict]:
-    """The records of one archive, in order."""
+    """The records of one archive, in order; fails when a response is not the one its headers describe."""
     shared, start = None, 0
     if content[:4] == struct.pack("<I", DICTIONARY_FRAME):
         start = 8 + struct.unpack_from("<I", content, 4)[0]
@@ -144,11 +145,17 @@ def _records(content: bytes) -> Iterator[dict]:
         http, _, payload = reader.read(int(fields["Content-Length"])).partition(b"\r\n\r\n")
         reader.read(4)
         length = next(int(x.partition(b":")[2]) for x in http.split(b"\r\n") if x.startswith(b"Content-Length"))
+        digest = base64.b32decode(fields["WARC-Payload-Digest"][5:]).hex()
+        # A revisit has no payload of its own, so its headers alone tell of it.
+        if fields["WARC-Type"] == "response":
+            stated, length, digest = (length, digest), len(payload), hashlib.sha1(payload).hexdigest()
+            if stated != (length, digest):
+                raise ValueError(f"damaged payload in record {fields['WARC-Record-ID']}")
         refers_to = fields.get("WARC-Refers-To")
         yield {
             "page_id": _page_id(fields["WARC-Record-ID"]),
             "payload_bytes": length,
-            "payload_digest": base64.b32decode(fields["WARC-Payload-Digest"][5:]).hex(),
+            "payload_digest": digest,
             "record_type": fields["WARC-Type"],
             "refers_to": refers_to and _page_id(refers_to),
             "payload": payload,

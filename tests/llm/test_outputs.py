@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import huffman, packing, token_files, tokens, url_filter, warc
@@ -99,6 +100,16 @@ def test_archives_round_trip(spark):
         assert r.payload == (b"" if revisit else payload)
 
 
+def test_damaged_payloads_are_refused():
+    page = b"<p>a page</p>"
+    record = warc.record_bytes(1, "http://a/", page, hashlib.sha1(page).hexdigest(), None)
+    whole, = warc._records(zstandard.compress(record))
+    assert (whole["payload_bytes"], whole["payload"]) == (len(page), page)
+    # The page is changed on purpose, its headers are not.
+    with pytest.raises(ValueError, match="damaged payload"):
+        list(warc._records(zstandard.compress(record.replace(b"a page", b"a pagf"))))
+
+
 def test_url_filter(spark):
     rules = (url_filter.UrlRule("allow", "org", "/"), url_filter.UrlRule("block", "x.org", "/ads/"),
              url_filter.UrlRule("block", "x.org", "/t/s"))
