@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm import exact_dups, katz, mixing, near_dups, packing, quality, secrets, token_files, url_filter, warc
 from ledgerlens.llm.stored import stored
 from ledgerlens.llm.tokens import default_tokenizer, tokenised
+from ledgerlens.llm.words import words
 from ledgerlens.session import new_work_dir
 from ledgerlens.sources.tables import table_path
 
@@ -62,10 +63,21 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that the mix takes of every document."""
-    report = mixing.mix_report(read(spark, data_dir, "documents"))
-    return report.select(F.col("id").alias("doc_id"), "size", "source_size", "target",
-                         (F.col("size") * F.col("copies")).alias("taken"), "source", "rate")
+    """The words of every document in the mixed corpus."""
+    docs = read(spark, data_dir, "documents")
+    report = mixing.mix_report(docs)
+    mixed = mixing.emit_mix(docs).select(
+        F.col("doc_id").alias("id"), "source", F.size(words(F.col("text"))).cast("long").alias("size"))
+    # Rows that agree in all three are taken equally often, so they share what was emitted.
+    key = ["id", "source", "size"]
+    rows = report.select(*key, F.lit(1).alias("held"), F.lit(0).alias("emitted")).unionByName(
+        mixed.select(*key, F.lit(0).alias("held"), F.lit(1).alias("emitted")))
+    copies = rows.groupBy(*[F.col(c).alias(f"of_{c}") for c in key]).agg(
+        (F.sum("emitted") / F.sum("held")).alias("times"))
+    same = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in key]
+    return report.join(copies, same).select(
+        F.col("id").alias("doc_id"), "size", "source_size", "target",
+        F.round(F.col("size") * F.col("times")).cast("long").alias("taken"), "source", "rate")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
