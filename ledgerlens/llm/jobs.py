@@ -3,10 +3,13 @@ page or piece."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import exact_dups, katz, mixing, near_dups, packing, quality, secrets, token_files, url_filter, warc
+from ledgerlens.llm import (
+    conversation_trie, exact_dups, katz, language_id, mixing, near_dups, packing, periodic_runs, quality, secrets,
+    token_files, url_filter, warc,
+)
 from ledgerlens.llm.stored import stored
 from ledgerlens.llm.tokens import default_tokenizer, tokenised
 from ledgerlens.llm.words import words
@@ -123,3 +126,42 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     tokens = tokenised(read(spark, data_dir, "documents"), default_tokenizer(), end_id=2)
     return packing.pack_sequences(tokens, with_ids=False).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document: its periodic runs of words, the one that repeats most often, and digests of all
+    runs and of the text without their repeats."""
+    found = periodic_runs.periodic_runs(docs)
+
+    def before(a, b):
+        """Order by falling length / period, compared as whole products, then by place."""
+        more = b["length"] * a["period"] - a["length"] * b["period"]
+        place = F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["period"] - b["period"])
+        return F.signum(F.when(more != 0, more).otherwise(place)).cast("int")
+
+    best = F.get(F.array_sort("runs", before), F.lit(0))
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(F.col("id").alias("doc_id"), "runs", "collapsed", best.alias("best")).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.floor(F.col("best.length") * 1000 / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of every document; a fifth of them is held out of the training."""
+    docs = read(spark, data_dir, "documents")
+
+    def held_out(doc_id: str) -> Column:
+        return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % 5 == 0
+
+    references = language_id.learn(docs, F.when(~held_out("doc_id"), F.col("lang")))
+    return language_id.predict(docs, references).select(
+        F.col("id").alias("doc_id"), held_out("id").alias("held_out"), F.col("language").alias("lang_pred"), "score")
+
+
+def conversation_nodes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every shared opening of conversations, with what handling it once would save."""
+    trie = conversation_trie.conversation_trie(turns, conversations)
+    return conversation_trie.with_ends_digest(trie).select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved").alias("saved_tokens"),
+        "ends_sha256")
