@@ -27,10 +27,15 @@ def lookback_cutoff(as_of: dt.date, days: int) -> int:
     return d.year * 10000 + d.month * 100 + d.day
 
 
+def raw_sale_lines(lines: DataFrame) -> DataFrame:
+    """Sale lines with their copies."""
+    return lines.where(F.col("line_type") == "L")
+
+
 def sale_lines(lines: DataFrame) -> DataFrame:
     """Distinct sale lines (type ``L``) with the columns the audit needs."""
     return (
-        lines.where(F.col("line_type") == "L")
+        raw_sale_lines(lines)
         .select(*LINE_KEY, "stock_no", "sale_acct", "sale_cc")
         .distinct()
     )
@@ -72,14 +77,17 @@ def unit_lookup(units: DataFrame) -> DataFrame:
 
 def sales_with_units(
     sales: DataFrame, units: DataFrame, how: str = "left", hot_share: float | None = None,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Sale lines with the condition and salesperson of their unit (exact key match).
 
     ``hot_share`` set: stock numbers holding at least that share of the sale lines are joined
-    through a broadcast instead of landing in one shuffle partition.
+    through a broadcast instead of landing in one shuffle partition. They are counted on
+    ``counted`` if given: the raw sale lines, whose copies need not be removed for that.
     """
     lookup = unit_lookup(units)
-    hot = hot_key_values(sales.select(*UNIT_KEY), UNIT_KEY, hot_share) if hot_share else []
+    rows = sales if counted is None else counted
+    hot = hot_key_values(rows.select(*UNIT_KEY), UNIT_KEY, hot_share) if hot_share else []
     joined = skew_split_join(sales, lookup, UNIT_KEY, how, hot)
     return joined.select(*sales.columns, "unit_condition", "salesperson")
 
@@ -103,13 +111,7 @@ def audit_partners(
     One row per distinct sale line, keyed by segment, with the partner's own columns renamed
     so they sit beside the trade line's.
     """
-    sales = sale_lines(lines)
-    lookup = unit_lookup(units)
-    hot = []
-    if hot_share:
-        raw = lines.where(F.col("line_type") == "L").select(*UNIT_KEY)
-        hot = hot_key_values(raw, UNIT_KEY, hot_share)
-    with_units = skew_split_join(sales, lookup, UNIT_KEY, "inner", hot)
+    with_units = sales_with_units(sale_lines(lines), units, "inner", hot_share, raw_sale_lines(lines))
     enriched = expected_accounts(with_units, rules, "inner")
     return enriched.select(
         *SEGMENT_KEY,

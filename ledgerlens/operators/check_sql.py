@@ -5,7 +5,9 @@ answer (sketches, samples, free wording, streams) have no entry; their tests che
 other means.
 """
 
-from ledgerlens.operators import analysis_sql, audit_sql, checks_sql, journal_sql, repair_sql, routing_sql, rules_sql
+from ledgerlens.operators import (
+    analysis_sql, audit_sql, chains, checks_sql, conflicts, journal_sql, repair_sql, routing_sql, rules_sql, serials, stored_lines,
+)
 
 CHECK_SQL = {
     "sales_with_units": audit_sql.SALES_WITH_UNITS_SQL,
@@ -61,6 +63,10 @@ CHECK_SQL = {
     "sale_lines": audit_sql.SALE_LINES_SQL,
     "account_mismatches": audit_sql.ACCOUNT_MISMATCHES_SQL,
     "complete_recipients": routing_sql.COMPLETE_RECIPIENTS_SQL,
+    "write_back_corrections": stored_lines.WRITE_BACK_CORRECTIONS_SQL,
+    "edit_conflicts": conflicts.EDIT_CONFLICTS_SQL,
+    "closest_stock_numbers": serials.CLOSEST_STOCK_NUMBERS_SQL,
+    "trade_chains": chains.TRADE_CHAINS_SQL,
     "stream_merge_line_changes": journal_sql.MERGE_LINE_CHANGES_SQL,
     "stream_change_counts": journal_sql.CHANGE_COUNTS_SQL,
     "stream_audit_findings": journal_sql.FINDINGS_AFTER_JOURNAL_SQL,

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import expressions as X
 from ledgerlens.operators.ordering import positions_within_groups, sorted_runs
 from ledgerlens.operators.routing import (
-    complete_recipients, digest_order, recipient_directory, with_recipient,
+    complete_recipients, digest_order, present_columns, recipient_directory, with_recipient,
 )
 from ledgerlens.schemas import LINE_KEY, REPORT_COLUMNS
 
@@ -54,8 +54,9 @@ def _table_row(cells: str, colour: Column, tag: str = "td") -> Column:
 def render_rows(
     routed: DataFrame, colors: Iterable[tuple[str, str]], columns: Iterable[str] = REPORT_COLUMNS,
 ) -> DataFrame:
-    """Each routed finding as its escaped report cells and one coloured HTML table row."""
-    celled = routed.withColumn("cells", _cells(routed, columns))
+    """Each routed finding as its escaped report cells and one coloured HTML table row; columns
+    that the findings lack are left out."""
+    celled = routed.withColumn("cells", _cells(routed, present_columns(routed, columns)))
     return celled.withColumn("html_row", _table_row("cells", X.status_color("status", colors)))
 
 
@@ -66,7 +67,7 @@ def configured_report(
 
     Columns that the findings lack are left out.
     """
-    columns = [c for c in columns if c in routed.columns]
+    columns = present_columns(routed, columns)
     r = with_recipient(routed).where(F.col("recipient").isNotNull())
     rows = r.select(
         "recipient", "status", "invoice_no", *LINE_KEY[:3], *LINE_KEY[4:], "sold_unit", "sale_account",
@@ -221,7 +222,7 @@ def auditor_digests(
     ``auto_fixed`` counts the findings on pending or released invoices, or, when
     ``fixed_lines`` (line keys the repair changed) is given, the findings on those lines.
     """
-    priority = list(priority)
+    priority, columns = list(priority), present_columns(routed, columns)
     r = with_recipient(routed).where(F.col("recipient").isNotNull())
     if fixed_lines is not None:
         flagged = r.join(
@@ -258,6 +259,7 @@ def reviewer_digest(
     columns: Iterable[str] = REPORT_COLUMNS,
 ) -> DataFrame:
     """One digest of every invoiced finding for the reviewer, or no row when there are none."""
+    columns = present_columns(routed, columns)
     inv = routed.where(F.col("status") == "Invoiced").withColumn("recipient", F.lit(reviewer))
     tables = assemble_tables(render_rows(inv, colors, columns), "recipient", digest_order(priority), page_rows)
     subject = F.format_string(

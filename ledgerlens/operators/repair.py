@@ -29,8 +29,9 @@ def correction_values(
     """Per open line: partner count, distinct expected accounts and the replacement.
 
     ``hold``: a line gets a replacement only when all its partners agree on one account; other
-    lines are held. ``error``: a line whose findings name several accounts fails the job. Where
-    partners disagree but the line matches one of them, both modes leave it as it is.
+    lines are held. ``error``: the line's findings alone decide, and several accounts among them
+    fail the job. A line that matches one of two disagreeing partners has a finding with the other
+    one only, and so moves to that one's account.
     """
     opened = open_lines(findings).join(expectations, SEGMENT_KEY, "inner")
     if on_conflict == "hold":
@@ -54,7 +55,7 @@ def correction_values(
         out = (
             opened.join(per_line, LINE_KEY, "inner")
             .withColumn("_e", checked.cast("string"))
-            .withColumn("held", (F.col("n_expected") > 1) & (F.col("_n") == 1))
+            .withColumn("held", F.lit(False))
         )
     else:
         raise ValueError(f"on_conflict must be 'hold' or 'error', not {on_conflict!r}")

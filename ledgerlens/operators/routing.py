@@ -87,10 +87,14 @@ def invoiced_findings(routed: DataFrame, columns: Iterable[str] = REPORT_COLUMNS
     return routed.where(F.col("status") == "Invoiced").select(*columns)
 
 
+def present_columns(df: DataFrame, columns: Iterable[str] = REPORT_COLUMNS) -> list[str]:
+    """The configured columns that ``df`` has, in the configured order."""
+    return [c for c in columns if c in df.columns]
+
+
 def report_columns(df: DataFrame, columns: Iterable[str] = REPORT_COLUMNS) -> DataFrame:
-    """The configured columns that exist, in the configured order."""
-    present = set(df.columns)
-    return df.select(*[c for c in columns if c in present])
+    """``df`` with the configured columns that exist, in the configured order."""
+    return df.select(*present_columns(df, columns))
 
 
 def findings_for_recipient(routed: DataFrame, recipient: str) -> DataFrame:

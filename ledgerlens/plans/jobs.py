@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import analysis, audit as A, checks, digests, history, journal, repair, risk, routing, rules
+from ledgerlens.operators import (
+    analysis, audit as A, chains, change_points, checks, conflicts, digests, history, journal, repair, risk, routing, rules,
+    serials, stored_lines,
+)
 from ledgerlens.plans import reconcile
 from ledgerlens.schemas import FINDINGS, INVOICE_KEY, LINE_COLUMNS, LINE_KEY, SEGMENT_KEY, UNIT_KEY
 from ledgerlens.settings import (
@@ -73,7 +76,8 @@ def _store_findings(spark: SparkSession, findings: DataFrame, store_dir: str | N
 def sales_with_units(spark: SparkSession, data_dir: str, settings: S = DEFAULT_SETTINGS) -> DataFrame:
     """Every distinct sale line with its unit's condition and salesperson (NULL without a unit)."""
     i = _inputs(spark, data_dir)
-    return A.sales_with_units(A.sale_lines(i.lines), i.units, "left", settings.hot_key_share)
+    return A.sales_with_units(
+        A.sale_lines(i.lines), i.units, "left", settings.hot_key_share, A.raw_sale_lines(i.lines))
 
 
 def sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,8 +119,7 @@ def pair_trades_with_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def expected_accounts(spark: SparkSession, data_dir: str, settings: S = DEFAULT_SETTINGS) -> DataFrame:
     """Per sale line: rule key, sold type and the account its trade-ins should carry."""
     i = _inputs(spark, data_dir)
-    su = A.sales_with_units(A.sale_lines(i.lines), i.units, "left", settings.hot_key_share)
-    return A.expected_accounts(su, i.rules, "left").select(
+    return A.expected_accounts(sales_with_units(spark, data_dir, settings), i.rules, "left").select(
         *LINE_KEY, "rule_key", "sold_type", "expected_account"
     )
 
@@ -204,6 +207,22 @@ def repair_to_fixed_point(
     )
 
 
+def trade_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every invoiced sale with the sale that its chain of trade-ins started from."""
+    i = _inputs(spark, data_dir)
+    return chains.trade_chains(i.lines, i.headers)
+
+
+def closest_stock_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock number of every machine counted in the yards, slips in its serial number allowed for."""
+    return serials.closest_stock_numbers(read_table(spark, data_dir, "yard_counts"), read_table(spark, data_dir, "units"))
+
+
+def miscoding_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods with a steady share of miscoded trade lines, per branch."""
+    return change_points.miscoding_change_points(read_table(spark, data_dir, "past_audits"))
+
+
 def correction_journal_summary(spark: SparkSession, data_dir: str, settings: S = DEFAULT_SETTINGS) -> DataFrame:
     """Corrected lines per branch and account move."""
     i = _inputs(spark, data_dir)
@@ -424,17 +443,53 @@ def dedupe_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return journal.dedupe_line_changes(read_table(spark, data_dir, "line_changes"))
 
 
+def _merged_lines(spark: SparkSession, data_dir: str, base: str) -> VersionedTable:
+    """The stored lines table with the folder's journal merged in; created from its extract if new."""
+    table = VersionedTable(spark, f"{base}/current_lines")
+    new = table.latest_version() is None
+    stored = stored_lines.from_snapshot(read_table(spark, data_dir, "invoice_lines")) if new else table.read()
+    table.write(stored_lines.upsert_changes(stored, read_table(spark, data_dir, "line_changes")))
+    return table
+
+
 def merge_line_changes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Current lines, stored as a new version of the lines table with the last applied change."""
-    lines = read_table(spark, data_dir, "invoice_lines")
-    changes = read_table(spark, data_dir, "line_changes")
+    """Current lines: the journal merged into the stored lines table, as a new version of it.
+
+    Every stored line keeps the ``change_id`` that it was last changed by, and the highest one is
+    recorded beside the table. Journals may be merged in any order and more than once.
+    """
     base = store_dir or new_work_dir(spark, "store")
-    table = VersionedTable(spark, f"{base}/current_lines")
-    version = table.write(journal.merge_line_changes(lines, changes))
-    changes.agg(F.max("change_id").alias("last_change_id")).withColumn(
-        "lines_version", F.lit(version)
+    table = _merged_lines(spark, data_dir, base)
+    table.read().agg(F.max("last_change_id").alias("last_change_id")).withColumn(
+        "lines_version", F.lit(table.latest_version())
     ).write.mode("overwrite").parquet(f"{base}/current_lines_applied")
-    return table.read()
+    return stored_lines.current_lines(table.read())
+
+
+def write_back_corrections(
+    spark: SparkSession, data_dir: str, settings: S = DEFAULT_SETTINGS, store_dir: str | None = None,
+) -> DataFrame:
+    """Write the audit's corrections into lines that were edited since; what no longer fits stays as edited.
+
+    Returns what became of every correction. Those not applied are also stored for review.
+    """
+    base = store_dir or new_work_dir(spark, "store")
+    i = _inputs(spark, data_dir)
+    # The corrections are read more than once, and must not be audited twice.
+    repair.change_set(i.lines, _corrections(i, settings)).write.mode("overwrite").parquet(f"{base}/corrections")
+    table = _merged_lines(spark, data_dir, base)
+    stored = table.read()
+    stored_lines.correction_outcomes(spark.read.parquet(f"{base}/corrections"), i.lines, stored) \
+        .write.mode("overwrite").parquet(f"{base}/correction_outcomes")
+    written = spark.read.parquet(f"{base}/correction_outcomes")
+    table.write(stored_lines.write_accounts(stored, written))
+    written.where("outcome <> 'applied'").write.mode("overwrite").parquet(f"{base}/corrections_to_review")
+    return written
+
+
+def edit_conflicts(spark: SparkSession, data_dir: str, js: JournalSettings = DEFAULT_JOURNAL) -> DataFrame:
+    """Edits by different users to one segment within minutes of each other."""
+    return conflicts.edit_conflicts(read_table(spark, data_dir, "line_changes"), js.conflict_within_seconds)
 
 
 def validate_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -506,7 +561,8 @@ def findings_history(
 ) -> DataFrame:
     """Successive audit-and-repair runs side by side: which findings repeat, and which age out.
 
-    Each run's findings are stored under its date; storing a run again replaces only its own.
+    Each run's findings are stored under its date, with a row of NULLs that stands for the run
+    itself. Storing a run again therefore replaces its own findings, even by none, and no others.
     """
     i = _inputs(spark, data_dir)
     runs = history.weekday_runs(calendar.first, calendar.last, calendar.at)
@@ -514,10 +570,13 @@ def findings_history(
         i.lines, i.changes, i.headers, i.units, i.rules, runs, settings.lookback_days, settings.hot_key_share,
     )
     path = f"{store_dir or new_work_dir(spark, 'store')}/findings_by_run"
+    made = spark.createDataFrame([(r.date(),) for r in runs], "run_date date")
+    found = found.unionByName(made, allowMissingColumns=True)
     found.hint("rebalance", "run_date").write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("run_date").parquet(path)
-    stored = spark.read.schema(found.schema).parquet(path).where(F.col("run_date").between(calendar.first, calendar.last))
+    stored = spark.read.schema(found.schema).parquet(path).where(
+        F.col("company").isNotNull() & F.col("run_date").between(calendar.first, calendar.last))
     return history.findings_history(stored, runs, settings.lookback_days)
 
 

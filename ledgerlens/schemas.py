@@ -44,6 +44,12 @@ LINE_CHANGES = _struct(
     *_LINE_KEY_FIELDS, *_LINE_VALUE_FIELDS,
 )
 
+PAST_AUDITS = _struct(
+    ("audit_id", _L), ("audited_on", _D), ("branch", _S), ("salesperson", _S), ("sale_cc", _S),
+    ("unit_condition", _S), ("current_account", _S), ("expected_account", _S),
+)
+YARD_COUNTS = _struct(("count_id", _L), ("counted_on", _D), ("company", _S), ("branch", _S), ("serial_no", _S))
+
 TABLE_SCHEMAS = {
     "invoice_lines": INVOICE_LINES,
     "invoice_headers": INVOICE_HEADERS,
@@ -51,6 +57,8 @@ TABLE_SCHEMAS = {
     "account_rules": ACCOUNT_RULES,
     "routing_rules": ROUTING_RULES,
     "line_changes": LINE_CHANGES,
+    "past_audits": PAST_AUDITS,
+    "yard_counts": YARD_COUNTS,
 }
 
 # The twelve columns an auditor sees in a digest, in display order.

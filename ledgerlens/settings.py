@@ -87,6 +87,8 @@ class JournalSettings:
     as_of_time: dt.datetime = dt.datetime(2026, 7, 8, 0, 0, 0, tzinfo=dt.timezone.utc)
     # Entries reaching the lake later than this are reported as late.
     late_after_seconds: int = 3600
+    # Edits of one segment by different users within this time are conflicts.
+    conflict_within_seconds: int = 1800
 
 
 DEFAULT_JOURNAL = JournalSettings()

@@ -1,13 +1,10 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from ledgerlens.session import build_session
 
-TABLES = ["invoice_lines", "invoice_headers", "units", "account_rules", "routing_rules", "line_changes"]
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -38,13 +35,3 @@ def small_dir(data_root) -> str:
 def odd_dir(data_root) -> str:
     # The odd tables sit beside the scale folders.
     return table_dir(data_root, "odd")
-
-
-def duck(data_dir: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        con.execute(
-            f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')"
-        )
-    return con

@@ -5,8 +5,7 @@ import pytest
 from ledgerlens.operators.check_sql import CHECK_SQL
 from ledgerlens.plans import jobs
 
-from conftest import duck
-from util import bag
+from util import bag, duck
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])

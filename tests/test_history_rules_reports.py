@@ -57,6 +57,22 @@ def test_storing_a_run_again_replaces_only_its_own_findings(spark, small_dir):
     assert bag(jobs.findings_history(spark, small_dir, calendar=WEEK, store_dir=store).collect()) == whole
 
 
+def test_a_rerun_without_findings_leaves_none(spark, small_dir):
+    store, first = tempfile.mkdtemp(prefix="history-"), RunCalendar(WEEK.first, WEEK.first)
+    assert jobs.findings_history(spark, small_dir, calendar=first, store_dir=store).count() > 0
+    empty = tempfile.mkdtemp(prefix="no-rows-")
+    for name in ("invoice_lines", "invoice_headers", "units", "account_rules", "routing_rules", "line_changes"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").where("false").write.parquet(f"{empty}/{name}.parquet")
+    assert jobs.findings_history(spark, empty, calendar=first, store_dir=store).count() == 0
+
+
+def test_digests_leave_out_columns_that_findings_lack(spark, small_dir):
+    digest = jobs.auditor_digests(spark, small_dir, SHORT_REPORT).first().html_body
+    head, row = digest.split("</thead>")[0], digest.split("<tbody>")[1].split("</tr>")[0]
+    assert head.count("<th>") == row.count("<td>") == len(SHORT_REPORT.report_columns) - 1
+    assert "Retail" not in head
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_restated_findings_equal_two_audits_a_run(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

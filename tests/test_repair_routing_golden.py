@@ -56,7 +56,8 @@ def test_disagreement_where_one_matches(spark):
     trade = line(TRADE, allowance_acct=allowance("201")[0], allowance_cc="201")
     kw = dict(lines=[SALE, line(SALE2, sale_cc="501"), trade], units=[UNIT, UNIT2])
     assert repaired(spark, "hold", **kw)[TRADE_KEY] == allowance("201")
-    assert repaired(spark, "error", **kw)[TRADE_KEY] == allowance("201")
+    # The only finding is with the other sale line, so its account is taken.
+    assert repaired(spark, "error", **kw)[TRADE_KEY] == allowance("501")
 
 
 def test_repair_keeps_every_line_once(spark):

@@ -2,6 +2,10 @@ import datetime as dt
 import decimal
 from collections import Counter
 
+import duckdb
+
+from ledgerlens.schemas import TABLE_SCHEMAS
+
 
 def norm(v):
     if isinstance(v, float):
@@ -19,3 +23,14 @@ def norm(v):
 
 def bag(rows) -> Counter:
     return Counter(tuple(norm(x) for x in r) for r in rows)
+
+
+def duck(data_dir: str):
+    """A DuckDB connection with the tables of a folder as views."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLE_SCHEMAS:
+        con.execute(
+            f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')"
+        )
+    return con
