@@ -54,7 +54,8 @@ def periods(audits: np.ndarray, miscoded: np.ndarray, penalty: float = PENALTY)
 def _cut(days: pa.Table) -> pa.Table:
     """One branch's daily counts as its periods."""
     days = days.sort_by("day")
-    day, audits, miscoded = (days.column(c).to_numpy() for c in ("day", "audits", "miscoded"))
+    day = days.column("day").to_pylist()
+    audits, miscoded = (days.column(c).to_numpy() for c in ("audits", "miscoded"))
     found = list(periods(audits, miscoded))
     totals = np.array([[audits[a:b].sum(), miscoded[a:b].sum()] for a, b in found])
     return pa.table({
