@@ -39,7 +39,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus written as token files and read back: place, size and checksum per document."""
-    tokens = stored(tokenised(read(spark, data_dir, "documents"), default_tokenizer(), end_id=1), "tokens")
+    tokens = stored(tokenised(read(spark, data_dir, "documents"), default_tokenizer(), end_id=1,
+                              then=token_files.with_counts, schema=token_files.COUNTED), "tokens")
     path = new_work_dir(spark, "token-files")
     token_files.write_token_files(tokens, path)
     documents = stored(token_files.read_token_files(spark, path).select(
@@ -121,11 +122,20 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(F.col("id").alias("page_id"), "host", "path", "rule", "verdict", "template")
 
 
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """The documents, each with an end id, packed into training sequences."""
+    pieces = tokenised(docs, default_tokenizer(), end_id=2, then=packing.in_pieces(), schema=packing.PIECE)
+    return packing.sequences(packing.pack_sequences(pieces))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every piece of every document lies in the training sequences."""
-    tokens = tokenised(read(spark, data_dir, "documents"), default_tokenizer(), end_id=2)
-    return packing.pack_sequences(tokens, with_ids=False).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    """Where every piece of every document lies in the training sequences, as found in the sequences."""
+    sequences = stored(training_sequences(read(spark, data_dir, "documents")), "sequences")
+    placed = sequences.select("sequence_id", "ids", F.explode("documents").alias("piece")).select(
+        "sequence_id", "ids", "piece.*")
+    ids = F.substring("ids", (4 * F.col("offset") + 1).cast("int"), (4 * F.col("length")).cast("int"))
+    return placed.select(
+        "doc_id", "start", "length", F.crc32(ids).alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def run_report(docs: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.stored import stored
+from ledgerlens.llm.tokens import Step
 from ledgerlens.operators.lookups import checked_broadcast
 
 CAPACITY = 4096
@@ -49,8 +50,9 @@ def cut(tokens: int, capacity: int = CAPACITY) -> list[int]:
     return pieces
 
 
-def _pieces(tokens: DataFrame, capacity: int) -> DataFrame:
-    """All pieces with their class and their rank among the class's pieces of the same task."""
+def in_pieces(capacity: int = CAPACITY) -> Step:
+    """Cuts the documents of a task into ``PIECE`` rows, each with its class and its rank among the
+    class's pieces of the same task."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, ranks = TaskContext.get().partitionId(), Counter()
@@ -72,7 +74,7 @@ def _pieces(tokens: DataFrame, capacity: int) -> DataFrame:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-    return tokens.select("doc_id", "ids").mapInArrow(split, PIECE)
+    return split
 
 
 def _fill_rest(capacity: int):
@@ -101,11 +103,10 @@ def _fill_rest(capacity: int):
     return pack
 
 
-def pack_sequences(tokens: DataFrame, capacity: int = CAPACITY, with_ids: bool = True) -> DataFrame:
-    """One row per piece: doc_id, start, length, doc_tokens, ids_crc32, sequence_id, offset and,
-    if wanted, ids. ``tokens`` has doc_id and ids (little-endian unsigned 32-bit integers)."""
-    cut_up = _pieces(tokens, capacity).withColumn("ids_crc32", F.crc32("ids"))
-    pieces = stored(cut_up if with_ids else cut_up.drop("ids"), "pieces")
+def pack_sequences(cut_up: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """One row per piece: doc_id, start, length, doc_tokens, ids (little-endian unsigned 32-bit
+    integers), sequence_id and offset. ``cut_up`` has the pieces that ``in_pieces`` made."""
+    pieces = stored(cut_up, "pieces")
     per_task = pieces.groupBy("k", "task").agg(F.count(F.lit(1)).alias("n"))
     by_class = Window.partitionBy("k").orderBy("task")
     per_task = per_task.select(
@@ -133,8 +134,8 @@ def pack_sequences(tokens: DataFrame, capacity: int = CAPACITY, with_ids: bool =
 
 def sequences(pieces: DataFrame) -> DataFrame:
     """One row per packed sequence: sequence_id, length, ids (little-endian unsigned 32-bit
-    integers) and documents (doc_id, start, offset, length) in order."""
-    parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "start", "length", "ids")))
+    integers) and documents (doc_id, start, offset, length, doc_tokens) in order."""
+    parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "start", "length", "doc_tokens", "ids")))
     packed = pieces.groupBy("sequence_id").agg(F.sum("length").alias("length"), parts.alias("parts"))
     ids = F.aggregate("parts", F.lit(b""), lambda done, p: F.concat(done, p["ids"]))
     documents = F.transform("parts", lambda p: p.dropFields("ids"))

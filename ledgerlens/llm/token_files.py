@@ -26,23 +26,32 @@ from ledgerlens.llm.huffman import Code, code_lengths
 
 CHECKPOINT = 512
 BLOCK_BYTES = 2 << 20
+# Token ids of a file: the first as a rule, the second where the corpus would keep too few tasks busy.
+FILE_TOKENS, LEAST_FILE_TOKENS = 50_000_000, 1_000_000
 NO_ID = -(1 << 63)
 
+COUNTED = "doc_id long, ids binary, counts array<struct<id: long, n: long>>"
+_COUNTS = pa.list_(pa.struct([("id", pa.int64()), ("n", pa.int64())]))
+
+
+def with_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows (doc_id, ids) of a task, and at the end one without ids that counts all of them."""
+    total = np.zeros(0, np.int64)
+    for batch in batches:
+        ids = np.frombuffer(b"".join(batch.column("ids").to_pylist()), "<u4")
+        new = np.bincount(ids, minlength=len(total))
+        new[: len(total)] += total
+        total = new
+        yield batch.append_column("counts", pa.nulls(batch.num_rows, _COUNTS))
+    used = np.flatnonzero(total)
+    counts = [{"id": i, "n": n} for i, n in zip(used.tolist(), total[used].tolist())]
+    yield pa.RecordBatch.from_arrays(
+        [pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([counts], _COUNTS)], ["doc_id", "ids", "counts"])
+
 
 def id_counts(tokens: DataFrame) -> np.ndarray:
     """How often every token id occurs; one row per id of the vocabulary reaches the driver."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
-        for batch in batches:
-            for ids in batch.column("ids"):
-                new = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
-                new[: len(total)] += total
-                total = new
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
-
-    rows = tokens.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n")).collect()
+    rows = tokens.select(F.inline("counts")).groupBy("id").agg(F.sum("n")).collect()
     counts = np.zeros(max((r[0] for r in rows), default=0) + 1, np.int64)
     for token, n in rows:
         counts[token] = n
@@ -88,13 +97,16 @@ def _block(documents: list[tuple]) -> bytes:
 
 
 def write_token_files(tokens: DataFrame, path: str) -> None:
-    """Write ``tokens`` (doc_id, ids; a stored table, as it is read several times) under ``path``.
+    """Write ``tokens`` (a stored table of ``with_counts``, as it is read several times) under ``path``.
 
     Files take consecutive ranges of documents: their names and contents ascend by doc_id.
     """
     spark = tokens.sparkSession
-    lengths = code_lengths(id_counts(tokens))
-    files = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = id_counts(tokens)
+    lengths = code_lengths(counts)
+    tokens, total = tokens.where("ids is not null").select("doc_id", "ids"), int(counts.sum())
+    busy = min(2 * spark.sparkContext.defaultParallelism, total // LEAST_FILE_TOKENS)
+    files = max(1, busy, total // FILE_TOKENS)
     shares = [i / files for i in range(1, files)]
     bounds = tokens.select(F.percentile_approx("doc_id", shares or [0.5], 100 * files)).first()[0] or []
 
@@ -162,7 +174,9 @@ def with_corpus_start(documents: DataFrame) -> DataFrame:
     """``documents`` (file, file_start, n_tokens, ...; stored) with ``start``: the token ids of all
     documents before, over all files. The running sum has one row per file."""
     totals = documents.groupBy("file").agg(F.sum("n_tokens").alias("tokens"))
-    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    # Files are numbered, and large numbers have more digits.
+    number = F.regexp_extract("file", r"part-(\d+)[^/]*$", 1).cast("long")
+    earlier = Window.orderBy(number).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("file", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("offset"))
     return documents.join(offsets, "file").withColumn("start", F.col("offset") + F.col("file_start")).drop(
         "offset")

@@ -1,10 +1,15 @@
-"""Token ids of whole corpora, from a tokenizer file of the ``tokenizers`` library."""
+"""Token ids of whole corpora, from a tokenizer file of the ``tokenizers`` library.
+
+Defined cases: NULL texts count as empty and consist of the end id; rows with a NULL id, repeated
+rows and texts of any length are encoded like all others; an empty table gives an empty result;
+other columns play no part.
+"""
 
 from __future__ import annotations
 
 import os
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +18,24 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.words import full_text
 
-# Distinct words whose ids a Python worker remembers before it starts over.
-REMEMBERED_WORDS = 1_500_000
+# Memory that a Python worker gives to remembered words, and what a word takes besides its text and ids.
+REMEMBERED_BYTES = 128 << 20
+ENTRY_BYTES = 160
 
 # Marks that end words. An apostrophe is not among them, as it can start a token with letters.
 MARKS = string.punctuation.replace("'", "")
 
+# Letters below this have one form only, so they need no normalising besides lower case.
+PLAIN_LETTERS = "\u0250"
+
+
+def byte_symbols() -> dict[int, int]:
+    """The characters by which byte-level models write bytes: printable ones stand for themselves, the
+    others are numbered from 256 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: 256 + i for i, b in enumerate(others)}
+
 
 def default_tokenizer() -> str:
     """The word-level BPE file in the folder that TOKENIZER_DIR names."""
@@ -41,20 +58,26 @@ class WordTokenizer:
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[bytes, bytes] = {}
+        self.held = 0
+        self.symbols = byte_symbols()
         # Whether marks after a letter are always encoded on their own.
         ends = [*MARKS, *(3 * c for c in MARKS), MARKS]
         self.apart = all(self._ids("ab" + end) == self._ids("ab") + self._ids(end) for end in ends)
-        # Whether the model alone, without the steps before it, gives the ids of words of a to z.
+        # Whether the model alone, without the steps before it, gives the ids of words of letters.
         self.one_id = [i.to_bytes(self.dtype.itemsize, "little") for i in range(self.tokenizer.get_vocab_size())]
-        tried = [string.ascii_lowercase, "the", "q", "nation"]
-        self.direct = list(map(self._ids, tried)) == self._of_letters(tried)
+        tried = [string.ascii_lowercase, "the", "q", "nation", *(c + "a" for c in map(chr, range(0xDF, 0x250)) if self._plain(c))]
+        self.direct = list(map(self._ids, tried)) == self._of_letters([t.encode() for t in tried])
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
-    def _of_letters(self, words: list[str]) -> list[bytes]:
-        tokenize, one_id = self.tokenizer.model.tokenize, self.one_id
-        return [b"".join([one_id[token.id] for token in tokenize(word)]) for word in words]
+    @staticmethod
+    def _plain(word: str) -> bool:
+        return word.isalpha() and word == word.lower() and max(word) < PLAIN_LETTERS
+
+    def _of_letters(self, words: list[bytes]) -> list[bytes]:
+        tokenize, one_id, symbols = self.tokenizer.model.tokenize, self.one_id, self.symbols
+        return [b"".join([one_id[token.id] for token in tokenize(word.decode("latin-1").translate(symbols))]) for word in words]
 
     def _learn(self, new: set[bytes]) -> None:
         """Ids of many words; a word that ends in marks has those of its stem, then of the marks."""
@@ -64,8 +87,8 @@ class WordTokenizer:
             if len(stem) < len(word) and stem[-1:].isalpha():
                 marked[word] = stem, word[len(stem) :]
         rest = new.difference(marked).union(*marked.values()).difference(self.known)
-        letters = list(filter(bytes.isalpha, rest)) if self.direct else []
-        self.known.update(zip(letters, self._of_letters([w.decode() for w in letters])))
+        letters = [w for w in rest if w.isalpha() or self._plain(w.decode())] if self.direct else []
+        self.known.update(zip(letters, self._of_letters(letters)))
         self._encode_words(list(rest.difference(letters)))
         for word, (stem, end) in marked.items():
             self.known[word] = self.known[stem] + self.known[end]
@@ -85,17 +108,28 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian integers of ``dtype``."""
+        if self.held > REMEMBERED_BYTES:
+            self.known.clear()
+            self.held = 0
         raw = [t.encode() for t in texts]
         whole = {i for i, t in enumerate(raw) if any(s in t for s in self.special)}
         split = [[] if i in whole else t.lower().split() for i, t in enumerate(raw)]
-        new = set().union(*split).difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known.clear()
-            new = set().union(*split)
-        self._learn(new)
-        known = self.known
-        return [self._ids(texts[i]) if i in whole else b"".join(map(known.__getitem__, ws))
-                for i, ws in enumerate(split)]
+        found = [list(map(self.known.get, words)) for words in split]
+        gaps = [(ids, i, words[i]) for ids, words in zip(found, split) for i in _places(ids, None)]
+        before = len(self.known)
+        self._learn(new := {word for _, _, word in gaps})
+        self.held += (len(self.known) - before) * ENTRY_BYTES + 2 * sum(map(len, new))
+        for ids, i, word in gaps:
+            ids[i] = self.known[word]
+        return [self._ids(texts[i]) if i in whole else b"".join(ids) for i, ids in enumerate(found)]
+
+
+def _places(values: list, wanted: object) -> Iterator[int]:
+    """Where ``wanted`` stands in a list."""
+    at = -1
+    for _ in range(values.count(wanted)):
+        at = values.index(wanted, at + 1)
+        yield at
 
 
 _loaded: dict[str, WordTokenizer] = {}
@@ -121,10 +155,16 @@ def slices(texts: pa.Array, max_bytes: int = 4 << 20) -> Iterator[tuple[int, lis
         yield start, part
 
 
-def tokenised(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_id",
-              text_col: str = "text") -> DataFrame:
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def tokenised(docs: DataFrame, tokenizer: str, end_id: int, then: Step = iter, schema: str = "doc_id long, ids binary",
+              id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """doc_id and ids: all token ids of the whole text and the end id, as little-endian unsigned
-    32-bit integers. NULL text counts as empty."""
+    32-bit integers.
+
+    ``then`` takes these rows on in the same Python worker and gives rows of ``schema``.
+    """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loaded = load_tokenizer(tokenizer)
@@ -137,4 +177,4 @@ def tokenised(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_i
                     ["doc_id", "ids"])
 
     rows = docs.select(docs[id_col].cast("long").alias("doc_id"), full_text(docs[text_col]).alias("text"))
-    return rows.mapInArrow(encode, "doc_id long, ids binary")
+    return rows.mapInArrow(lambda batches: then(encode(batches)), schema)

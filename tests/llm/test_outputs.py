@@ -1,7 +1,6 @@
 """Token files, packing and archives by exact round trip; URL filter by hand."""
 
 import hashlib
-import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -31,6 +30,10 @@ def encoded(docs):
     return stored(tokens.tokenised(docs, tokens.default_tokenizer(), 1), "test-tokens")
 
 
+def counted(encoded):
+    return stored(encoded.mapInArrow(token_files.with_counts, token_files.COUNTED), "test-counted")
+
+
 def test_tokens_equal_the_tokenizer(encoded):
     from tokenizers import Tokenizer
 
@@ -46,24 +49,46 @@ def test_tokens_equal_the_tokenizer(encoded):
 
 def test_token_files_round_trip(spark, encoded):
     path = new_work_dir(spark, "test-files")
-    token_files.write_token_files(encoded, path)
+    token_files.write_token_files(counted(encoded), path)
     back = stored(token_files.read_token_files(spark, path).withColumn("n_tokens", F.octet_length("ids") / 4), "back")
     got = token_files.with_corpus_start(back).orderBy("start").collect()
     want = sorted(((r.doc_id is not None, r.doc_id or 0, bytes(r.ids)) for r in encoded.collect()))
     assert [(r.doc_id is not None, r.doc_id or 0, bytes(r.ids)) for r in got] == want
     assert [r.start for r in got] == np.cumsum([0] + [len(w[2]) // 4 for w in want])[:-1].tolist()
     empty = new_work_dir(spark, "test-files")
-    token_files.write_token_files(encoded.where("false"), empty)
+    token_files.write_token_files(counted(encoded.where("false")), empty)
     assert token_files.read_token_files(spark, empty).count() == 0
 
 
+def test_files_are_ordered_by_number(spark):
+    names = [f"/x/part-{n}-a.txt" for n in ("00002", "99999", "100000")]
+    rows = spark.createDataFrame([(f, 0, 5) for f in names], "file string, file_start long, n_tokens long")
+    assert [r.start for r in token_files.with_corpus_start(rows).orderBy("start").collect()] == [0, 5, 10]
+    got = {r.file: r.start for r in token_files.with_corpus_start(rows).collect()}
+    assert [got[f] for f in names] == [0, 5, 10]
+
+
+def test_words_are_forgotten_when_they_take_too_much_memory(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 2000)
+    loaded = tokens.WordTokenizer(tokens.default_tokenizer())
+    texts = [f"some words {n} again élan{n}" for n in range(60)]
+    got = [np.frombuffer(ids, loaded.dtype).tolist() for t in texts for ids in loaded.encode([t])]
+    assert got == [loaded.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert loaded.held < 4000
+
+
 def test_packing_places_every_id_once(spark):
     sizes = [1, 2, 63, 64, 65, 1365, 2047, 2048, 2049, 4095, 4096, 4097, 9000] * 9
     rows = [(i, np.arange(n, dtype="<u4").tobytes()) for i, n in enumerate(sizes)]
-    pieces = stored(packing.pack_sequences(spark.createDataFrame(rows, "doc_id long, ids binary").repartition(5)), "p")
+
+    def packed(rows):
+        tokens = spark.createDataFrame(rows, "doc_id long, ids binary").repartition(5)
+        return packing.pack_sequences(tokens.mapInArrow(packing.in_pieces(), packing.PIECE))
+
+    pieces = stored(packed(rows), "p")
     cover, filled = defaultdict(list), defaultdict(list)
     for r in pieces.collect():
-        assert r.ids == rows[r.doc_id][1][4 * r.start : 4 * (r.start + r.length)] and r.ids_crc32 == zlib.crc32(r.ids)
+        assert r.ids == rows[r.doc_id][1][4 * r.start : 4 * (r.start + r.length)]
         cover[r.doc_id].append((r.start, r.length))
         filled[r.sequence_id].append((r.offset, r.length))
     for spans, limits in ((cover, dict(enumerate(sizes))), (filled, None)):
@@ -76,7 +101,7 @@ def test_packing_places_every_id_once(spark):
     assert len(filled) <= 1.04 * sum(sizes) / packing.CAPACITY + 1
     whole = packing.sequences(pieces).collect()
     assert sum(len(r.ids) for r in whole) == 4 * sum(sizes)
-    assert packing.pack_sequences(spark.createDataFrame([], "doc_id long, ids binary")).count() == 0
+    assert packed([]).count() == 0
 
 
 def test_archives_round_trip(spark):
