@@ -9,9 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.llm import exact_dups, mixing, near_dups, packing, quality
+from ledgerlens.llm import exact_dups, jobs, mixing, near_dups, quality
 from ledgerlens.llm.stored import stored
-from ledgerlens.llm.tokens import default_tokenizer, tokenised
 from ledgerlens.sources.tables import table_path
 
 
@@ -37,7 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Training sequences: sequence_id, length, ids and the documents they hold."""
-    return packing.sequences(packing.pack_sequences(tokenised(docs, default_tokenizer(), end_id=2)))
+    return jobs.training_sequences(docs)
 
 
 STAGES = [
