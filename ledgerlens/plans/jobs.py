@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import (
-    analysis, audit as A, chains, change_points, checks, conflicts, digests, history, journal, repair, risk, routing, rules,
+    analysis, audit as A, chains, change_points, checks, conflicts, dependencies, digests, history, journal, repair, risk, routing, rules,
     serials, stored_lines,
 )
 from ledgerlens.plans import reconcile
@@ -223,6 +223,12 @@ def miscoding_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_points.miscoding_change_points(read_table(spark, data_dir, "past_audits"))
 
 
+def account_dependencies(spark: SparkSession, data_dir: str, settings: S = DEFAULT_SETTINGS) -> DataFrame:
+    """For every number of traits of a deal, those that best explain the accounts in use."""
+    return dependencies.account_dependencies(
+        read_table(spark, data_dir, "invoice_lines"), read_table(spark, data_dir, "units"), settings.hot_key_share)
+
+
 def correction_journal_summary(spark: SparkSession, data_dir: str, settings: S = DEFAULT_SETTINGS) -> DataFrame:
     """Corrected lines per branch and account move."""
     i = _inputs(spark, data_dir)
