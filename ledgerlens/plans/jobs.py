@@ -25,6 +25,7 @@ from ledgerlens.session import new_work_dir
 from ledgerlens.operators.lookups import checked_broadcast
 from ledgerlens.sources.storage import VersionedTable, create_table
 from ledgerlens.sources.tables import AuditInputs, read_table, scan_invoice_tables, table_path
+from ledgerlens.streaming import activity_stream as activity
 from ledgerlens.streaming import journal_stream as streams
 
 S = AuditSettings
@@ -642,6 +643,24 @@ def stream_audit_findings(
     return streams.current_findings(spark, f"{base}/state")
 
 
+def live_branch_totals(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Each branch's invoices, sales and trade-ins, kept current while journal entries stream in."""
+    base = store_dir or new_work_dir(spark, "stream")
+    activity.start_totals_stream(
+        _journal_source(spark, data_dir), read_table(spark, data_dir, "invoice_lines"), f"{base}/state", f"{base}/checkpoint")
+    return activity.current_totals(spark, f"{base}/state")
+
+
+def editing_sessions(
+    spark: SparkSession, data_dir: str, js: JournalSettings = DEFAULT_JOURNAL, store_dir: str | None = None,
+) -> DataFrame:
+    """Users' working sessions from the journal stream; late entries extend and join them."""
+    base = store_dir or new_work_dir(spark, "stream")
+    activity.start_sessions_stream(
+        _journal_source(spark, data_dir), js.session_gap_seconds, f"{base}/state", f"{base}/checkpoint")
+    return activity.current_sessions(spark, f"{base}/state")
+
+
 # ---------------------------------------------------------------- analysis
 
 def findings_by_branch_status(spark: SparkSession, data_dir: str, settings: S = DEFAULT_SETTINGS) -> DataFrame:

@@ -89,6 +89,8 @@ class JournalSettings:
     late_after_seconds: int = 3600
     # Edits of one segment by different users within this time are conflicts.
     conflict_within_seconds: int = 1800
+    # A longer pause between a user's edits starts a new session.
+    session_gap_seconds: int = 1800
 
 
 DEFAULT_JOURNAL = JournalSettings()

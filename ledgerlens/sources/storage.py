@@ -75,17 +75,23 @@ class VersionedTable:
                     out.append(int(name[2:]))
         return sorted(out)
 
-    def latest_version(self) -> int | None:
-        v = self._versions()
+    def latest_version(self, before: int | None = None) -> int | None:
+        """The newest committed version, or the newest one below ``before``."""
+        v = [n for n in self._versions() if before is None or n < before]
         return v[-1] if v else None
 
     def version_path(self, version: int) -> str:
         return f"{self.path}/v={version:06d}"
 
-    def write(self, df: DataFrame) -> int:
-        """Store ``df`` as the next version, replacing what readers see once it is committed."""
-        latest = self.latest_version()
-        version = 0 if latest is None else latest + 1
+    def write(self, df: DataFrame, version: int | None = None) -> int:
+        """Store ``df`` as the next version, replacing what readers see once it is committed.
+
+        A stream numbers its versions itself: a repeated batch then writes its version again, and
+        must not read it.
+        """
+        if version is None:
+            latest = self.latest_version()
+            version = 0 if latest is None else latest + 1
         out = conform(df, self.schema) if self.schema is not None else df
         out.write.mode("overwrite").parquet(self.version_path(version))
         return version

@@ -9,6 +9,8 @@ entries and replays give the same final table as one pass over the whole journal
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,7 +20,7 @@ from ledgerlens.operators import journal
 from ledgerlens.operators.lookups import checked_broadcast
 from ledgerlens.schemas import FINDINGS, LINE_CHANGES, LINE_COLUMNS, SEGMENT_KEY
 from ledgerlens.settings import AuditSettings
-from ledgerlens.sources.storage import conform, is_committed, is_folder, list_children
+from ledgerlens.sources.storage import VersionedTable, conform, is_committed, is_folder, list_children
 
 
 def journal_stream(
@@ -43,15 +45,15 @@ def stored_journal_stream(spark: SparkSession, path: str) -> DataFrame:
     return journal_stream(spark, folder, name)
 
 
-def _batch_path(root: str, batch_id: int) -> str:
+def batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id:012d}"
 
 
-def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
-    """All committed batch folders under ``root`` with their ``batch_id``; None when empty."""
+def read_batches(spark: SparkSession, root: str, schema=None, after: int = -1) -> DataFrame | None:
+    """All committed folders of batches later than ``after`` with their ``batch_id``; None when empty."""
     done = [
         n for n in list_children(spark, root)
-        if n.startswith("batch_id=") and is_committed(spark, f"{root}/{n}")
+        if n.startswith("batch_id=") and int(n[9:]) > after and is_committed(spark, f"{root}/{n}")
     ]
     if not done:
         return None
@@ -61,7 +63,7 @@ def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame | Non
     return reader.parquet(*[f"{root}/{n}" for n in sorted(done)])
 
 
-def _run(query_builder, trigger_once: bool) -> StreamingQuery:
+def run_stream(query_builder, trigger_once: bool) -> StreamingQuery:
     q = query_builder.trigger(availableNow=True).start() if trigger_once else query_builder.start()
     if trigger_once:
         q.awaitTermination()
@@ -71,25 +73,37 @@ def _run(query_builder, trigger_once: bool) -> StreamingQuery:
 # ---------------------------------------------------------------- merge the journal into the lines
 
 def start_merge_stream(
-    stream: DataFrame, state_dir: str, checkpoint_dir: str, trigger_once: bool = True,
+    stream: DataFrame, state_dir: str, checkpoint_dir: str, trigger_once: bool = True, fold_every: int = 16,
 ) -> StreamingQuery:
-    """Apply journal batches: per batch, the latest entry of each line key is stored."""
+    """Apply journal batches: per batch, the latest entry of each line key is stored.
+
+    Every ``fold_every`` batches, what they hold is folded into one table of latest entries, so
+    readers combine that table with a bounded number of batches. The largest ``change_id`` of a line
+    decides, so an entry that is folded twice changes nothing.
+    """
     applied = f"{state_dir}/applied"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         latest = journal.latest_changes(batch)
-        latest.write.mode("overwrite").parquet(_batch_path(applied, batch_id))
+        latest.write.mode("overwrite").parquet(batch_path(applied, batch_id))
+        if (batch_id + 1) % fold_every == 0:
+            known = applied_latest(batch.sparkSession, state_dir, before=batch_id)
+            VersionedTable(batch.sparkSession, f"{state_dir}/folded").write(known, batch_id)
 
     builder = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
-    return _run(builder, trigger_once)
+    return run_stream(builder, trigger_once)
 
 
-def applied_latest(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """Per line key, the latest applied entry over all batches."""
-    batches = read_batches(spark, f"{state_dir}/applied")
-    if batches is None:
-        return None
-    return journal.latest_changes(batches.drop("batch_id"))
+def applied_latest(spark: SparkSession, state_dir: str, before: int | None = None) -> DataFrame | None:
+    """Per line key, the latest applied entry over all batches; the folded table read is from a batch
+    earlier than ``before``."""
+    folded = VersionedTable(spark, f"{state_dir}/folded")
+    last = folded.latest_version(before)
+    batches = read_batches(spark, f"{state_dir}/applied", after=-1 if last is None else last)
+    parts = [] if batches is None else [batches.drop("batch_id")]
+    if last is not None:
+        parts.append(folded.read(last))
+    return journal.latest_changes(reduce(DataFrame.unionByName, parts)) if parts else None
 
 
 def current_lines(spark: SparkSession, lines: DataFrame, state_dir: str) -> DataFrame:
@@ -117,19 +131,19 @@ def start_change_counts_stream(
         hour = F.date_trunc("hour", "entry_ts")
         seen = batch.select("change_id", "op", hour.alias("window_start"), F.to_date(hour).alias("day")).distinct()
         seen.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day").parquet(
-            _batch_path(entries, batch_id))
+            batch_path(entries, batch_id))
         spark = batch.sparkSession
-        new = spark.read.parquet(_batch_path(entries, batch_id))
+        new = spark.read.parquet(batch_path(entries, batch_id))
         hours = checked_broadcast(new.select("day", "window_start").distinct())
         known = read_batches(spark, entries)
         if known is None or "day" not in known.columns:  # only empty batches so far
             return
         counts = known.join(hours, ["day", "window_start"], "left_semi").groupBy("window_start", "op").agg(
             F.count_distinct("change_id").alias("changes"))
-        counts.write.mode("overwrite").parquet(_batch_path(out, batch_id))
+        counts.write.mode("overwrite").parquet(batch_path(out, batch_id))
 
     builder = stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint_dir)
-    return _run(builder, trigger_once)
+    return run_stream(builder, trigger_once)
 
 
 def change_counts(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -169,19 +183,19 @@ def start_findings_stream(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         journal.latest_changes(journal.without_text(batch)).write.mode("overwrite").parquet(
-            _batch_path(applied, batch_id))
+            batch_path(applied, batch_id))
         segs = batch.select(*SEGMENT_KEY).distinct()
-        segs.write.mode("overwrite").parquet(_batch_path(touched, batch_id))
-        segs = checked_broadcast(spark.read.parquet(_batch_path(touched, batch_id)))
+        segs.write.mode("overwrite").parquet(batch_path(touched, batch_id))
+        segs = checked_broadcast(spark.read.parquet(batch_path(touched, batch_id)))
         latest = journal.latest_changes(
             read_batches(spark, applied).drop("batch_id").join(segs, SEGMENT_KEY, "left_semi")
         )
         seg_lines = journal.merge_latest(lines.join(segs, SEGMENT_KEY, "left_semi"), latest)
         found = A.audit_accounts(seg_lines, headers, units, rules, settings)
-        conform(found, FINDINGS).write.mode("overwrite").parquet(_batch_path(redone, batch_id))
+        conform(found, FINDINGS).write.mode("overwrite").parquet(batch_path(redone, batch_id))
 
     builder = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
-    return _run(builder, trigger_once)
+    return run_stream(builder, trigger_once)
 
 
 def current_findings(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -35,15 +35,16 @@ def test_merge_stream_restart_and_replay(spark, small_dir):
     files = split_journal(spark, i.changes, 6)
     src, state, ckpt = (tempfile.mkdtemp(prefix=p) for p in ("src-", "state-", "ckpt-"))
     feed(src, files[:3])
-    streams.start_merge_stream(streams.journal_stream(spark, src), state, ckpt)
+    streams.start_merge_stream(streams.journal_stream(spark, src), state, ckpt, fold_every=3)
     # Simulate a crash after the last batch wrote its output but before it was committed.
     last = max(int(n) for n in os.listdir(f"{ckpt}/commits") if n.isdigit())
     for name in (str(last), f".{last}.crc"):
         if os.path.exists(f"{ckpt}/commits/{name}"):
             os.remove(f"{ckpt}/commits/{name}")
     feed(src, files[3:])
-    streams.start_merge_stream(streams.journal_stream(spark, src), state, ckpt)
+    streams.start_merge_stream(streams.journal_stream(spark, src), state, ckpt, fold_every=3)
     got = streams.current_lines(spark, i.lines, state)
+    assert os.listdir(f"{state}/folded")
     want = journal.merge_line_changes(i.lines, i.changes)
     assert bag(got.collect()) == bag(want.collect())
 
