@@ -130,7 +130,7 @@ def training_sequences(docs: DataFrame) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences, as found in the sequences."""
-    sequences = stored(training_sequences(read(spark, data_dir, "documents")), "sequences")
+    sequences = training_sequences(read(spark, data_dir, "documents"))
     placed = sequences.select("sequence_id", "ids", F.explode("documents").alias("piece")).select(
         "sequence_id", "ids", "piece.*")
     ids = F.substring("ids", (4 * F.col("offset") + 1).cast("int"), (4 * F.col("length")).cast("int"))

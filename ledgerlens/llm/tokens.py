@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.words import full_text
 
 # Memory that a Python worker gives to remembered words, and what a word takes besides its text and ids.
-REMEMBERED_BYTES = 128 << 20
+REMEMBERED_BYTES = 64 << 20
 ENTRY_BYTES = 160
 
 # Marks that end words. An apostrophe is not among them, as it can start a token with letters.
@@ -169,7 +169,8 @@ def tokenised(docs: DataFrame, tokenizer: str, end_id: int, then: Step = iter, s
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loaded = load_tokenizer(tokenizer)
         for batch in batches:
-            for start, texts in slices(batch.column("text")):
+            # Split texts take up to twenty times their size, hence the small slices.
+            for start, texts in slices(batch.column("text"), 1 << 20):
                 ids = [np.append(np.frombuffer(b, loaded.dtype), end_id).astype("<u4").tobytes()
                        for b in loaded.encode(texts)]
                 yield pa.RecordBatch.from_arrays(
