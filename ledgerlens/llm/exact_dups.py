@@ -16,7 +16,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.stored import stored
 from ledgerlens.llm.words import full_text, lower_ascii
+from ledgerlens.operators.lookups import checked_broadcast
 
 # A bit mask remembers which salts a text occurs with, so a long bounds them.
 SALTS = 64
@@ -84,7 +86,21 @@ def drop_copies(
     text_col: str = "text",
     normalise: Callable[[Column], Column] = lower_ascii,
 ) -> DataFrame:
-    """``docs`` with one whole row per distinct text, columns unchanged."""
+    """``docs`` with one whole row per distinct text, columns unchanged.
+
+    Texts whose digest occurs once have no copy. Only the others are compared, so most texts are not
+    moved at all where the repeated digests are few enough to go to every task.
+    """
+    digest = F.sha2(normalise(full_text(docs[text_col])), 256)
+    counted = docs.select(digest.alias("digest")).groupBy("digest").agg(F.count(F.lit(1)).alias("copies"))
+    repeated = stored(counted.where("copies > 1").select("digest"), "repeated-digests")
+    same = digest == repeated["digest"]
+    repeated = checked_broadcast(repeated)
+    several = docs.join(repeated, same, "left_semi")
+    return docs.join(repeated, same, "left_anti").union(_one_per_text(several, id_col, text_col, normalise))
+
+
+def _one_per_text(docs: DataFrame, id_col: str, text_col: str, normalise: Callable[[Column], Column]) -> DataFrame:
     row = F.struct(*[docs[c].alias(f"c{i}") for i, c in enumerate(docs.columns)])
     rows = docs.select(
         row.alias("row"), docs[id_col].alias("id"),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.words import full_text
 
 # Memory that a Python worker gives to remembered words, and what a word takes besides its text and ids.
-REMEMBERED_BYTES = 64 << 20
+REMEMBERED_BYTES = 96 << 20
 ENTRY_BYTES = 160
 
 # Marks that end words. An apostrophe is not among them, as it can start a token with letters.
