@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import expressions as X
-from ledgerlens.operators.audit import sale_lines, unit_lookup
+from ledgerlens.operators.audit import raw_sale_lines, sale_lines, unit_lookup
 from ledgerlens.operators.journal import coded_entries, lag_micros
-from ledgerlens.operators.lookups import lookup_join
+from ledgerlens.operators.lookups import checked_broadcast, hot_key_values, lookup_join, skew_split_join
 from ledgerlens.schemas import FINDING_COLUMNS, INVOICE_KEY, LINE_COLUMNS, LINE_KEY, SEGMENT_KEY, UNIT_KEY
 
 
@@ -51,11 +51,11 @@ def correction_journal_summary(changes: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("lines"))
 
 
-def segment_coverage(lines: DataFrame, units: DataFrame, rules: DataFrame) -> DataFrame:
+def segment_coverage(lines: DataFrame, units: DataFrame, rules: DataFrame, hot_share: float) -> DataFrame:
     """Per segment with sale lines: how many, how many have a unit, how many also a rule."""
-    sales = sale_lines(lines)
-    with_unit = sales.join(
-        unit_lookup(units).withColumn("_unit", F.lit(True)), UNIT_KEY, "left"
+    hot = hot_key_values(raw_sale_lines(lines).select(*UNIT_KEY), UNIT_KEY, hot_share)
+    with_unit = skew_split_join(
+        sale_lines(lines), unit_lookup(units).withColumn("_unit", F.lit(True)), UNIT_KEY, "left", hot
     ).withColumn("rule_key", X.rule_key("sale_cc", "unit_condition"))
     ruled = lookup_join(
         with_unit, rules.select("rule_key", F.lit(True).alias("_rule")), "rule_key", "left"
@@ -69,6 +69,7 @@ def segment_coverage(lines: DataFrame, units: DataFrame, rules: DataFrame) -> Da
 
 def unaudited_trade_lines(
     lines: DataFrame, headers: DataFrame, units: DataFrame, rules: DataFrame, cutoff_ymd: int,
+    hot_share: float,
 ) -> DataFrame:
     """Trade lines that yield no audit pair, each with the first reason that applies."""
     trades = (
@@ -84,7 +85,7 @@ def unaudited_trade_lines(
         .select(*INVOICE_KEY, F.lit(True).alias("_header"), F.coalesce(scope, F.lit(False)).alias("_scope"))
     )
     j = trades.join(hdr, INVOICE_KEY, "left").join(
-        segment_coverage(lines, units, rules), SEGMENT_KEY, "left"
+        segment_coverage(lines, units, rules, hot_share), SEGMENT_KEY, "left"
     )
     reason = (
         F.when(X.blank_or_null("allowance_acct"), "blank_account")
@@ -99,10 +100,13 @@ def unaudited_trade_lines(
 
 
 def units_missing_from_master(lines: DataFrame, units: DataFrame) -> DataFrame:
-    """Unit keys sold on invoices with no unit master row, and whether another division has one."""
-    sales = sale_lines(lines).select(*UNIT_KEY, *[c for c in LINE_KEY if c not in UNIT_KEY])
-    missing = sales.join(units.select(*UNIT_KEY), UNIT_KEY, "left_anti")
-    counted = missing.groupBy(*UNIT_KEY).agg(F.count(F.lit(1)).alias("sale_lines"))
+    """Unit keys sold on invoices with no unit master row, and whether another division has one.
+
+    Sale lines are counted per unit before the look-up, so a stock number on very many lines is
+    one row of it.
+    """
+    sold = sale_lines(lines).groupBy(*UNIT_KEY).agg(F.count(F.lit(1)).alias("sale_lines"))
+    counted = sold.join(units.select(*UNIT_KEY), UNIT_KEY, "left_anti")
     elsewhere = units.select("company", "stock_no").distinct().withColumn("_other", F.lit(True))
     return counted.join(elsewhere, ["company", "stock_no"], "left").select(
         *UNIT_KEY, "sale_lines", F.col("_other").isNotNull().alias("other_division")
@@ -152,13 +156,13 @@ def lookback_sweep(
 
 
 def duplicate_line_rows(lines: DataFrame) -> DataFrame:
-    """Line keys present in two or more rows, with the number of copies and of distinct versions."""
-    versions = lines.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = versions.groupBy(*LINE_KEY).agg(
-        F.sum("_n").cast("bigint").alias("copies"),
-        F.count(F.lit(1)).alias("distinct_versions"),
-    )
-    return per_key.where(F.col("copies") >= 2)
+    """Line keys present in two or more rows, with the number of copies and of distinct versions.
+
+    Only keys are counted over all lines; whole rows are compared where a key repeats.
+    """
+    repeated = lines.groupBy(*LINE_KEY).agg(F.count(F.lit(1)).alias("copies")).where("copies >= 2").checkpoint(eager=True)
+    versions = lines.select(*LINE_COLUMNS).join(checked_broadcast(repeated), LINE_KEY).distinct()
+    return versions.groupBy(*LINE_KEY, "copies").agg(F.count(F.lit(1)).alias("distinct_versions"))
 
 
 IDENTITY = LINE_KEY + ["sold_unit", "sale_account"]

@@ -6,7 +6,8 @@ other means.
 """
 
 from ledgerlens.operators import (
-    analysis_sql, audit_sql, chains, checks_sql, conflicts, journal_sql, repair_sql, routing_sql, rules_sql, serials, stored_lines,
+    analysis_sql, audit_sql, chains, checks_sql, conflicts, journal_sql, lifetimes, repair_sql, routing_sql, rules_sql, serials,
+    stored_lines,
 )
 
 CHECK_SQL = {
@@ -66,6 +67,7 @@ CHECK_SQL = {
     "write_back_corrections": stored_lines.WRITE_BACK_CORRECTIONS_SQL,
     "edit_conflicts": conflicts.EDIT_CONFLICTS_SQL,
     "closest_stock_numbers": serials.CLOSEST_STOCK_NUMBERS_SQL,
+    "finding_lifetimes": lifetimes.FINDING_LIFETIMES_SQL,
     "trade_chains": chains.TRADE_CHAINS_SQL,
     "stream_merge_line_changes": journal_sql.MERGE_LINE_CHANGES_SQL,
     "stream_change_counts": journal_sql.CHANGE_COUNTS_SQL,

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import (
-    analysis, audit as A, chains, change_points, checks, conflicts, dependencies, digests, history, journal, repair, risk, routing, rules,
-    serials, stored_lines,
+    analysis, audit as A, chains, change_points, checks, conflicts, dependencies, digests, history, journal, lifetimes, repair, risk,
+    routing, rules, serials, stored_lines,
 )
 from ledgerlens.plans import reconcile
 from ledgerlens.schemas import FINDINGS, INVOICE_KEY, LINE_COLUMNS, LINE_KEY, SEGMENT_KEY, UNIT_KEY
@@ -181,7 +181,8 @@ def apply_corrections(
 def verify_repair(spark: SparkSession, data_dir: str, settings: S = DEFAULT_SETTINGS) -> DataFrame:
     """Audit of the corrected lines, each finding flagged when its line was held."""
     i = _inputs(spark, data_dir)
-    values = _corrections(i, settings)
+    # Read twice below, for the repair and for the held lines.
+    values = _corrections(i, settings).checkpoint(eager=True)
     corrected = repair.apply_corrections(i.lines, values).checkpoint(eager=True)
     again = A.audit_accounts(corrected, i.headers, i.units, i.rules, settings)
     held = values.where(F.col("held")).select(*LINE_KEY).withColumn("held", F.lit(True))
@@ -403,12 +404,12 @@ def resume_reconciliation(
 # ---------------------------------------------------------------- extract checks
 
 def ingest_invoice_lines(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Store the distinct lines and quarantine those failing checks; returns the quarantine."""
+    """Store the distinct lines with the checks that they fail, and the failing ones as a quarantine; returns that."""
     base = store_dir or new_work_dir(spark, "ingest")
     checked = checks.line_issues(read_table(spark, data_dir, "invoice_lines"),
                                  read_table(spark, data_dir, "invoice_headers"))
-    checked.select(*LINE_COLUMNS).write.mode("overwrite").parquet(f"{base}/invoice_lines")
-    quarantine = checked.where(F.size("issues") > 0).select(*LINE_KEY, "issues")
+    checked.select(*LINE_COLUMNS, "issues").write.mode("overwrite").parquet(f"{base}/invoice_lines")
+    quarantine = spark.read.parquet(f"{base}/invoice_lines").where(F.size("issues") > 0).select(*LINE_KEY, "issues")
     quarantine.write.mode("overwrite").parquet(f"{base}/invoice_lines_quarantine")
     return spark.read.parquet(f"{base}/invoice_lines_quarantine")
 
@@ -551,6 +552,14 @@ def findings_delta(spark: SparkSession, data_dir: str, settings: S = DEFAULT_SET
     return analysis.findings_delta(_findings(i, settings), after, touched)
 
 
+def finding_lifetimes(spark: SparkSession, data_dir: str, settings: S = DEFAULT_SETTINGS) -> DataFrame:
+    """How long each trade line carried a wrong account while the journal ran, and whose edits
+    caused and cured it."""
+    i = _inputs(spark, data_dir)
+    return lifetimes.finding_lifetimes(
+        i.lines, i.changes, i.headers, i.units, i.rules, _cutoff(settings), settings.hot_key_share)
+
+
 def restate_findings(
     spark: SparkSession, data_dir: str, settings: S = DEFAULT_SETTINGS, calendar: RunCalendar = RESTATED_RUNS,
 ) -> DataFrame:
@@ -678,7 +687,7 @@ def miscoding_matrix(spark: SparkSession, data_dir: str, settings: S = DEFAULT_S
 
 def unaudited_trade_lines(spark: SparkSession, data_dir: str, settings: S = DEFAULT_SETTINGS) -> DataFrame:
     i = _inputs(spark, data_dir)
-    return analysis.unaudited_trade_lines(i.lines, i.headers, i.units, i.rules, _cutoff(settings))
+    return analysis.unaudited_trade_lines(i.lines, i.headers, i.units, i.rules, _cutoff(settings), settings.hot_key_share)
 
 
 def units_missing_from_master(spark: SparkSession, data_dir: str) -> DataFrame:
