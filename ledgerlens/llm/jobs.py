@@ -89,7 +89,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents")
     m = F.col("v.measures")
     base_failed = (m.n_words < 10) | (m.n_repeat_words * 100 > m.n_words * 20)
-    return docs.select("doc_id", quality.verdict(docs["text"]).alias("v")).select(
+    return docs.select("doc_id", quality.verdict(docs["text"], docs["lang"]).alias("v")).select(
         "doc_id", m.n_words.alias("n_words"), m.word_chars.alias("word_chars"), m.n_symbols.alias("n_symbols"),
         m.n_dup_lines.alias("n_dup_lines"), m.n_repeat_words.alias("n_repeat_words"),
         base_failed.alias("base_failed"), (~base_failed & F.col("v.kept")).alias("kept"),

@@ -2,8 +2,10 @@
 
 ``verdict`` measures a text and names the rules it fails; ``keep_good`` filters by it. Both are
 built-in expressions of the row alone, so the filter runs inside the scan, without a shuffle.
-NULL and empty texts measure 0 everywhere and fail the minimum length; repeated rows are judged
-one by one; other columns pass through, whatever their names.
+NULL and empty texts measure 0 everywhere and fail the minimum length; very long texts are measured
+whole; repeated rows are judged one by one; other columns pass through, whatever their names. Rules
+on function words judge only texts in a language whose words are listed, so texts in another or an
+unknown language are never dropped for lack of them.
 """
 
 from __future__ import annotations
@@ -18,7 +20,8 @@ from ledgerlens.llm.words import bind, full_text, words
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 5
 
-# The most frequent function words of English, German, French and Spanish.
+# The most frequent function words of these languages: English, German, French and Spanish.
+LISTED_LANGUAGES = ("en", "de", "fr", "es")
 STOP_WORDS = (
     "the of and to in is that it for was on with be as this by at are from or "
     "der die das und den von zu mit sich des auf ist im dem nicht ein eine sie "
@@ -31,7 +34,8 @@ STOP_WORDS = (
 class Rule:
     """A document passes when ``low <= (numerator + offset) / denominator <= high``.
 
-    An offset keeps a lower bound from judging short texts on a handful of words.
+    An offset keeps a lower bound from judging short texts on a handful of words. With ``languages``
+    only documents in one of them are judged.
     """
 
     name: str
@@ -40,14 +44,16 @@ class Rule:
     low: float | None = None
     high: float | None = None
     offset: int = 0
+    languages: tuple[str, ...] = ()
 
-    def fails(self, measures: Column) -> Column:
+    def fails(self, measures: Column, lang: Column) -> Column:
         value = (measures[self.numerator] + self.offset).cast("double")
         if self.denominator:
             value = value / F.greatest(measures[self.denominator], F.lit(1))
         below = F.lit(False) if self.low is None else value < self.low
         above = F.lit(False) if self.high is None else value > self.high
-        return below | above
+        judged = lang.isin(*self.languages) if self.languages else F.lit(True)
+        return judged & (below | above)
 
 
 RULES = (
@@ -55,7 +61,7 @@ RULES = (
     Rule("word_length", "word_chars", "n_words", low=2.0, high=15.0),
     Rule("symbols", "n_symbols", "n_words", high=0.1),
     Rule("shouting", "n_exclamations", "n_words", high=0.5),
-    Rule("few_stop_words", "n_stop_words", "n_words", low=0.02, offset=2),
+    Rule("few_stop_words", "n_stop_words", "n_words", low=0.02, offset=2, languages=LISTED_LANGUAGES),
     Rule("repeated_lines", "n_dup_lines", "n_lines", high=0.5),
     Rule("repeated_passages", "n_repeat_words", "n_words", high=0.2),
 )
@@ -107,17 +113,22 @@ def measures(text: Column) -> Column:
     return bind(words(text), lambda ws: bind(lines, lambda ls: fields(ws, ls)))
 
 
-def verdict(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
-    """A struct of the measures, ``failed`` (names of the rules the text fails) and ``kept``."""
+def verdict(text: Column, lang: Column | None = None, rules: tuple[Rule, ...] = RULES) -> Column:
+    """A struct of the measures, ``failed`` (names of the rules the text fails) and ``kept``.
+
+    ``lang`` is a language tag such as ``en`` or ``en-GB``; without it the language is unknown.
+    """
+    tag = F.lit(None).cast("string") if lang is None else F.lower(F.regexp_extract(lang, "^[A-Za-z]*", 0))
 
     def judged(m: Column) -> Column:
-        failed = F.array_compact(F.array(*[F.when(r.fails(m), F.lit(r.name)) for r in rules]))
+        failed = F.array_compact(F.array(*[F.when(r.fails(m, tag), F.lit(r.name)) for r in rules]))
         return F.struct(m.alias("measures"), failed.alias("failed"))
 
     return bind(bind(measures(text), judged), lambda v: F.struct(
         v.measures.alias("measures"), v.failed.alias("failed"), (F.size(v.failed) == 0).alias("kept")))
 
 
-def keep_good(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def keep_good(docs: DataFrame, text_col: str = "text", lang_col: str | None = None,
+              rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows of ``docs`` whose text passes every rule, with their columns unchanged."""
-    return docs.where(verdict(docs[text_col], rules).kept)
+    return docs.where(verdict(docs[text_col], docs[lang_col] if lang_col else None, rules).kept)

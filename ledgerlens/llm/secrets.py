@@ -3,8 +3,8 @@
 Fixed patterns find credentials that name themselves (an assignment to a password-like name, an
 access key prefix, a long hexadecimal run). Long mixed strings without such a mark are only
 candidates: their hashes are counted over the whole corpus by distinct repositories and owners.
-A string found with many owners is a copied example; one that stays with its owner looks live
-and is reported too. All of it is built-in expressions and aggregates.
+A string found with many owners, or in many repositories of one, is a copied example; one that
+stays in its place looks live and is reported too. All of it is built-in expressions and aggregates.
 
 Defined cases: NULL text counts as empty; repeated rows each report the same spans, and count
 once towards ownership; a NULL owner is an owner of its own; an empty table gives an empty
@@ -50,8 +50,9 @@ CANDIDATE = Pattern(
     "owned", BASE64 + r"|(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])(?=[0-9_-]*[A-Za-z])[A-Za-z0-9_-]{20,}")
 # A live-looking string has at least this many different characters.
 MIN_DISTINCT_CHARACTERS = 8
-# A string that more owners than this have is a widely copied example.
+# A string that more owners or more repositories than this have is a widely copied example.
 MAX_OWNERS = 3
+MAX_REPOSITORIES = 20
 
 _SPANS = "array<struct<start:int,end:int,kind:string,value:string>>"
 
@@ -122,19 +123,19 @@ def ownership(found: DataFrame) -> DataFrame:
         F.sum("repositories").alias("n_repositories"), F.count(F.lit(1)).alias("n_owners"))
 
 
-def scan_secrets(found: DataFrame, max_owners: int = MAX_OWNERS) -> DataFrame:
+def scan_secrets(found: DataFrame, max_owners: int = MAX_OWNERS, max_repositories: int = MAX_REPOSITORIES) -> DataFrame:
     """One row per finding: id, text_key, start, end, kind, value (hash), n_repositories, n_owners
     and live, which is false for widely copied examples."""
     each = found.select("id", "text_key", F.explode(F.concat("marked", "candidates")).alias("s"))
     return each.select("id", "text_key", "s.*").join(ownership(found), "value").select(
         "id", "text_key", "start", "end", "kind", "value", "n_repositories", "n_owners",
-        (F.col("n_owners") <= max_owners).alias("live"))
+        ((F.col("n_owners") <= max_owners) & (F.col("n_repositories") <= max_repositories)).alias("live"))
 
 
-def document_findings(found: DataFrame, max_owners: int = MAX_OWNERS) -> DataFrame:
+def document_findings(found: DataFrame, max_owners: int = MAX_OWNERS, max_repositories: int = MAX_REPOSITORIES) -> DataFrame:
     """One row per row of ``found``: id, the marked spans, and all reported spans: the marked
     ones and the candidates that stay with their owners. Both are in text order."""
-    live = scan_secrets(found, max_owners).where((F.col("kind") == CANDIDATE.kind) & F.col("live"))
+    live = scan_secrets(found, max_owners, max_repositories).where((F.col("kind") == CANDIDATE.kind) & F.col("live"))
     added = live.groupBy(F.col("id").alias("of_id"), F.col("text_key").alias("of_key")).agg(
         F.collect_set(F.struct("start", "end", "kind")).alias("added"))
     same = F.col("id").eqNullSafe(F.col("of_id")) & (F.col("text_key") == F.col("of_key"))

@@ -28,7 +28,7 @@ from ledgerlens.llm.words import full_text
 
 MIN_REVISIT_BYTES = 1000
 DICTIONARY_BYTES = 64 * 1024
-# The dictionary is trained on at most this many pages, and this much of each.
+# The dictionary is trained on pieces of about this many pages, each up to this long.
 SAMPLE_PAGES = 1000
 SAMPLE_BYTES = 8 * 1024
 WARC_DATE = "2026-01-01T00:00:00Z"
@@ -95,20 +95,25 @@ def record_bytes(page_id: int | None, url: str | None, payload: bytes, digest: s
 
 def train_dictionary(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
                      html_col: str = "html") -> bytes:
-    """A Zstandard dictionary from a bounded sample of page records; empty when they are too few.
+    """A Zstandard dictionary from a bounded sample of page records; empty only without pages.
 
-    The sample is drawn by a hash of the page id; only the drawn pages' content is fetched.
+    Pages are drawn by a hash, whose limit follows from their number, and each gives a piece from
+    anywhere in it. Where the pieces are too few to train with, they are the dictionary themselves.
     """
-    rows = _rows(pages, id_col, url_col, html_col)
-    drawn = rows.select(F.xxhash64("id").alias("draw")).orderBy("draw").limit(SAMPLE_PAGES)
-    last = drawn.agg(F.max("draw")).first()[0]
-    sample = rows.where(F.xxhash64("id") <= F.lit(last)).select(
-        "id", "url", F.expr(f"substring(payload, 1, {SAMPLE_BYTES})"), "digest", F.lit(None)).limit(SAMPLE_PAGES)
+    total = pages.count()
+    hashed = F.xxhash64("id", "url")
+    drawn = _rows(pages, id_col, url_col, html_col).where(
+        F.pmod(hashed, F.lit(1 << 32)) < min(1 << 32, (SAMPLE_PAGES << 32) // max(total, 1) + 1))
+    room = F.greatest(F.octet_length("payload") - SAMPLE_BYTES + 1, F.lit(1))
+    begin = F.pmod(F.xxhash64(hashed), room).cast("int") + 1
+    # Rows with equal ids and URLs are drawn together, so the number still needs a bound.
+    sample = drawn.select("id", "url", F.substring("payload", begin, F.lit(SAMPLE_BYTES)), "digest", F.lit(None)).limit(
+        2 * SAMPLE_PAGES)
     texts = [record_bytes(*row) for row in sample.collect()]
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, texts).as_bytes() if len(texts) >= 100 else b""
-    except zstandard.ZstdError:  # the sample has too little in common
-        return b""
+        return zstandard.train_dictionary(DICTIONARY_BYTES, texts).as_bytes()
+    except (zstandard.ZstdError, ValueError):  # too few, or with too little in common
+        return b"".join(texts)[-DICTIONARY_BYTES:]
 
 
 def write_archives(records: DataFrame, path: str, dictionary: bytes, level: int = 3) -> None:

@@ -125,6 +125,23 @@ def test_archives_round_trip(spark):
         assert r.payload == (b"" if revisit else payload)
 
 
+@pytest.mark.parametrize("n", [1, 5, 150])
+def test_small_tables_get_a_dictionary_from_anywhere_in_their_pages(spark, n):
+    # Made-up pages that have only their ends in common.
+    shared = "".join(hashlib.sha256(f"footer {i}".encode()).hexdigest() for i in range(100))
+    rows = [(i, f"http://a/{i}", "".join(hashlib.sha256(f"{i} {j}".encode()).hexdigest() for j in range(200)) + shared)
+            for i in range(n)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    dictionary = warc.train_dictionary(pages)
+    assert 0 < len(dictionary) <= warc.DICTIONARY_BYTES
+    path = new_work_dir(spark, "test-archives")
+    warc.write_archives(warc.plan_records(pages), path, dictionary)
+    assert {(r.page_id, r.payload.decode()) for r in warc.read_archives(spark, path).collect()} == {(r[0], r[2]) for r in rows}
+    if n == 150:
+        assert shared[2000:2100].encode() in dictionary
+    assert warc.train_dictionary(pages.where("false")) == b""
+
+
 def test_damaged_payloads_are_refused():
     page = b"<p>a page</p>"
     record = warc.record_bytes(1, "http://a/", page, hashlib.sha1(page).hexdigest(), None)
