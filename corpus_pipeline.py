@@ -16,7 +16,7 @@ from ledgerlens.sources.tables import table_path
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass every quality rule."""
-    return quality.keep_good(docs)
+    return quality.keep_good(docs, lang_col="lang")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
