@@ -25,7 +25,7 @@ from ledgerlens.sources.storage import VersionedTable, is_committed
 from ledgerlens.sources.tables import AuditInputs, read_declared, table_path
 
 RUN_TABLES = ["invoice_lines", "invoice_headers", "units", "account_rules", "routing_rules"]
-STEPS = ("inputs", "partners", "findings", "change_set", "lines", "outbox", "summary")
+STEPS = ("inputs", "partners", "findings", "change_set", "lines", "digest_pages", "outbox", "summary")
 
 
 class RunInterrupted(RuntimeError):
@@ -154,11 +154,20 @@ def run_reconciliation(
         )
         digests.build_outbox(auditor, reviewer, settings.cc).write.mode("overwrite").parquet(outbox_path)
 
-    # Both depend only on the stored findings and change set: run them as concurrent jobs.
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        for f in [pool.submit(write_lines), pool.submit(write_outbox)]:
+    def write_pages() -> None:
+        # The outbox has one document per auditor; a very long one can be sent as these pages instead.
+        if not is_committed(spark, f"{out}/digest_pages"):
+            digests.digest_pages(
+                routed, settings.status_priority, settings.status_colors, settings.recipient_role,
+                settings.recipient_branch, columns=settings.report_columns,
+            ).write.mode("overwrite").parquet(f"{out}/digest_pages")
+
+    # All depend only on the stored findings and change set: run them as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        for f in [pool.submit(write_lines), pool.submit(write_pages), pool.submit(write_outbox)]:
             f.result()
     done("lines")
+    done("digest_pages")
     done("outbox")
 
     summary_path = f"{out}/summary"

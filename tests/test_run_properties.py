@@ -73,6 +73,7 @@ def stored(spark, out):
     return {
         "findings": bag(VersionedTable(spark, f"{out}/findings").read().collect()),
         "lines": bag(VersionedTable(spark, f"{out}/lines").read().collect()),
+        "digest_pages": bag(spark.read.parquet(f"{out}/digest_pages").collect()),
         "outbox": bag(spark.read.parquet(f"{out}/outbox").collect()),
         "summary": bag(spark.read.parquet(f"{out}/summary").collect()),
     }
@@ -82,6 +83,7 @@ def test_resume_after_any_write_equals_one_run(spark, small_dir):
     whole = fresh_dir()
     reconcile.run_reconciliation(spark, small_dir, whole, S)
     expected = stored(spark, whole)
+    assert expected["digest_pages"] == bag(jobs.digest_pages(spark, small_dir).collect())
     for step in reconcile.STEPS[:-1]:
         out = fresh_dir()
         try:
