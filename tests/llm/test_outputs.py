@@ -1,6 +1,8 @@
-"""Token files, packing and archives by exact round trip; URL filter by hand."""
+"""Token files, packing and archives by exact round trip; URL filter by hand and by plain recursion."""
 
 import hashlib
+import math
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -191,3 +193,54 @@ def test_templates_learn_at_any_depth(spark):
     ads, news = (got[f"http://h.net/a/b/c/d/{part}/250/x"] for part in ("ads", "news"))
     assert (ads.verdict, ads.template) == ("block", "/*/*/*/*/ads/*/*")
     assert (news.verdict, news.template) == ("allow", "/*/*/*/*/news/*/*")
+
+
+def plain_templates(branches, tree=url_filter.Tree()):
+    """The template of every (segments, labelled, blocked) branch of one host, by plain recursion."""
+    found = {}
+
+    def split(members, depth, name):
+        deeper = [m for m in members if len(m[0]) > depth]
+        found.update({m[0]: name for m in members if len(m[0]) == depth})
+        children = {}
+        for m in deeper:
+            children.setdefault(m[0][depth], []).append(m)
+        sums = {k: (sum(m[1] for m in c), sum(m[2] for m in c)) for k, c in children.items()}
+        n, bad = (sum(v[i] for v in sums.values()) for i in (0, 1))
+        merged = {}
+        for k, (labelled, blocked) in sums.items():
+            others = n - labelled
+            apart = False
+            if labelled and others:
+                mean = bad / n
+                error = math.sqrt(mean * (1 - mean) * (1 / labelled + 1 / others))
+                apart = abs(blocked / labelled - (bad - blocked) / others) > tree.z * error
+            merged.setdefault(k if apart else "*", []).extend(children[k])
+        for k, c in merged.items():
+            split(c, depth + 1, f"{name}/{k}")
+
+    split(branches, 0, "")
+    return found
+
+
+def test_templates_equal_plain_recursion(spark):
+    # Made-up paths: each section has its own share of blocked pages, some have subsections that differ.
+    draw, rows = random.Random(5), {}
+    for _ in range(4000):
+        path = (draw.choice("abcdef"), draw.choice(["x", "y", "*"]), *draw.choice([(), ("end",), ("*", "more")]))
+        share = 0.9 if path[0] in "ab" or path[:2] == ("c", "x") else 0.1
+        known = draw.random() < 0.6 and path[0] != "f"
+        pages, labelled, blocked = rows.get(path, (0, 0, 0))
+        rows[path] = pages + 1, labelled + known, blocked + (known and draw.random() < share)
+    branches = spark.createDataFrame(
+        [("h", list(k), *v) for k, v in rows.items()],
+        "host string, segments array<string>, pages long, labelled long, blocked long")
+    got = {tuple(r.segments): r for r in url_filter.learn_templates(branches).collect()}
+    want = plain_templates([(k, v[1], v[2]) for k, v in rows.items()])
+    assert {k: r.template for k, r in got.items()} == want and len(set(want.values())) > 5
+    total = sum(v[2] for v in rows.values()) / sum(v[1] for v in rows.values())
+    for template in set(want.values()):
+        members = [k for k in rows if want[k] == template]
+        labelled, blocked = (sum(rows[k][i] for k in members) for i in (1, 2))
+        # One host only, so its smoothed share is the corpus' share.
+        assert {got[k].rejected for k in members} == {(blocked + 10 * total) / (labelled + 10) >= 0.8}
