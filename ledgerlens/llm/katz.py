@@ -7,10 +7,13 @@ words outside the training vocabulary together as one unknown word.
 
 Documents are gathered in blocks of bounded size. A block sends each of its distinct n-grams once
 to the n-gram's part of the model; the parts add up the counts, store them with the n-grams' hashes
-and answer the blocks. From the answers the blocks sum up what each context has left, and the parts
-turn these sums into backoff weights. Every token is then evaluated from its block's answers, so no
-row per token is ever shuffled, and a frequent n-gram costs one entry per block. Texts that came
-later ask the stored parts in the same way.
+and answer the blocks. From the answers the blocks sum up what each context has left; the parts add
+up these sums too and store them, as the two whole numbers that make a backoff weight. Every token is
+then evaluated from its block's answers, so no row per token is ever shuffled, and a frequent n-gram
+costs one entry per block. Texts that came later ask the stored parts in the same way.
+
+Words are told apart by 64 bits of hash. Longer n-grams keep as many bits as their number needs for
+the chance that one is taken for another to stay under one in 16 million at any size.
 
 Defined cases: NULL and empty texts consist of the end token; where a corpus is too small for
 Good-Turing's estimate, half a count is taken off instead; contexts not seen in training use the
@@ -21,7 +24,7 @@ unknown; an empty table gives an empty result; other columns play no part.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -43,15 +46,20 @@ RELIABLE = 5
 # What every context sets aside for unseen words, in counts, so that one with reliable counts
 # alone can back off too.
 SPARE = 0.05
+# Discounted counts are multiples of 1 / UNIT, so their sums are exact in any order.
+UNIT = 1024
 # Words hold no white space, so these cannot be words.
 END, START = b"\n", b"\t"
 # Tokens of a block (more only if one text has more), and n-grams in a part of the model.
 BLOCK_TOKENS = 3_000_000
 PART_GRAMS = 250_000
+# Bits of hash for an n-gram within its part: 18 to number the part's n-grams, and 24 against mix-ups.
+PART_BITS = 18 + 24
 
 BLOCK = ("block long, ids array<long>, training array<boolean>, sizes array<long>, "
          "n_tokens long, n_words long, words binary, tokens binary")
-ANSWER = "order long, part long, block long, answers binary, weights binary"
+SUMS = "order long, part long, block long, lost binary, shorter binary"
+ANSWER = SUMS + ", answers binary"
 SCORED = "id long, training boolean, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -70,13 +78,16 @@ class Discounts:
 
 def discounts(tokens: int, grams: int, *n: int) -> Discounts:
     """Good-Turing's discounts for the counts 1 to ``RELIABLE``; ``n``: n-grams by small count."""
+    def rounded(shares: Iterable[float]) -> tuple[float, ...]:
+        return tuple(round(f * UNIT) / UNIT for f in shares)
+
     factors = ()
     if all(n):
         common = (RELIABLE + 1) * n[RELIABLE] / n[0]
         if common != 1:
-            factors = tuple(((r + 1) * n[r] / (r * n[r - 1]) - common) / (1 - common) for r in range(1, RELIABLE + 1))
+            factors = rounded(((r + 1) * n[r] / (r * n[r - 1]) - common) / (1 - common) for r in range(1, RELIABLE + 1))
     if not factors or not all(0 < f < 1 for f in factors):
-        factors = tuple((r - 0.5) / r for r in range(1, RELIABLE + 1))
+        factors = rounded((r - 0.5) / r for r in range(1, RELIABLE + 1))
     lost = sum((1 - f) * r * n[r - 1] for r, f in enumerate(factors, 1))
     # One more token than seen keeps some probability for the unknown word in any corpus.
     return Discounts(factors, grams, tokens, (lost + 1) / (tokens + 1))
@@ -94,13 +105,19 @@ def unpack(packed: bytes, dtype: type) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(size, -1).T).reshape(-1).view(dtype)
 
 
+def _places(order: np.ndarray) -> np.ndarray:
+    """Where each item went when sorted by ``order``."""
+    places = np.empty(len(order), np.uint32)
+    places[order] = np.arange(len(order), dtype=np.uint32)
+    return places
+
+
 def _block(number: int, known: dict[bytes, int], texts: list[np.ndarray], docs: list[tuple]) -> pa.RecordBatch:
-    """One block as a row; its words are sorted by hash, and tokens are places among them."""
+    """One block as a row; its words are sorted by frequency, then hash, and tokens are places among them."""
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, known), np.uint64, len(known))
-    order = np.argsort(hashes)
-    place = np.empty(len(order), np.uint32)
-    place[order] = np.arange(len(order), dtype=np.uint32)
-    tokens = place[np.concatenate(texts)]
+    tokens = np.concatenate(texts)
+    order = np.lexsort((hashes, -np.bincount(tokens)))
+    tokens = _places(order)[tokens]
     values = [number, *map(list, zip(*docs)), [len(t) for t in texts], len(tokens), len(order),
               pack(np.diff(hashes[order], prepend=np.uint64(0))), pack(tokens)]
     types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()),
@@ -149,6 +166,12 @@ def _start(order: int) -> np.ndarray:
     return reduce(_longer, [mark] * order)
 
 
+def _short(hashes: np.ndarray, order: int, parts: int) -> np.ndarray:
+    """The hashes with no more bits than n-grams in so many parts need; the others are zero."""
+    spare = 0 if order == 1 else max(0, 64 - PART_BITS - parts.bit_length())
+    return hashes >> np.uint64(spare) << np.uint64(spare)
+
+
 class Tokens:
     """A block's tokens, each text's start mark included: each one's document, word and n-grams.
 
@@ -156,8 +179,10 @@ class Tokens:
     """
 
     def __init__(self, row: dict):
-        self.words = np.cumsum(unpack(row["words"], np.uint64), dtype=np.uint64)
-        self.word = unpack(row["tokens"], np.uint32).astype(np.int32)
+        words = np.cumsum(unpack(row["words"], np.uint64), dtype=np.uint64)
+        order = np.argsort(words)
+        self.words = words[order]
+        self.word = _places(order)[unpack(row["tokens"], np.uint32)].astype(np.int32)
         sizes = np.array(row["sizes"])
         self.doc = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
         self.training = np.array(row["training"], bool)[self.doc]
@@ -165,7 +190,7 @@ class Tokens:
         self.real = np.ones(len(self.word), bool)
         self.real[self.starts] = False
 
-    def grams(self, order: int) -> tuple[np.ndarray, np.ndarray | None, np.ndarray]:
+    def grams(self, order: int, parts: int) -> tuple[np.ndarray, np.ndarray | None, np.ndarray]:
         """The distinct n-grams, for longer ones a token of each, and every token's place among them."""
         if order == 1:
             return self.words, None, self.word
@@ -173,7 +198,7 @@ class Tokens:
         for n in range(2, order + 1):
             hashes = _longer(np.roll(hashes, 1), words)
             hashes[self.starts] = _start(n)
-        grams, first, place = np.unique(hashes, return_index=True, return_inverse=True)
+        grams, first, place = np.unique(_short(hashes, order, parts), return_index=True, return_inverse=True)
         return grams, first, place.astype(np.int32)
 
 
@@ -190,7 +215,7 @@ def _asked(blocks: DataFrame, order: int, parts: int) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 tokens = Tokens(row)
-                grams, _, place = tokens.grams(order)
+                grams, _, place = tokens.grams(order, parts)
                 counts = np.bincount(place, tokens.training, len(grams)).astype(np.uint32)
                 cuts = _cuts(grams, parts)
                 filled = np.flatnonzero(np.diff(cuts))
@@ -204,13 +229,13 @@ def _asked(blocks: DataFrame, order: int, parts: int) -> DataFrame:
         ask, "part long, block long, grams binary, counts binary")
 
 
-def _add_up(order: int):
+def _add_up(order: int, parts: int, contexts: bool):
     """Adds up the counts of one part of the model and answers each block in the order in which it asked.
 
     The row without a block is the model's: the n-grams seen in training, their counts, and in
     ``totals`` tokens, n-grams and n-grams by small count. An answer is twice the count, plus one
-    for the one block that answers for the n-gram where distinct n-grams are summed up; ``places``
-    has the n-grams' places in the model, from 1.
+    for the one block that answers for the n-gram where distinct n-grams are summed up; ``places``,
+    for n-grams that are contexts, has their places in the model, from 1.
     """
 
     def add_up(asked: pa.Table) -> pa.Table:
@@ -222,12 +247,12 @@ def _add_up(order: int):
         answers[first] += 1
         seen = sums > 0
         ends = np.cumsum([len(g) for g in grams])[:-1]
+        none = [None] * len(grams)
         at = np.split(np.cumsum(seen).astype(np.uint32)[place], ends)
-        places = [pack(np.diff(p, prepend=np.uint32(0))) for p in at]
-        words = sums[distinct != _start(order)]
+        places = [pack(np.diff(p, prepend=np.uint32(0))) for p in at] if contexts else none
+        words = sums[distinct != _short(_start(order), order, parts)]
         small = np.bincount(np.minimum(words, RELIABLE + 2), minlength=RELIABLE + 3)[1 : RELIABLE + 2]
         totals = [int(words.sum()), int((words > 0).sum()), *small.tolist()]
-        none = [None] * len(grams)
         return pa.table({
             "part": pa.array([asked.column("part")[0].as_py()] * (len(grams) + 1), pa.int64()),
             "block": pa.array([None, *asked.column("block").to_pylist()], pa.int64()),
@@ -243,27 +268,27 @@ def _add_up(order: int):
 @dataclass(frozen=True)
 class Model:
     """A trained model: by order and part ``counts`` has the n-grams' hashes and counts, and
-    ``weights`` their backoff weights as contexts. ``parts`` and ``kept`` are by order."""
+    ``sums`` what makes their backoff weights as contexts. ``parts`` and ``kept`` are by order."""
 
     counts: DataFrame
-    weights: DataFrame
+    sums: DataFrame
     parts: tuple[int, ...]
     kept: tuple[Discounts, ...]
 
 
-def count_grams(blocks: DataFrame, order: int) -> tuple[DataFrame, int, Discounts]:
+def count_grams(blocks: DataFrame, order: int, contexts: bool) -> tuple[DataFrame, int, Discounts]:
     """The stored counts of one order and the answers to the blocks, the number of parts, and the discounts."""
     grams = blocks.agg(F.sum("n_words" if order == 1 else "n_tokens")).first()[0] or 0
     parts = grams // PART_GRAMS + 1
     counted = stored(_asked(blocks, order, parts).groupBy("part").applyInArrow(
-        _add_up(order), "part long, block long, grams binary, counts binary, totals array<long>, "
-                        "answers binary, places binary"), f"counts-{order}")
+        _add_up(order, parts, contexts), "part long, block long, grams binary, counts binary, totals array<long>, "
+                                         "answers binary, places binary"), f"counts-{order}")
     totals = counted.agg(*[F.sum(F.get("totals", F.lit(i))) for i in range(RELIABLE + 3)]).first()
     return counted.withColumn("order", F.lit(order).cast("long")), parts, discounts(*[n or 0 for n in totals])
 
 
 def _answers(found: list[dict], order: int, column: str, dtype: type) -> np.ndarray:
-    return np.concatenate([unpack(a[column], dtype) for a in found if a["order"] == order])
+    return np.concatenate([unpack(a[column], dtype) for a in found if a["order"] == order and a[column]])
 
 
 def _with_answers(blocks: DataFrame, answers: DataFrame, *columns: str) -> DataFrame:
@@ -276,17 +301,16 @@ def _with_answers(blocks: DataFrame, answers: DataFrame, *columns: str) -> DataF
 def _sum_up(kept: tuple[Discounts, ...], parts: tuple[int, ...]):
     """What a block knows of its contexts, by order and part: for the n-grams that it answers for,
     the counts that the discounts take off (``lost``) and what the shorter n-grams keep
-    (``shorter``); the count of the shorter context (``below``); and whether a token backs off."""
+    (``shorter``), both in units; and whether a token backs off."""
 
     def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 tokens = Tokens(row)
-                below = None
-                grams, _, place = tokens.grams(1)
+                grams, _, place = tokens.grams(1, parts[0])
                 answers = _answers(row["found"], 1, "answers", np.int64)
                 for order in range(1, len(kept)):
-                    longer, first, longer_place = tokens.grams(order + 1)
+                    longer, first, longer_place = tokens.grams(order + 1, parts[order])
                     longer_answers = _answers(row["found"], order + 1, "answers", np.int64)
                     times, n = longer_answers >> 1, len(grams)
                     own = (times > 0) & (longer_answers % 2 == 1) & tokens.real[first]
@@ -294,8 +318,6 @@ def _sum_up(kept: tuple[Discounts, ...], parts: tuple[int, ...]):
                     context = place[at - 1]
                     lost = np.bincount(context, counts - kept[order].kept(counts), n)
                     shorter = np.bincount(context, kept[order - 1].kept(answers[place[at]] >> 1), n)
-                    under = np.zeros(n, np.int64)
-                    under[context] = kept[0].tokens if below is None else below[at - 1]
                     back = np.flatnonzero(tokens.real & (times[longer_place] == 0))
                     wanted = np.zeros(n, np.uint8)
                     wanted[place[back - 1]] = 1
@@ -306,86 +328,78 @@ def _sum_up(kept: tuple[Discounts, ...], parts: tuple[int, ...]):
                         "order": pa.array([order] * len(mine), pa.int64()),
                         "part": pa.array([a["part"] for a in mine], pa.int64()),
                         "block": pa.array([row["block"]] * len(mine), pa.int64()),
-                        "answers": pa.array([a["answers"] for a in mine], pa.binary()),
                         "places": pa.array([a["places"] for a in mine], pa.binary()),
                         **{c: pa.array([pack(v[s]) for s in spans], pa.binary()) for c, v in (
-                            ("lost", lost), ("shorter", shorter), ("below", under), ("wanted", wanted))}})
-                    below = (answers >> 1)[place]
+                            ("lost", _units(lost)), ("shorter", _units(shorter)), ("wanted", wanted))}})
                     grams, place, answers = longer, longer_place, longer_answers
 
     return sum_up
 
 
-def _weigh(sums: pa.Table) -> pa.Table:
-    """The backoff weights of one part, for the model and for the blocks' tokens that back off."""
+def _units(counts: np.ndarray) -> np.ndarray:
+    return np.rint(counts * UNIT).astype(np.int64)
+
+
+def _add_sums(sums: pa.Table) -> pa.Table:
+    """The sums of one part's contexts, for the model and for the blocks' tokens that back off."""
 
     def every(column: str, dtype: type) -> list[np.ndarray]:
         return [unpack(v.as_py(), dtype) for v in sums.column(column)]
 
-    order = sums.column("order")[0].as_py()
     places = [np.cumsum(p, dtype=np.int64) for p in every("places", np.uint32)]
-    at = np.concatenate(places)
-    count, below = np.concatenate(every("answers", np.int64)) >> 1, np.concatenate(every("below", np.int64))
-    room, under = np.zeros((2, at.max() + 1))
-    room[at[count > 0]] = count[count > 0]
-    under[at[below > 0]] = below[below > 0]
-    lost, shorter = (np.bincount(at, np.concatenate(every(c, np.float64))) for c in ("lost", "shorter"))
-    # A context's counts sum up to its own, so what it has left is what was taken off and set aside.
-    under += 1 if order == 1 else SPARE
-    weights = (lost + SPARE) / (room + SPARE) * under / (under - shorter)
-    replies = [pack(np.where(w, weights[p], 0.0)) for w, p in zip(every("wanted", np.uint8), places)]
-    n = len(replies) + 1
-    return pa.table({
-        "order": pa.array([order] * n, pa.int64()), "part": pa.array([sums.column("part")[0].as_py()] * n, pa.int64()),
-        "block": pa.array([None, *sums.column("block").to_pylist()], pa.int64()),
-        "answers": pa.array([None, *sums.column("answers").to_pylist()], pa.binary()),
-        "weights": pa.array([pack(weights[1:]), *replies], pa.binary())})
+    wanted, at, n = every("wanted", np.uint8), np.concatenate(places), len(places) + 1
+    table = {"order": pa.array([sums.column("order")[0].as_py()] * n, pa.int64()),
+             "part": pa.array([sums.column("part")[0].as_py()] * n, pa.int64()),
+             "block": pa.array([None, *sums.column("block").to_pylist()], pa.int64())}
+    for column in ("lost", "shorter"):
+        # Whole numbers below 2 ** 53 stay exact as floats.
+        total = np.bincount(at, np.concatenate(every(column, np.int64))).astype(np.int64)
+        table[column] = pa.array([pack(total[1:]), *[pack(total[p] * w) for p, w in zip(places, wanted)]], pa.binary())
+    return pa.table(table)
 
 
 def train(blocks: DataFrame, order: int = ORDER) -> tuple[Model, DataFrame]:
     """The model of the blocks' training texts, and its answers to all blocks."""
-    counted, parts, kept = zip(*[count_grams(blocks, n) for n in range(1, order + 1)])
+    counted, parts, kept = zip(*[count_grams(blocks, n, n < order) for n in range(1, order + 1)])
     every = reduce(DataFrame.unionByName, counted)
-    asked = _with_answers(blocks, every.where("block is not null"), "answers", "places")
-    weighed = stored(asked.mapInArrow(_sum_up(kept, parts), (
-        "order long, part long, block long, answers binary, places binary, lost binary, shorter binary, "
-        "below binary, wanted binary")).groupBy("order", "part").applyInArrow(_weigh, ANSWER), "weights")
-    longest = counted[-1].where("block is not null").select(
-        "order", "part", "block", "answers", F.lit(None).cast("binary").alias("weights"))
+    answers = every.where("block is not null").select("order", "part", "block", "answers", "places")
+    sums = stored(_with_answers(blocks, answers, "answers", "places").mapInArrow(_sum_up(kept, parts), (
+        "order long, part long, block long, places binary, lost binary, shorter binary, wanted binary"
+    )).groupBy("order", "part").applyInArrow(_add_sums, SUMS), "sums")
     model = Model(every.where("block is null").select("order", "part", "grams", "counts"),
-                  weighed.where("block is null").select("order", "part", "weights"), parts, kept)
-    return model, weighed.where("block is not null").unionByName(longest)
+                  sums.where("block is null").drop("block"), parts, kept)
+    return model, answers.drop("places").unionByName(sums.where("block is not null"), allowMissingColumns=True)
 
 
 def _look_up(asked: pa.Table, model: pa.Table) -> pa.Table:
     """One part's answers to blocks that the model was not trained with."""
-    if not asked.num_rows:
-        return pa.table({c: pa.array([], t) for c, t in zip(
-            ("order", "part", "block", "answers", "weights"), [pa.int64()] * 3 + [pa.binary()] * 2)})
-    held = model.to_pylist()[0] if model.num_rows else {"grams": None, "weights": None}
+    held = model.to_pylist()[0] if model.num_rows else defaultdict(lambda: None)
     known = np.cumsum(unpack(held["grams"], np.uint64), dtype=np.uint64) if held["grams"] else np.array([], np.uint64)
-    counts = np.append(unpack(held["counts"], np.int64) if len(known) else np.array([], np.int64), 0)
-    weights = np.append(unpack(held["weights"], np.float64), 1.0) if held["weights"] and len(known) else None
-    answers, replies = [], []
+    # One more place, with nothing in it, is for n-grams that the model does not know.
+    values = {name: np.append(unpack(held[column], np.int64) if len(known) else np.array([], np.int64), 0)
+              for name, column in (("answers", "counts"), ("lost", "lost"), ("shorter", "shorter"))
+              if not len(known) or held[column]}
+    values["answers"] *= 2
+    replies = {c: [] for c in ("lost", "shorter", "answers")}
     for packed in asked.column("grams"):
         grams = np.cumsum(unpack(packed.as_py(), np.uint64), dtype=np.uint64)
         at = np.searchsorted(known, grams)
         at[np.append(known, np.uint64(0))[at] != grams] = len(known)
-        answers.append(pack(2 * counts[at]))
-        replies.append(pack(np.ones(len(at)) if weights is None else weights[at]))
-    return pa.table({"order": asked.column("order"), "part": asked.column("part"), "block": asked.column("block"),
-                     "answers": pa.array(answers, pa.binary()), "weights": pa.array(replies, pa.binary())})
+        for column, reply in replies.items():
+            reply.append(pack(values[column][at]) if column in values else None)
+    return pa.table({**{c: asked.column(c) for c in ("order", "part", "block")},
+                     **{c: pa.array(reply, pa.binary()) for c, reply in replies.items()}})
 
 
 def look_up(model: Model, blocks: DataFrame) -> DataFrame:
     """The model's answers to blocks of any texts."""
     asked = reduce(DataFrame.unionByName, [
         _asked(blocks, n, parts).withColumn("order", F.lit(n).cast("long")) for n, parts in enumerate(model.parts, 1)])
-    held = model.counts.join(model.weights, ["order", "part"], "left")
+    held = model.counts.join(model.sums, ["order", "part"], "left")
     return asked.groupBy("order", "part").cogroup(held.groupBy("order", "part")).applyInArrow(_look_up, ANSWER)
 
 
-def _evaluate(kept: tuple[Discounts, ...]):
+def _evaluate(kept: tuple[Discounts, ...], parts: tuple[int, ...]):
     """Scores the documents of blocks."""
 
     def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -396,12 +410,17 @@ def _evaluate(kept: tuple[Discounts, ...]):
                 count = _answers(row["found"], 1, "answers", np.int64) >> 1
                 place, known = tokens.word, count[tokens.word]
                 p = np.where(count > 0, single.kept(count) / (single.tokens + 1), single.unknown)[place]
+                under = single.tokens + 1
                 for order in range(2, len(kept) + 1):
                     # The first token of a block is a start mark, so its context does not matter.
                     context = np.roll(place, 1)
                     room = count[context]
-                    weight = _answers(row["found"], order - 1, "weights", np.float64)[context]
-                    _, _, place = tokens.grams(order)
+                    lost, shorter = (_answers(row["found"], order - 1, c, np.int64)[context] / UNIT
+                                     for c in ("lost", "shorter"))
+                    # A context's counts sum up to its own, so what it has left is what was taken off and set aside.
+                    weight = (lost + SPARE) / (room + SPARE) * under / (under - shorter)
+                    under = room + SPARE
+                    _, _, place = tokens.grams(order, parts[order - 1])
                     count = _answers(row["found"], order, "answers", np.int64) >> 1
                     share = kept[order - 1].kept(count)[place] / (room + SPARE)
                     p = np.where(count[place] > 0, share, np.where(room > 0, weight, 1.0) * p)
@@ -418,7 +437,8 @@ def _evaluate(kept: tuple[Discounts, ...]):
 
 
 def _scored(blocks: DataFrame, answers: DataFrame, model: Model) -> DataFrame:
-    return _with_answers(blocks, answers, "answers", "weights").mapInArrow(_evaluate(model.kept), SCORED).select(
+    return _with_answers(blocks, answers, "answers", "lost", "shorter").mapInArrow(
+        _evaluate(model.kept, model.parts), SCORED).select(
         "id", "training", "n_tokens", "n_known", F.lit(model.kept[0].tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
 
