@@ -172,6 +172,26 @@ def _short(hashes: np.ndarray, order: int, parts: int) -> np.ndarray:
     return hashes >> np.uint64(spare) << np.uint64(spare)
 
 
+def find_distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes in order, where each comes first, and every hash's place among them.
+
+    Hashes are sorted with their positions in the low bits, which is much faster than sorting
+    positions by hash. The few that differ only in those bits are put right afterwards.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    keys = np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64))
+    order = (keys & low).astype(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        again = np.argsort(ordered, kind="stable")
+        order, ordered = order[again], ordered[again]
+    new = np.ones(len(ordered), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=new[1:])
+    place = np.empty(len(ordered), np.int32)
+    place[order] = np.cumsum(new, dtype=np.int32) - 1
+    return ordered[new], order[new], place
+
+
 class Tokens:
     """A block's tokens, each text's start mark included: each one's document, word and n-grams.
 
@@ -198,8 +218,7 @@ class Tokens:
         for n in range(2, order + 1):
             hashes = _longer(np.roll(hashes, 1), words)
             hashes[self.starts] = _start(n)
-        grams, first, place = np.unique(_short(hashes, order, parts), return_index=True, return_inverse=True)
-        return grams, first, place.astype(np.int32)
+        return find_distinct(_short(hashes, order, parts))
 
 
 def _cuts(grams: np.ndarray, parts: int) -> np.ndarray:
@@ -241,7 +260,7 @@ def _add_up(order: int, parts: int, contexts: bool):
     def add_up(asked: pa.Table) -> pa.Table:
         grams = [np.cumsum(unpack(g.as_py(), np.uint64), dtype=np.uint64) for g in asked.column("grams")]
         counts = np.concatenate([unpack(c.as_py(), np.uint32) for c in asked.column("counts")])
-        distinct, first, place = np.unique(np.concatenate(grams), return_index=True, return_inverse=True)
+        distinct, first, place = find_distinct(np.concatenate(grams))
         sums = np.bincount(place, counts, len(distinct)).astype(np.int64)
         answers = 2 * sums[place]
         answers[first] += 1

@@ -87,6 +87,16 @@ def test_scores_equal_a_plain_model(spark, monkeypatch, order, block, part):
     assert 0 > sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+@pytest.mark.parametrize("size", [0, 1, 2, 1000])
+def test_distinct_hashes(size):
+    # Low numbers differ only in the bits that hold positions while sorting.
+    rng = np.random.default_rng(size)
+    hashes = np.where(rng.random(size) < 0.5, rng.integers(0, 50, size), rng.integers(0, 1 << 63, size)).astype(np.uint64)
+    want = np.unique(hashes, return_index=True, return_inverse=True)
+    for got, expected in zip(katz.find_distinct(hashes), want):
+        assert got.tolist() == expected.tolist()
+
+
 def test_a_trained_model_scores_other_texts(spark, monkeypatch):
     monkeypatch.setattr(katz, "PART_GRAMS", 100)
     df = spark.createDataFrame(walks(), "doc_id long, text string")
