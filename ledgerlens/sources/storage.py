@@ -43,6 +43,12 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def count_files(spark: SparkSession, path: str) -> int:
+    """The number of files in the folder at ``path`` and in its sub-folders."""
+    fs, p = _fs(spark, path)
+    return int(fs.getContentSummary(p).getFileCount())
+
+
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """``df`` with exactly the columns of ``schema``, in order and cast to its types."""
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])

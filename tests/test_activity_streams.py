@@ -79,3 +79,12 @@ def test_editing_sessions(spark, small_dir, order):
     consumed(start, split_journal(spark, changes, 4), order, checkpoint)
     got = activity.current_sessions(spark, state).collect()
     assert bag(got) == bag(sessions_of(changes)) and any(r.changes > 1 for r in got)
+
+
+def test_sessions_are_stored_a_bounded_number_of_times_however_many_files_wait(spark, small_dir):
+    changes = scan_invoice_tables(spark, small_dir).changes
+    source, state, checkpoint = (tempfile.mkdtemp(prefix=p) for p in ("source-", "state-", "checkpoint-"))
+    feed(source, split_journal(spark, changes, 9))
+    activity.start_sessions_stream(streams.journal_stream(spark, source), GAP, state, checkpoint)
+    assert len(os.listdir(f"{state}/sessions")) <= 1 + streams.BATCHES_PER_RUN
+    assert bag(activity.current_sessions(spark, state).collect()) == bag(sessions_of(changes))
