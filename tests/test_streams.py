@@ -98,3 +98,12 @@ def test_findings_stream_equals_audit_of_merged_lines(spark, small_dir):
     merged = journal.merge_line_changes(i.lines, i.changes)
     want = A.audit_accounts(merged, i.headers, i.units, i.rules, DEFAULT_SETTINGS)
     assert bag(got.collect()) == bag(want.collect())
+
+
+def test_counts_are_corrected_a_bounded_number_of_times_however_many_files_wait(spark, small_dir):
+    changes = scan_invoice_tables(spark, small_dir).changes
+    src, state, ckpt = (tempfile.mkdtemp(prefix=p) for p in ("src-", "state-", "ckpt-"))
+    feed(src, split_journal(spark, changes, 9))
+    streams.start_change_counts_stream(streams.journal_stream(spark, src), state, ckpt)
+    assert 1 < len(os.listdir(f"{state}/entries")) <= streams.BATCHES_PER_RUN
+    assert bag(streams.change_counts(spark, state).collect()) == bag(counted(changes).collect())
