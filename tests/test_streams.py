@@ -107,3 +107,13 @@ def test_counts_are_corrected_a_bounded_number_of_times_however_many_files_wait(
     streams.start_change_counts_stream(streams.journal_stream(spark, src), state, ckpt)
     assert 1 < len(os.listdir(f"{state}/entries")) <= streams.BATCHES_PER_RUN
     assert bag(streams.change_counts(spark, state).collect()) == bag(counted(changes).collect())
+
+
+def test_merged_entries_are_stored_in_a_bounded_number_of_batches(spark, small_dir):
+    i = scan_invoice_tables(spark, small_dir)
+    src, state, ckpt = (tempfile.mkdtemp(prefix=p) for p in ("src-", "state-", "ckpt-"))
+    feed(src, split_journal(spark, i.changes, 9))
+    streams.start_merge_stream(streams.journal_stream(spark, src), state, ckpt)
+    assert 1 < len(os.listdir(f"{state}/applied")) <= streams.BATCHES_PER_RUN
+    want = journal.merge_line_changes(i.lines, i.changes)
+    assert bag(streams.current_lines(spark, i.lines, state).collect()) == bag(want.collect())
