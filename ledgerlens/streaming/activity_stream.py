@@ -8,16 +8,13 @@ handled by what is stored of earlier batches, not by waiting for them.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.functions import expressions as X
 from ledgerlens.operators import journal
-from ledgerlens.operators.lookups import checked_broadcast
-from ledgerlens.schemas import INVOICE_KEY
+from ledgerlens.schemas import INVOICE_KEY, LINE_KEY
 from ledgerlens.sources.storage import VersionedTable
 from ledgerlens.streaming.journal_stream import batch_path, read_batches, run_stream
 
@@ -38,11 +35,41 @@ def branch_totals(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("invoices"), *[F.sum(c).alias(c) for c in TOTALS[1:]])
 
 
-def _summed(signed: list[tuple[int, DataFrame]]) -> DataFrame:
-    """The sum of totals taken with the given signs; branches without invoices drop out."""
-    parts = [t.select(*BRANCH_KEY, *[(F.col(c) * sign).alias(c) for c in TOTALS]) for sign, t in signed]
-    return reduce(DataFrame.unionByName, parts).groupBy(*BRANCH_KEY).agg(
-        *[F.sum(c).alias(c) for c in TOTALS]).where("invoices > 0")
+def _changed_totals(lines: DataFrame, entries: DataFrame, batch_id: int) -> DataFrame:
+    """What batch ``batch_id`` adds to each branch's totals; ``entries`` holds its entries and all earlier ones.
+
+    Only the invoices that the batch names can change. Their lines are looked up by hash, as sorting
+    all lines for every batch would take longest.
+    A line's state is that of its latest entry before or after the batch, else that of the snapshot.
+    """
+    uncoded = X.blank_or_null("allowance_acct")
+    values = [c for c in journal.VALUE_COLUMNS if c != "description"]
+    named = entries.where(F.col("batch_id") == batch_id).select(*INVOICE_KEY).distinct().hint("shuffle_hash")
+    snapshot = lines.select(
+        *LINE_KEY, uncoded.alias("uncoded"), F.xxhash64(*values, *[F.isnull(c) for c in values]).alias("copy"),
+    ).join(named, INVOICE_KEY, "left_semi").distinct().select(
+        *LINE_KEY, F.lit(False).alias("unkeyed"), F.lit(1).alias("found"), F.col("uncoded").cast("int").alias("found_uncoded"))
+    # 0: deleted, 1: a line, 2: a line without an account.
+    state = F.when(~F.col("op").isin("PT", "UP"), 0).when(uncoded, 2).otherwise(1)
+    # A key with a NULL meets no line of the snapshot.
+    unkeyed = F.col("segment").isNull() | F.col("line_type").isNull() | F.col("seq").isNull()
+    made = entries.dropna(subset=INVOICE_KEY).select(
+        *LINE_KEY, unkeyed.alias("unkeyed"), "change_id", "batch_id", state.alias("state"))
+    earlier = F.when(F.col("batch_id") < batch_id, F.col("change_id"))
+    per_line = snapshot.unionByName(made, allowMissingColumns=True).groupBy(*LINE_KEY, "unkeyed").agg(
+        F.coalesce(F.sum("found"), F.lit(0)).alias("found"), F.coalesce(F.sum("found_uncoded"), F.lit(0)).alias("found_uncoded"),
+        F.max_by("state", earlier).alias("before"), F.max_by("state", "change_id").alias("after"))
+    kind, written = F.col("line_type"), F.greatest("found", F.lit(1))
+
+    def counted(side: str) -> list[Column]:
+        here = F.when(F.col(side).isNull(), F.col("found")).when(F.col(side) > 0, written).otherwise(0)
+        blank = F.when(F.col(side).isNull(), F.col("found_uncoded")).when(F.col(side) == 2, written).otherwise(0)
+        sums = [here, F.when(kind == "L", here), F.when(kind == "T", here), F.when(kind == "T", blank)]
+        return [F.coalesce(F.sum(n), F.lit(0)).alias(f"{side}_{c}") for c, n in zip(TOTALS, sums, strict=True)]
+
+    per_invoice = per_line.groupBy(*INVOICE_KEY).agg(*counted("before"), *counted("after")).withColumns(
+        {f"{side}_invoices": (F.col(f"{side}_invoices") > 0).cast("long") for side in ("before", "after")})
+    return per_invoice.groupBy(*BRANCH_KEY).agg(*[F.sum(F.col(f"after_{c}") - F.col(f"before_{c}")).alias(c) for c in TOTALS])
 
 
 def start_totals_stream(
@@ -50,8 +77,8 @@ def start_totals_stream(
 ) -> StreamingQuery:
     """Keep the branch totals current while entries stream in.
 
-    A batch can only change the invoices that its entries name. Their totals before and after the
-    batch are compared, and the difference is added to the stored totals.
+    Each batch stores its entries. The totals before and after it are compared per invoice, and the
+    difference is added to the stored totals.
     """
     spark, lines = lines.sparkSession, journal.without_text(lines)
     table, applied = VersionedTable(spark, f"{state_dir}/totals"), f"{state_dir}/applied"
@@ -59,17 +86,13 @@ def start_totals_stream(
         table.write(branch_totals(journal.distinct_lines(lines)))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        journal.latest_changes(journal.without_text(batch)).write.mode("overwrite").parquet(batch_path(applied, batch_id))
-        invoices = checked_broadcast(spark.read.parquet(batch_path(applied, batch_id)).select(*INVOICE_KEY).distinct())
-        entries = read_batches(spark, applied).join(invoices, INVOICE_KEY, "left_semi")
-        part = lines.join(invoices, INVOICE_KEY, "left_semi")
-
-        def totals(known: DataFrame) -> DataFrame:
-            return branch_totals(journal.merge_latest(part, journal.latest_changes(known.drop("batch_id"))))
-
-        before, after = totals(entries.where(F.col("batch_id") < batch_id)), totals(entries.where(F.col("batch_id") <= batch_id))
+        batch.select(*LINE_KEY, "change_id", "op", "allowance_acct").write.mode("overwrite").parquet(batch_path(applied, batch_id))
+        entries = read_batches(spark, applied).where(F.col("batch_id") <= batch_id)
         # Version 0 holds the totals of the snapshot.
-        table.write(_summed([(1, table.read(table.latest_version(before=batch_id + 1))), (1, after), (-1, before)]), batch_id + 1)
+        stored = table.read(table.latest_version(before=batch_id + 1))
+        totals = stored.unionByName(_changed_totals(lines, entries, batch_id)).groupBy(*BRANCH_KEY).agg(
+            *[F.sum(c).alias(c) for c in TOTALS])
+        table.write(totals.where("invoices > 0"), batch_id + 1)
 
     return run_stream(stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir), trigger_once)
 
