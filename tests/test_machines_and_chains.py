@@ -10,6 +10,8 @@ from ledgerlens.operators.conflicts import edit_conflicts
 from ledgerlens.operators.serials import closest_stock_numbers, deletions
 from ledgerlens.schemas import INVOICE_HEADERS, INVOICE_LINES, LINE_CHANGES, UNITS, YARD_COUNTS
 
+from test_risk_and_plans import plan_text
+
 
 def rows(spark, schema, *records):
     return spark.createDataFrame([tuple(r.get(f.name) for f in schema) for r in records], schema)
@@ -64,6 +66,15 @@ def test_closest_serials_equal_a_search_of_all_pairs(spark):
     assert len(got) == len(expected) and {tuple(r) for r in got} == expected
 
 
+def test_lists_of_deletions_are_never_held_in_memory(spark):
+    found = closest_stock_numbers(
+        rows(spark, YARD_COUNTS, dict(count_id=1, company="01", branch="01", serial_no="A1")),
+        rows(spark, UNITS, dict(company="01", division="01", stock_no="S1", serial_no="A12")))
+    joins = [part.split("\n")[0] for part in plan_text(found).split("\n\n") if "Left keys" in part and "shared#" in part]
+    assert joins and all("SortMergeJoin" in join for join in joins)
+    assert [tuple(r) for r in found.collect()] == [(1, 1, 1, "01", "S1")]
+
+
 def test_deletions(spark):
     texts = spark.createDataFrame([("",), ("a",), ("ab",), ("abc",)], "t string").select("t", deletions(F.col("t")).alias("d"))
     got = {r.t: sorted(r.d) for r in texts.where("t <> ''").collect()}
