@@ -117,3 +117,16 @@ def test_merged_entries_are_stored_in_a_bounded_number_of_batches(spark, small_d
     assert 1 < len(os.listdir(f"{state}/applied")) <= streams.BATCHES_PER_RUN
     want = journal.merge_line_changes(i.lines, i.changes)
     assert bag(streams.current_lines(spark, i.lines, state).collect()) == bag(want.collect())
+
+
+def test_findings_are_audited_again_a_bounded_number_of_times(spark, small_dir):
+    i = scan_invoice_tables(spark, small_dir)
+    src, state, ckpt = (tempfile.mkdtemp(prefix=p) for p in ("src-", "state-", "ckpt-"))
+    feed(src, split_journal(spark, i.changes, 9))
+    streams.start_findings_stream(
+        streams.journal_stream(spark, src), i.lines, i.headers, i.units, i.rules, DEFAULT_SETTINGS, state, ckpt)
+    assert 1 < len(os.listdir(f"{state}/findings")) <= streams.BATCHES_PER_RUN
+    assert sorted(os.listdir(f"{state}/lines")) == sorted(os.listdir(f"{state}/findings"))
+    merged = journal.merge_line_changes(i.lines, i.changes)
+    want = A.audit_accounts(merged, i.headers, i.units, i.rules, DEFAULT_SETTINGS)
+    assert bag(streams.current_findings(spark, state).collect()) == bag(want.collect())
