@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import audit, history, journal, repair, rules
 from ledgerlens.plans import jobs
+from ledgerlens.schemas import INVOICE_KEY
 from ledgerlens.settings import DEFAULT_SETTINGS, SHORT_REPORT, RunCalendar
 from ledgerlens.sources.tables import scan_invoice_tables
 
@@ -50,6 +51,17 @@ def test_history_equals_runs_made_in_turn(spark, request, folder):
     assert any(len(r.run_dates) == 1 for r in got) and any(len(r.run_dates) == len(RUNS) for r in got)
 
 
+@pytest.mark.parametrize("job", [jobs.findings_history, jobs.restate_findings])
+def test_only_lines_that_a_run_can_report_are_merged_and_audited(spark, small_dir, monkeypatch, job):
+    seen, partners = [], history._partners
+    monkeypatch.setattr(history, "_partners", lambda lines, *args: seen.append(lines) or partners(lines, *args))
+    job(spark, small_dir, calendar=WEEK)
+    headers = scan_invoice_tables(spark, small_dir).headers
+    scope = audit.invoices_in_scope(headers, audit.lookback_cutoff(WEEK.first, DEFAULT_SETTINGS.lookback_days))
+    assert {r[0] for r in seen[0].select("line_type").distinct().collect()} == {"L", "T"}
+    assert seen[0].join(scope, INVOICE_KEY, "left_anti").count() == 0
+
+
 def test_storing_a_run_again_replaces_only_its_own_findings(spark, small_dir):
     store = tempfile.mkdtemp(prefix="history-")
     whole = bag(jobs.findings_history(spark, small_dir, calendar=WEEK, store_dir=store).collect())
