@@ -53,6 +53,8 @@ END, START = b"\n", b"\t"
 # Tokens of a block (more only if one text has more), and n-grams in a part of the model.
 BLOCK_TOKENS = 3_000_000
 PART_GRAMS = 250_000
+# Tokens that are evaluated at a time.
+SLICE = 1 << 16
 # Bits of hash for an n-gram within its part: 18 to number the part's n-grams, and 24 against mix-ups.
 PART_BITS = 18 + 24
 
@@ -73,7 +75,9 @@ class Discounts:
     unknown: float
 
     def kept(self, counts: np.ndarray) -> np.ndarray:
-        return np.array([0.0, *self.factors, 1.0])[np.minimum(counts, RELIABLE + 1)] * counts
+        kept = np.array([0.0, *self.factors, 1.0])[np.minimum(counts, RELIABLE + 1)]
+        kept *= counts
+        return kept
 
 
 def discounts(tokens: int, grams: int, *n: int) -> Discounts:
@@ -155,9 +159,12 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _longer(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     """The hashes of n-grams from those of their contexts and last words."""
-    mixed = context * np.uint64(0x9E3779B97F4A7C15) + word
-    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return mixed ^ (mixed >> np.uint64(32))
+    mixed = context * np.uint64(0x9E3779B97F4A7C15)
+    mixed += word
+    mixed ^= mixed >> np.uint64(32)
+    mixed *= np.uint64(0xD6E8FEB86659FD93)
+    mixed ^= mixed >> np.uint64(32)
+    return mixed
 
 
 def _start(order: int) -> np.ndarray:
@@ -169,7 +176,7 @@ def _start(order: int) -> np.ndarray:
 def _short(hashes: np.ndarray, order: int, parts: int) -> np.ndarray:
     """The hashes with no more bits than n-grams in so many parts need; the others are zero."""
     spare = 0 if order == 1 else max(0, 64 - PART_BITS - parts.bit_length())
-    return hashes >> np.uint64(spare) << np.uint64(spare)
+    return hashes & np.uint64((1 << 64) - (1 << spare))
 
 
 def find_distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -179,17 +186,25 @@ def find_distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarra
     positions by hash. The few that differ only in those bits are put right afterwards.
     """
     low = np.uint64((1 << len(hashes).bit_length()) - 1)
-    keys = np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64))
-    order = (keys & low).astype(np.int64)
-    ordered = hashes[order]
-    if (ordered[1:] < ordered[:-1]).any():
-        again = np.argsort(ordered, kind="stable")
-        order, ordered = order[again], ordered[again]
-    new = np.ones(len(ordered), bool)
-    np.not_equal(ordered[1:], ordered[:-1], out=new[1:])
-    place = np.empty(len(ordered), np.int32)
-    place[order] = np.cumsum(new, dtype=np.int32) - 1
-    return ordered[new], order[new], place
+    order = hashes & ~low
+    order |= np.arange(len(hashes), dtype=np.uint64)
+    order.sort()
+    order &= low
+    order = order.view(np.int64)
+    hashes = hashes[order]
+    if (hashes[1:] < hashes[:-1]).any():
+        again = np.argsort(hashes, kind="stable")
+        order, hashes = order[again], hashes[again]
+    new = np.ones(len(hashes), bool)
+    np.not_equal(hashes[1:], hashes[:-1], out=new[1:])
+    number = np.cumsum(new, dtype=np.int32)
+    number -= 1
+    place = np.empty(len(hashes), np.int32)
+    place[order] = number
+    del number
+    first = order[new]
+    del order
+    return hashes[new], first, place
 
 
 class Tokens:
@@ -214,11 +229,14 @@ class Tokens:
         """The distinct n-grams, for longer ones a token of each, and every token's place among them."""
         if order == 1:
             return self.words, None, self.word
+        return find_distinct(self._hashes(order, parts))  # which frees the hashes when they are sorted
+
+    def _hashes(self, order: int, parts: int) -> np.ndarray:
         words = hashes = self.words[self.word]
         for n in range(2, order + 1):
             hashes = _longer(np.roll(hashes, 1), words)
             hashes[self.starts] = _start(n)
-        return find_distinct(_short(hashes, order, parts))
+        return _short(hashes, order, parts)
 
 
 def _cuts(grams: np.ndarray, parts: int) -> np.ndarray:
@@ -235,7 +253,8 @@ def _asked(blocks: DataFrame, order: int, parts: int) -> DataFrame:
             for row in batch.to_pylist():
                 tokens = Tokens(row)
                 grams, _, place = tokens.grams(order, parts)
-                counts = np.bincount(place, tokens.training, len(grams)).astype(np.uint32)
+                counts = np.bincount(place[tokens.training], minlength=len(grams)).astype(np.uint32)
+                del tokens, place
                 cuts = _cuts(grams, parts)
                 filled = np.flatnonzero(np.diff(cuts))
                 spans = [slice(cuts[i], cuts[i + 1]) for i in filled]
@@ -331,15 +350,18 @@ def _sum_up(kept: tuple[Discounts, ...], parts: tuple[int, ...]):
                 for order in range(1, len(kept)):
                     longer, first, longer_place = tokens.grams(order + 1, parts[order])
                     longer_answers = _answers(row["found"], order + 1, "answers", np.int64)
-                    times, n = longer_answers >> 1, len(grams)
-                    own = (times > 0) & (longer_answers % 2 == 1) & tokens.real[first]
-                    at, counts = first[own], times[own]
+                    n, own = len(grams), (longer_answers > 1) & (longer_answers % 2 == 1) & tokens.real[first]
+                    at, counts = first[own], longer_answers[own] >> 1
+                    del first, own
                     context = place[at - 1]
-                    lost = np.bincount(context, counts - kept[order].kept(counts), n)
-                    shorter = np.bincount(context, kept[order - 1].kept(answers[place[at]] >> 1), n)
-                    back = np.flatnonzero(tokens.real & (times[longer_place] == 0))
+                    lost = _units(np.bincount(context, counts - kept[order].kept(counts), n))
+                    del counts
+                    shorter = _units(np.bincount(context, kept[order - 1].kept(answers[place[at]] >> 1), n))
+                    del at, context, answers
+                    back = np.flatnonzero(tokens.real & (longer_answers < 2)[longer_place])
                     wanted = np.zeros(n, np.uint8)
                     wanted[place[back - 1]] = 1
+                    del back
                     cuts = _cuts(grams, parts[order - 1])
                     mine = [a for a in row["found"] if a["order"] == order]
                     spans = [slice(cuts[a["part"]], cuts[a["part"] + 1]) for a in mine]
@@ -349,7 +371,8 @@ def _sum_up(kept: tuple[Discounts, ...], parts: tuple[int, ...]):
                         "block": pa.array([row["block"]] * len(mine), pa.int64()),
                         "places": pa.array([a["places"] for a in mine], pa.binary()),
                         **{c: pa.array([pack(v[s]) for s in spans], pa.binary()) for c, v in (
-                            ("lost", _units(lost)), ("shorter", _units(shorter)), ("wanted", wanted))}})
+                            ("lost", lost), ("shorter", shorter), ("wanted", wanted))}})
+                    del lost, shorter, wanted
                     grams, place, answers = longer, longer_place, longer_answers
 
     return sum_up
@@ -426,31 +449,38 @@ def _evaluate(kept: tuple[Discounts, ...], parts: tuple[int, ...]):
         for batch in batches:
             for row in batch.to_pylist():
                 tokens, docs = Tokens(row), len(row["ids"])
-                count = _answers(row["found"], 1, "answers", np.int64) >> 1
-                place, known = tokens.word, count[tokens.word]
+                words = count = _answers(row["found"], 1, "answers", np.int64) >> 1
+                place = tokens.word
                 p = np.where(count > 0, single.kept(count) / (single.tokens + 1), single.unknown)[place]
-                under = single.tokens + 1
+                under = np.full(len(p), single.tokens + 1.0)
                 for order in range(2, len(kept) + 1):
                     # The first token of a block is a start mark, so its context does not matter.
-                    context = np.roll(place, 1)
-                    room = count[context]
-                    lost, shorter = (_answers(row["found"], order - 1, c, np.int64)[context] / UNIT
-                                     for c in ("lost", "shorter"))
-                    # A context's counts sum up to its own, so what it has left is what was taken off and set aside.
-                    weight = (lost + SPARE) / (room + SPARE) * under / (under - shorter)
-                    under = room + SPARE
+                    contexts, rooms = np.roll(place, 1), count
+                    del place
                     _, _, place = tokens.grams(order, parts[order - 1])
                     count = _answers(row["found"], order, "answers", np.int64) >> 1
-                    share = kept[order - 1].kept(count)[place] / (room + SPARE)
-                    p = np.where(count[place] > 0, share, np.where(room > 0, weight, 1.0) * p)
+                    shares = kept[order - 1].kept(count)
+                    losses, shorters = (_answers(row["found"], order - 1, c, np.int64) for c in ("lost", "shorter"))
+                    # A few tokens at a time, as each takes many numbers on the way.
+                    for begin in range(0, len(p), SLICE):
+                        s = slice(begin, begin + SLICE)
+                        context, gram = contexts[s], place[s]
+                        room = rooms[context]
+                        # A context's counts sum up to its own: it has left what was taken off and set aside.
+                        weight = (losses[context] / UNIT + SPARE) / (room + SPARE) * under[s] / (
+                            under[s] - shorters[context] / UNIT)
+                        under[s] = room + SPARE
+                        p[s] = np.where(count[gram] > 0, shares[gram] / under[s], np.where(room > 0, weight, 1.0) * p[s])
+                    del contexts, rooms, shares, losses, shorters
+                del place, count, under
                 real = tokens.real
-                doc, known = tokens.doc[real], known[real]
-                base = np.log10((known + 1) / (single.tokens + single.grams + 1))
+                doc, word, p = tokens.doc[real], tokens.word[real], p[real]
+                base = np.log10((words + 1) / (single.tokens + single.grams + 1))[word]
                 yield pa.RecordBatch.from_pydict({
                     "id": pa.array(row["ids"], pa.int64()), "training": pa.array(row["training"], pa.bool_()),
                     "n_tokens": np.bincount(doc, minlength=docs).astype(np.int64),
-                    "n_known": np.bincount(doc, known > 0, docs).astype(np.int64),
-                    "base_score": np.bincount(doc, base, docs), "score": np.bincount(doc, np.log10(p[real]), docs)})
+                    "n_known": np.bincount(doc, (words > 0)[word], docs).astype(np.int64),
+                    "base_score": np.bincount(doc, base, docs), "score": np.bincount(doc, np.log10(p), docs)})
 
     return evaluate
 

@@ -1,6 +1,7 @@
 """The language model against a plain one over dictionaries."""
 
 import math
+import tracemalloc
 from collections import Counter, defaultdict
 from functools import cache
 
@@ -116,3 +117,13 @@ def test_odd_rows(docs, no_docs):
         assert len(scored) == len(ROWS) and all(math.isfinite(r.score) for r in scored)
         assert sorted(r.n_tokens for r in scored) == sorted(len(WORD.findall(t or "")) + 1 for _, t, _ in ROWS)
     assert katz.score(no_docs, F.lit(True)).count() == 0
+
+
+def test_finding_distinct_hashes_takes_little_memory():
+    hashes = np.random.default_rng(5).integers(0, 1 << 63, 1 << 18).astype(np.uint64)
+    tracemalloc.start()
+    katz.find_distinct(hashes)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # All hashes are distinct, so what comes back takes 20 bytes for each.
+    assert peak < 32 * len(hashes)
