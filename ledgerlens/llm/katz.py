@@ -36,7 +36,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.stored import stored
+from ledgerlens.llm.stored import stored, stored_by
 from ledgerlens.llm.words import full_text
 
 # Tokens of the longest n-grams.
@@ -50,8 +50,9 @@ SPARE = 0.05
 UNIT = 1024
 # Words hold no white space, so these cannot be words.
 END, START = b"\n", b"\t"
-# Tokens of a block (more only if one text has more), and n-grams in a part of the model.
-BLOCK_TOKENS = 3_000_000
+# Tokens of a block (more only if one text has more), and n-grams in a part of the model. Scoring takes
+# about 90 bytes for each token of a block.
+BLOCK_TOKENS = 1_500_000
 PART_GRAMS = 250_000
 # Tokens that are evaluated at a time.
 SLICE = 1 << 16
@@ -496,7 +497,7 @@ def text_blocks(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     """The documents in stored blocks."""
     rows = docs.select(docs[id_col].cast("long").alias("id"), F.coalesce(training, F.lit(False)).alias("training"),
                        full_text(docs[text_col]).alias("text"))
-    return stored(rows.mapInArrow(_blocks, BLOCK), "blocks")
+    return stored_by(rows.mapInArrow(_blocks, BLOCK), "blocks", "block")
 
 
 def score(docs: DataFrame, training: Column, order: int = ORDER, id_col: str = "doc_id",

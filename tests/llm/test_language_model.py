@@ -127,3 +127,17 @@ def test_finding_distinct_hashes_takes_little_memory():
     tracemalloc.stop()
     # All hashes are distinct, so what comes back takes 20 bytes for each.
     assert peak < 32 * len(hashes)
+
+
+def test_stored_texts_are_not_shuffled_again(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        scored = katz.score(spark.createDataFrame(walks(), "doc_id long, text string"), F.col("doc_id") % 5 != 0)
+        plan = scored._jdf.queryExecution().executedPlan().toString()
+        assert scored.count() == 400
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # Only the model's answers move to the blocks.
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("stored_")]
