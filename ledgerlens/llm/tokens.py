@@ -76,8 +76,10 @@ class WordTokenizer:
         return word.isalpha() and word == word.lower() and max(word) < PLAIN_LETTERS
 
     def _of_letters(self, words: list[bytes]) -> list[bytes]:
-        tokenize, one_id, symbols = self.tokenizer.model.tokenize, self.one_id, self.symbols
-        return [b"".join([one_id[token.id] for token in tokenize(word.decode("latin-1").translate(symbols))]) for word in words]
+        tokenize, one_id = self.tokenizer.model.tokenize, self.one_id
+        # Written in the model's symbols all at once; no word holds a line end.
+        written = b"\n".join(words).decode("latin-1").translate(self.symbols).split(chr(self.symbols[0x0A]))
+        return [b"".join([one_id[token.id] for token in tokenize(word)]) for word in written] if words else []
 
     def _learn(self, new: set[bytes]) -> None:
         """Ids of many words; a word that ends in marks has those of its stem, then of the marks."""
@@ -114,22 +116,13 @@ class WordTokenizer:
         raw = [t.encode() for t in texts]
         whole = {i for i, t in enumerate(raw) if any(s in t for s in self.special)}
         split = [[] if i in whole else t.lower().split() for i, t in enumerate(raw)]
-        found = [list(map(self.known.get, words)) for words in split]
-        gaps = [(ids, i, words[i]) for ids, words in zip(found, split) for i in _places(ids, None)]
+        words = set().union(*split)
         before = len(self.known)
-        self._learn(new := {word for _, _, word in gaps})
+        self._learn(new := words.difference(self.known))
         self.held += (len(self.known) - before) * ENTRY_BYTES + 2 * sum(map(len, new))
-        for ids, i, word in gaps:
-            ids[i] = self.known[word]
-        return [self._ids(texts[i]) if i in whole else b"".join(ids) for i, ids in enumerate(found)]
-
-
-def _places(values: list, wanted: object) -> Iterator[int]:
-    """Where ``wanted`` stands in a list."""
-    at = -1
-    for _ in range(values.count(wanted)):
-        at = values.index(wanted, at + 1)
-        yield at
+        # The few words of these texts are found faster in a table of their own.
+        here = dict(zip(words, map(self.known.__getitem__, words))).__getitem__
+        return [self._ids(texts[i]) if i in whole else b"".join(map(here, words)) for i, words in enumerate(split)]
 
 
 _loaded: dict[str, WordTokenizer] = {}
@@ -169,8 +162,8 @@ def tokenised(docs: DataFrame, tokenizer: str, end_id: int, then: Step = iter, s
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loaded = load_tokenizer(tokenizer)
         for batch in batches:
-            # Split texts take up to twenty times their size, hence the small slices.
-            for start, texts in slices(batch.column("text"), 1 << 20):
+            # Split texts take up to twenty times their size; those of small slices stay in the processor's cache.
+            for start, texts in slices(batch.column("text"), 1 << 18):
                 ids = [np.append(np.frombuffer(b, loaded.dtype), end_id).astype("<u4").tobytes()
                        for b in loaded.encode(texts)]
                 yield pa.RecordBatch.from_arrays(

@@ -79,6 +79,26 @@ def test_words_are_forgotten_when_they_take_too_much_memory(monkeypatch):
     assert loaded.held < 4000
 
 
+def test_repeated_words_are_looked_up_once():
+    class Watched(dict):
+        asked = 0
+
+        def get(self, *key):
+            Watched.asked += 1
+            return super().get(*key)
+
+        def __getitem__(self, key):
+            Watched.asked += 1
+            return super().__getitem__(key)
+
+    loaded = tokens.WordTokenizer(tokens.default_tokenizer())
+    text = "the house and the garden of the house " * 500
+    want = loaded.encode([text])
+    loaded.known = Watched(loaded.known)
+    assert loaded.encode([text]) == want
+    assert Watched.asked <= 5
+
+
 def test_packing_places_every_id_once(spark):
     sizes = [1, 2, 63, 64, 65, 1365, 2047, 2048, 2049, 4095, 4096, 4097, 9000] * 9
     rows = [(i, np.arange(n, dtype="<u4").tobytes()) for i, n in enumerate(sizes)]
