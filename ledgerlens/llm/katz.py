@@ -52,7 +52,7 @@ UNIT = 1024
 END, START = b"\n", b"\t"
 # Tokens of a block (more only if one text has more), and n-grams in a part of the model. Scoring takes
 # about 90 bytes for each token of a block.
-BLOCK_TOKENS = 1_500_000
+BLOCK_TOKENS = 2_200_000
 PART_GRAMS = 250_000
 # Tokens that are evaluated at a time.
 SLICE = 1 << 16
