@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,19 +23,25 @@ from ledgerlens.llm.words import full_text
 REMEMBERED_BYTES = 96 << 20
 ENTRY_BYTES = 160
 
+# Text that is split into words at once.
+SLICE_BYTES = 8 << 20
+
 # Marks that end words. An apostrophe is not among them, as it can start a token with letters.
 MARKS = string.punctuation.replace("'", "")
+LETTER_LAST = "[a-zß-öø-ÿ]$"
 
 # Letters below this have one form only, so they need no normalising besides lower case.
 PLAIN_LETTERS = "\u0250"
 
 
-def byte_symbols() -> dict[int, int]:
-    """The characters by which byte-level models write bytes: printable ones stand for themselves, the
-    others are numbered from 256 on."""
+def byte_symbols() -> np.ndarray:
+    """The UTF-16 characters by which byte-level models write bytes: printable ones stand for themselves,
+    the others are numbered from 256 on."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in printable]
-    return {b: 256 + i for i, b in enumerate(others)}
+    symbols = np.arange(256, dtype="<u2")
+    symbols[others] = 256 + np.arange(len(others))
+    return symbols
 
 
 def default_tokenizer() -> str:
@@ -55,8 +62,8 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.special = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.dtype = np.dtype("<u4")
         self.known: dict[bytes, bytes] = {}
         self.held = 0
         self.symbols = byte_symbols()
@@ -78,22 +85,15 @@ class WordTokenizer:
     def _of_letters(self, words: list[bytes]) -> list[bytes]:
         tokenize, one_id = self.tokenizer.model.tokenize, self.one_id
         # Written in the model's symbols all at once; no word holds a line end.
-        written = b"\n".join(words).decode("latin-1").translate(self.symbols).split(chr(self.symbols[0x0A]))
+        written = self.symbols[np.frombuffer(b"\n".join(words), np.uint8)].tobytes().decode("utf-16-le").split(
+            chr(self.symbols[0x0A]))
         return [b"".join([one_id[token.id] for token in tokenize(word)]) for word in written] if words else []
 
-    def _learn(self, new: set[bytes]) -> None:
-        """Ids of many words; a word that ends in marks has those of its stem, then of the marks."""
-        marks, marked = MARKS.encode(), {}
-        for word in new if self.apart else ():
-            stem = word.rstrip(marks)
-            if len(stem) < len(word) and stem[-1:].isalpha():
-                marked[word] = stem, word[len(stem) :]
-        rest = new.difference(marked).union(*marked.values()).difference(self.known)
-        letters = [w for w in rest if w.isalpha() or self._plain(w.decode())] if self.direct else []
+    def _learn(self, new: list[bytes]) -> None:
+        """Ids of many words; most consist of letters, which the model encodes alone."""
+        letters = [w for w in new if w.isalpha() or self._plain(w.decode())] if self.direct else []
         self.known.update(zip(letters, self._of_letters(letters)))
-        self._encode_words(list(rest.difference(letters)))
-        for word, (stem, end) in marked.items():
-            self.known[word] = self.known[stem] + self.known[end]
+        self._encode_words([w for w in new if w not in self.known])
 
     def _encode_words(self, new: list[bytes]) -> None:
         """Ids of many words at once: encoded as one text, told apart by where tokens start."""
@@ -108,21 +108,57 @@ class WordTokenizer:
             for word, a, b in zip(new[i : i + 20_000], cuts, cuts[1:]):
                 self.known[word] = ids[a * size : b * size]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian integers of ``dtype``."""
+    def _ids_of(self, words: list[bytes]) -> list[bytes]:
+        """The ids of distinct words; those not seen before are learnt together."""
         if self.held > REMEMBERED_BYTES:
             self.known.clear()
             self.held = 0
-        raw = [t.encode() for t in texts]
-        whole = {i for i, t in enumerate(raw) if any(s in t for s in self.special)}
-        split = [[] if i in whole else t.lower().split() for i, t in enumerate(raw)]
-        words = set().union(*split)
-        before = len(self.known)
-        self._learn(new := words.difference(self.known))
-        self.held += (len(self.known) - before) * ENTRY_BYTES + 2 * sum(map(len, new))
-        # The few words of these texts are found faster in a table of their own.
-        here = dict(zip(words, map(self.known.__getitem__, words))).__getitem__
-        return [self._ids(texts[i]) if i in whole else b"".join(map(here, words)) for i, words in enumerate(split)]
+        found = [self.known.get(word) if word else word for word in words]
+        if new := [word for word, ids in zip(words, found) if ids is None]:
+            self._learn(new)
+            self.held += len(new) * ENTRY_BYTES + 2 * sum(map(len, new))
+            found = [self.known[word] if ids is None else ids for word, ids in zip(words, found)]
+        return found
+
+    def _in_two(self, words: pa.Array) -> pa.DictionaryArray:
+        """Each word as two parts: what comes before the marks at its end, and these marks. The second
+        is empty where a word has none or they may share a token with what is before them."""
+        sizes = pc.binary_length(words).to_numpy()
+        ends = np.cumsum(sizes, dtype=np.int32)
+        stems = pc.ascii_rtrim(words, characters=MARKS)
+        apart = pc.match_substring_regex(stems, LETTER_LAST).to_numpy(zero_copy_only=False) & self.apart
+        bounds = np.zeros(2 * len(words) + 1, np.int32)
+        bounds[2::2] = ends
+        bounds[1::2] = ends - np.where(apart, sizes - pc.binary_length(stems).to_numpy(), 0)
+        parts = pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(bounds), words.buffers()[2])
+        return parts.dictionary_encode()
+
+    def encode_column(self, texts: pa.Array, end: bytes = b"") -> pa.Array:
+        """The ids of each text, followed by ``end``, as little-endian integers of ``dtype``.
+
+        Arrow splits the texts and numbers their distinct words, so only those become Python objects.
+        """
+        lower = pc.ascii_lower(texts)
+        split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(lower))
+        words = split.flatten().dictionary_encode()
+        parts = self._in_two(words.dictionary)
+        ids = self._ids_of(parts.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist())
+        # ``end`` is one more part, put after the last one of every text.
+        last = 2 * split.offsets.to_numpy()[1:]
+        order = parts.indices.to_numpy().reshape(-1, 2)[words.indices.to_numpy()].ravel()
+        joined = pa.array([*ids, end], pa.binary()).take(pa.array(np.insert(order, last, len(ids))))
+        bounds = np.frombuffer(joined.buffers()[1], np.int32)[np.append(0, last + np.arange(1, len(texts) + 1))]
+        encoded = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(bounds), joined.buffers()[2]])
+        for special in self.special:
+            spelt = pc.match_substring(lower, special)
+            if spelt.true_count:
+                whole = [self._ids(text) + end for text in texts.filter(spelt).to_pylist()]
+                encoded = pc.replace_with_mask(encoded, spelt, pa.array(whole, pa.binary()))
+        return encoded
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian integers of ``dtype``."""
+        return self.encode_column(pa.array(texts, pa.string())).to_pylist()
 
 
 _loaded: dict[str, WordTokenizer] = {}
@@ -160,15 +196,15 @@ def tokenised(docs: DataFrame, tokenizer: str, end_id: int, then: Step = iter, s
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loaded = load_tokenizer(tokenizer)
+        loaded, end = load_tokenizer(tokenizer), end_id.to_bytes(4, "little")
         for batch in batches:
-            # Split texts take up to twenty times their size; those of small slices stay in the processor's cache.
-            for start, texts in slices(batch.column("text"), 1 << 18):
-                ids = [np.append(np.frombuffer(b, loaded.dtype), end_id).astype("<u4").tobytes()
-                       for b in loaded.encode(texts)]
+            # Rows whose texts end in the same stretch of ``SLICE_BYTES`` are encoded together.
+            stretch = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(), dtype=np.int64) // SLICE_BYTES
+            starts = np.flatnonzero(np.diff(stretch, prepend=-1)).tolist()
+            for start, stop in zip(starts, [*starts[1:], batch.num_rows]):
+                part = batch.slice(start, stop - start)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(start, len(texts)), pa.array(ids, pa.binary())],
-                    ["doc_id", "ids"])
+                    [part.column("doc_id"), loaded.encode_column(part.column("text"), end)], ["doc_id", "ids"])
 
     rows = docs.select(docs[id_col].cast("long").alias("doc_id"), full_text(docs[text_col]).alias("text"))
     return rows.mapInArrow(lambda batches: then(encode(batches)), schema)

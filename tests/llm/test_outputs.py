@@ -3,6 +3,7 @@
 import hashlib
 import math
 import random
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -99,6 +100,27 @@ def test_repeated_words_are_looked_up_once():
     assert Watched.asked <= 5
 
 
+def test_repeated_words_do_not_become_objects():
+    loaded = tokens.WordTokenizer(tokens.default_tokenizer())
+    text = "the house and the garden of the house " * 50_000
+    loaded.encode([text])
+    tracemalloc.start()
+    try:
+        encoded = loaded.encode([text])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(encoded[0]) == loaded.dtype.itemsize * 8 * 50_000
+    assert peak < 4 * len(text)
+
+
+def test_special_tokens_count_only_as_they_are_spelt():
+    loaded = tokens.WordTokenizer(tokens.default_tokenizer())
+    texts = ["", " \n", "A <|ENDOFTEXT|>x b", "a <|endoftext|>x B", " a\x1cb\xa0c \x0b D\x85e\x00 "]
+    got = [np.frombuffer(ids, loaded.dtype).tolist() for ids in loaded.encode(texts)]
+    assert got == [loaded.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_packing_places_every_id_once(spark):
     sizes = [1, 2, 63, 64, 65, 1365, 2047, 2048, 2049, 4095, 4096, 4097, 9000] * 9
     rows = [(i, np.arange(n, dtype="<u4").tobytes()) for i, n in enumerate(sizes)]
