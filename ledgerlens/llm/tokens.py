@@ -24,7 +24,7 @@ REMEMBERED_BYTES = 96 << 20
 ENTRY_BYTES = 160
 
 # Text that is split into words at once.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 # Marks that end words. An apostrophe is not among them, as it can start a token with letters.
 MARKS = string.punctuation.replace("'", "")
@@ -184,6 +184,14 @@ def slices(texts: pa.Array, max_bytes: int = 4 << 20) -> Iterator[tuple[int, lis
         yield start, part
 
 
+def stretches(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> list[tuple[int, int]]:
+    """First row and number of rows of consecutive parts of a column. Without its first text, no part
+    has more than ``max_bytes``."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+    starts = np.flatnonzero(np.diff(ends // max_bytes, prepend=-1)).tolist()
+    return [(start, stop - start) for start, stop in zip(starts, [*starts[1:], len(texts)])]
+
+
 Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
@@ -198,11 +206,8 @@ def tokenised(docs: DataFrame, tokenizer: str, end_id: int, then: Step = iter, s
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loaded, end = load_tokenizer(tokenizer), end_id.to_bytes(4, "little")
         for batch in batches:
-            # Rows whose texts end in the same stretch of ``SLICE_BYTES`` are encoded together.
-            stretch = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(), dtype=np.int64) // SLICE_BYTES
-            starts = np.flatnonzero(np.diff(stretch, prepend=-1)).tolist()
-            for start, stop in zip(starts, [*starts[1:], batch.num_rows]):
-                part = batch.slice(start, stop - start)
+            for start, rows in stretches(batch.column("text")):
+                part = batch.slice(start, rows)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), loaded.encode_column(part.column("text"), end)], ["doc_id", "ids"])
 

@@ -7,6 +7,7 @@ import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from pyspark.sql import functions as F
@@ -114,6 +115,14 @@ def test_repeated_words_do_not_become_objects():
     assert peak < 4 * len(text)
 
 
+def test_texts_are_split_in_bounded_stretches():
+    sizes = [0, 3, 0, 40, 5, 4, 1, 0, 9, 10, 2, 7, 0]
+    parts = tokens.stretches(pa.array(["x" * n for n in sizes]), 10)
+    assert [i for start, rows in parts for i in range(start, start + rows)] == list(range(len(sizes)))
+    assert len(parts) > 4 and all(sum(sizes[start + 1 : start + rows]) <= 10 for start, rows in parts)
+    assert tokens.stretches(pa.array([], pa.string())) == []
+
+
 def test_special_tokens_count_only_as_they_are_spelt():
     loaded = tokens.WordTokenizer(tokens.default_tokenizer())
     texts = ["", " \n", "A <|ENDOFTEXT|>x b", "a <|endoftext|>x B", " a\x1cb\xa0c \x0b D\x85e\x00 "]
